@@ -24,7 +24,8 @@ UNKNOWN_SKU = "UNKNOWN_SKU"
 MISSING_FULFILMENT = "MISSING_FULFILMENT"
 
 
-def bronze(delivered: DataFrame, clock: Column | None = None) -> DataFrame:
+def bronze(delivered: DataFrame, clock: Column | None = None,
+           keep_file_name: bool = False) -> DataFrame:
     """Type the raw report lines of delivered files.
 
     ``delivered`` carries the report's raw header names (all strings) plus
@@ -33,6 +34,8 @@ def bronze(delivered: DataFrame, clock: Column | None = None) -> DataFrame:
     numbers are cast; malformed values become NULL and are counted by the
     quality rules instead of failing the job.  ``ingestion_timestamp`` is the
     clock that orders all change capture: by default the file's arrival.
+    With ``keep_file_name`` the delivered file's name is kept as the last
+    column, for stored tables that report per file.
     """
     df = delivered.toDF(*sanitize_names(delivered.columns))
     stamp = clock if clock is not None else F.col("arrived_at")
@@ -45,7 +48,8 @@ def bronze(delivered: DataFrame, clock: Column | None = None) -> DataFrame:
     })
     report_cols = [c for c in df.columns
                    if c not in ("file_id", "file_name", "arrived_at", "ingestion_timestamp")]
-    return df.select(*[F.col(f"`{c}`") for c in report_cols], "file_id", "ingestion_timestamp")
+    tail = ["file_id", "ingestion_timestamp"] + (["file_name"] if keep_file_name else [])
+    return df.select(*[F.col(f"`{c}`") for c in report_cols], *tail)
 
 
 def silver(bronze_rows: DataFrame) -> DataFrame:
