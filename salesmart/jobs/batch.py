@@ -14,18 +14,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions import sanitize_names, utc_date
+from salesmart.operators.graph import connected_components
 from salesmart.operators.history import START, current_versions
 from salesmart.operators.quality import rule_metrics
 from salesmart.operators.sampling import bernoulli_sample
-from salesmart.plans import analytics, line_history, reports, star, users
+from salesmart.operators.sketches import heavy_hitters
+from salesmart.plans import analytics, line_history, models, reports, star, users
 from salesmart.plans.layers import (
     ORDERS_CURRENT_COLUMNS,
+    UNKNOWN_ORDER_ID,
     bronze,
     lines_current,
     orders_current,
     silver,
 )
+from salesmart.session import shared_dir
 from salesmart.sources.landing import delivered_lines, read_lines, read_listing
+from salesmart.sources.tables import read_current, replace_table
 
 
 # ---------------------------------------------------------------- layers
@@ -383,3 +389,76 @@ def users_email_domain_counts(spark, data_dir):
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
+
+
+# ---------------------------------------------------------------- schema, stores, models
+
+def header_sanitize(spark, data_dir):
+    """Each column of the lines table with the name bronze would give it.
+
+    Only the schema is read.  Two names that sanitize alike fail the job.
+    """
+    names = read_lines(spark, data_dir).columns
+    clean = sanitize_names(names)
+    rows = [(i + 1, raw, new) for i, (raw, new) in enumerate(zip(names, clean))]
+    return spark.createDataFrame(rows, "position int, raw_name string, clean_name string")
+
+
+def _store_dir(spark, name: str) -> str:
+    return f"{shared_dir(spark)}/salesmart/tables/{name}"
+
+
+def users_projection(spark, data_dir):
+    """Store the four-column users projection as the new current copy."""
+    target = _store_dir(spark, "users_projection")
+    replace_table(users.users_projection(_users(spark, data_dir)), target)
+    return read_current(spark, target)
+
+
+def quarantine_bad_lines(spark, data_dir):
+    """Store clean bronze rows and quarantined ones; return the quarantine."""
+    tagged = analytics.quarantine_rows(bronze_rows(spark, data_dir))
+    clean_dir, bad_dir = _store_dir(spark, "bronze_clean"), _store_dir(spark, "bronze_quarantine")
+    replace_table(tagged.where(F.size("failed_rules") == 0).drop("failed_rules"), clean_dir)
+    replace_table(tagged.where(F.size("failed_rules") > 0), bad_dir)
+    return read_current(spark, bad_dir).select("index", "file_id", "ingestion_timestamp",
+                                               "failed_rules")
+
+
+def heavy_hitter_skus(spark, data_dir, share: float = 0.01, error: float = 0.0005):
+    hits = heavy_hitters(current_lines(spark, data_dir), F.col("SKU"), share, error)
+    return hits.select(F.col("item").alias("SKU"), F.col("est").alias("est_lines"))
+
+
+def style_bundle_components(spark, data_dir):
+    """Styles grouped into bundles linked by shared orders.
+
+    Each order links its styles to the order's smallest style (a star, not
+    every pair), which gives the same components with one edge per style and
+    order.
+    """
+    lines = current_lines(spark, data_dir).where(F.col("Style").isNotNull())
+    vertices = lines.select(F.col("Style").alias("v")).distinct()
+    known = (lines.where(F.col("Order_ID") != UNKNOWN_ORDER_ID)
+                  .select("Order_ID", "Style").distinct())
+    hubs = known.groupBy("Order_ID").agg(F.min("Style").alias("dst"))
+    edges = (known.join(hubs, "Order_ID").where(F.col("Style") != F.col("dst"))
+                  .select(F.col("Style").alias("src"), "dst"))
+    labels = connected_components(vertices, edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("v").alias("Style"), "component", "size")
+
+
+def _last_arrival(spark, data_dir):
+    return read_listing(spark, data_dir).agg(F.max("arrived_at")).scalar()
+
+
+def cancellation_risk_model(spark, data_dir):
+    """Train on lines of earlier deliveries; score the lines of the last one."""
+    return models.cancellation_risk(current_lines(spark, data_dir), _last_arrival(spark, data_dir))
+
+
+def demand_forecast_by_sku(spark, data_dir, horizon_days: int = 14):
+    """Two weeks of daily units per SKU after the last delivery's date."""
+    as_of = utc_date(_last_arrival(spark, data_dir))
+    return models.demand_forecast(current_lines(spark, data_dir), as_of, horizon_days)
