@@ -10,6 +10,9 @@ at the start has been read.
 
 from __future__ import annotations
 
+import csv
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,17 +32,36 @@ CSV_OPTIONS = {
 }
 
 
+def landing_header(spark: SparkSession, landing_dir: str) -> list[str]:
+    """Header names of the files in a landing folder, in file order.
+
+    Spark reads a single line (the first line of one file, which is its
+    header) and the driver parses that one line; nothing else is inferred.
+    File names are used as listed, so names with brackets or spaces are
+    safe.  An empty folder gives the report's standard header.
+    """
+    try:
+        first = spark.read.text(landing_dir).select("value").limit(1).collect()
+    except AnalysisException:
+        first = []
+    if not first:
+        return list(REPORT_HEADER.values())
+    return next(csv.reader([first[0][0]], quotechar='"', doublequote=True))
+
+
 def landing_stream(spark: SparkSession, landing_dir: str, *, columns: list[str] | None = None,
                    null_value: str = "", files_per_batch: int | None = 1,
                    with_file_id: bool = True) -> DataFrame:
     """Stream the lines of new CSV files, raw headers, plus file metadata.
 
     Adds ``file_name`` (as delivered) and ``arrived_at`` (the file's
-    modification time).  Columns are read by position under the report's
-    header names.  ``files_per_batch=1`` makes every micro-batch one file,
-    taken in arrival order; ``None`` takes all new files in one batch.
+    modification time).  Columns are read by position under the header of
+    the folder's files (``columns`` overrides it); every file of a landing
+    folder is expected to share one header.  ``files_per_batch=1`` makes
+    every micro-batch one file, taken in arrival order; ``None`` takes all
+    new files in one batch.
     """
-    schema = report_schema(columns or list(REPORT_HEADER.values()))
+    schema = report_schema(columns or landing_header(spark, landing_dir))
     if with_file_id:
         schema = schema.add(T.StructField("file_id", T.LongType(), True))
     reader = (spark.readStream.format("csv").schema(schema).options(**CSV_OPTIONS)
