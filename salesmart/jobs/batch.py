@@ -61,7 +61,7 @@ class StarTables:
         self.histories = _histories(self.silver)
         self.dates = star.dates_of(self.silver)
         self.dim_time = star.dim_time(self.dates)
-        self.fact = star.fact_sales(self.silver, self.histories, self.dates)
+        self.fact = star.fact_sales(self.silver)
 
     def history(self, dim: star.Dimension) -> DataFrame:
         return self.histories[dim.name].select(*dim.output)

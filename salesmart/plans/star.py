@@ -189,8 +189,19 @@ def resolve_fact(keys: DataFrame, histories: dict[str, DataFrame],
 
 def fact_sales(silver_rows: DataFrame, histories: dict[str, DataFrame] | None = None,
                dates: DataFrame | None = None) -> DataFrame:
-    """The sales fact: one row per silver line whose keys all resolve."""
+    """The sales fact: one row per silver line whose keys all resolve.
+
+    With ``histories`` the keys are resolved against the given dimensions'
+    open versions (the incremental warehouse passes its stored tables).
+    Without, the dimensions are the ones built from these same silver rows,
+    where every non-NULL key has exactly one open version and every date is
+    in the date dimension by construction; resolution then reduces to a NULL
+    check, a single pass with no join and no shuffle.
+    """
     keys = fact_keys(silver_rows)
     if histories is None:
-        histories = {d.name: dimension_history(d, silver_rows) for d in DIMENSIONS}
+        resolved = keys
+        for col in FACT_KEY_COLUMN.values():
+            resolved = resolved.where(F.col(col).isNotNull())
+        return resolved.select(*FACT_COLUMNS)
     return resolve_fact(keys, histories, dates)
