@@ -9,8 +9,6 @@ answer of every warehouse table is defined here; the incremental warehouse
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -386,10 +384,6 @@ def users_email_domain_counts(spark, data_dir):
     return users.users_email_domain_counts(_users(spark, data_dir))
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 
 # ---------------------------------------------------------------- schema, stores, models
 

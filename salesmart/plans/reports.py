@@ -10,7 +10,7 @@ per-partition top-k followed by a single merge instead of a full sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import money_sum, utc_date
@@ -142,7 +142,8 @@ def category_units_as_of_sale(silver_keys: DataFrame, products: DataFrame) -> Da
              .groupBy("Category").agg(F.sum("Qty").alias("Total_Qty")))
 
 
-def products_as_of(products: DataFrame, at) -> DataFrame:
+def products_as_of(products: DataFrame, at: Column) -> DataFrame:
+    """Product versions valid at the instant ``at``."""
     return versions_as_of(products, at).select(
         "product_key", "SKU", "Style", "Category", "Size", START, "__END_AT")
 

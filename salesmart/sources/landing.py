@@ -44,9 +44,6 @@ REPORT_HEADER = {
     "b2b": "B2B",
 }
 
-# Columns a delivered line carries besides the report's own.
-FILE_COLUMNS = ("file_id", "file_name", "arrived_at")
-
 
 def report_schema(columns: list[str] | None = None) -> T.StructType:
     """All-string schema of a delivered CSV file, under its raw header names."""
@@ -79,8 +76,3 @@ def delivered_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """
     files = listing.select("file_id", "file_name", "arrived_at")
     return as_delivered(lines).join(files, "file_id", "inner")
-
-
-def files_in_arrival_order(listing: DataFrame) -> DataFrame:
-    """The listing ordered by arrival, ties by file id."""
-    return listing.orderBy("arrived_at", "file_id")

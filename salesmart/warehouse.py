@@ -134,6 +134,7 @@ class _Run:
         return table_stream(self.spark, self.path("bronze_sales"), self.bronze_schema())
 
     def run(self, query) -> None:
+        """Wait for an ``availableNow`` query; a failed query raises here."""
         query.awaitTermination()
 
     # ------------------------------------------------------------ steps
@@ -184,11 +185,14 @@ class _Run:
         self.run(q)
 
     def publish_dimensions(self) -> None:
-        """Rebuild each dimension's history from its event log.
-
-        A snapshot's version is the last upkeep batch its events cover, so a
-        dimension is rebuilt exactly when its log has moved on, including
-        after a refresh that stopped between upkeep and publication.
+        """Bring each dimension's history up to date with its event log.
+
+        A snapshot's version is the last upkeep batch its events cover.  Only
+        keys with events newer than the current snapshot are rebuilt (from
+        all of their events, so a late delivery splits versions correctly);
+        the versions of other keys are carried over.  NULL is a key like any
+        other, so keys are matched null-safely.  This also finishes the work
+        of a refresh that stopped between upkeep and publication.
         """
         for dim in star.DIMENSIONS:
             events = self.spark.read.parquet(self.path(f"_log/{dim.name}"))
@@ -197,8 +201,17 @@ class _Run:
             if prev is not None and prev[0] >= covered:
                 continue
             self.step(dim.name)
-            self.publish(dim.name, dim.history(events.drop("__batch")).select(*dim.output),
-                         version=covered)
+            if prev is None:
+                history = dim.history(events.drop("__batch"))
+            else:
+                touched = (events.where(F.col("__batch") > prev[0])
+                                 .select(F.col(dim.key).alias("__k")).distinct())
+                same_key = lambda df: df[dim.key].eqNullSafe(touched["__k"])
+                mine = events.join(touched, same_key(events), "left_semi").drop("__batch")
+                old = self.spark.read.parquet(prev[1])
+                kept = old.join(touched, same_key(old), "left_anti")
+                history = kept.unionByName(dim.history(mine).select(*dim.output))
+            self.publish(dim.name, history.select(*dim.output), version=covered)
 
     def facts(self) -> None:
         """Bronze rows -> fact_sales, keys resolved against open versions."""
