@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch jobs.
+"""Expected-result SQL (DuckDB dialect) for the batch jobs.
 
 Each constant states, in plain SQL over the raw tables ``landing_files``,
 ``report_lines`` and ``app_users``, what one job in ``salesmart.jobs.batch``
@@ -9,7 +9,8 @@ type 2 dimensions and the fact the same way the Spark code does:
 - casts guard with patterns so that DuckDB's more lenient parsing (one-digit
   months, ``'1.0'`` as an integer) matches Spark's strict one;
 - keys use ``||``, which gives NULL when any part is NULL;
-- money is summed as ``DECIMAL(38,6)`` and returned as a double.
+- money is summed as ``DECIMAL(38,6)`` and returned as a double;
+- timestamps are returned without a zone, as UTC wall-clock time.
 """
 
 from __future__ import annotations
@@ -101,7 +102,7 @@ _BRONZE_SELECT = ",\n    ".join([
     'r.promotion_ids AS "promotion-ids"',
     'r.b2b AS "B2B"',
     'r.file_id AS "file_id"',
-    'l.arrived_at AS "ingestion_timestamp"',
+    "l.arrived_at AT TIME ZONE 'UTC' AS \"ingestion_timestamp\"",
 ])
 
 _DATE_FILLED = "coalesce(\"Date\", DATE '1900-01-01')"
@@ -299,8 +300,8 @@ SELECT * FROM (
 WHERE __n > 1"""
 
 NEW_PRODUCTS_PER_MONTH_SQL = BASE_CTES + """
-SELECT CAST(year(first_seen AT TIME ZONE 'UTC') AS INTEGER) AS "Year",
-  CAST(month(first_seen AT TIME ZONE 'UTC') AS INTEGER) AS "Month", count(*) AS new_products
+SELECT CAST(year(first_seen) AS INTEGER) AS "Year",
+  CAST(month(first_seen) AS INTEGER) AS "Month", count(*) AS new_products
 FROM (SELECT product_key, min(__START_AT) AS first_seen FROM dim_product
       WHERE product_key IS NOT NULL GROUP BY product_key)
 GROUP BY ALL"""
@@ -430,7 +431,7 @@ QUALITY_FLAG_ROWS_SQL = BASE_CTES + "SELECT \"index\", file_id, \"Order_ID\", "
     f"coalesce({p}, false) AS {r}" for r, p in _RULES.items()) + " FROM bronze"
 
 QUALITY_METRICS_PER_FILE_SQL = BASE_CTES + "\nUNION ALL\n".join(
-    f"SELECT b.file_id, l.file_name, l.arrived_at, '{r}' AS rule, "
+    f"SELECT b.file_id, l.file_name, l.arrived_at AT TIME ZONE 'UTC' AS arrived_at, '{r}' AS rule, "
     f"count(*) FILTER (WHERE coalesce({p}, false)) AS passed, "
     f"count(*) FILTER (WHERE NOT coalesce({p}, false)) AS failed "
     f"FROM bronze b JOIN landing_files l ON b.file_id = l.file_id "
@@ -459,7 +460,8 @@ redelivered AS (SELECT idx.file_id, count(*) FILTER (WHERE first_at < arrived_at
 counts AS (SELECT file_id, count(*) AS lines FROM report_lines GROUP BY file_id),
 distinct_rows AS (SELECT file_id, count(*) AS d FROM (SELECT DISTINCT * FROM report_lines)
                   GROUP BY file_id)
-SELECT l.file_id, l.file_name, l.arrived_at, coalesce(c.lines, 0) AS lines,
+SELECT l.file_id, l.file_name, l.arrived_at AT TIME ZONE 'UTC' AS arrived_at,
+  coalesce(c.lines, 0) AS lines,
   coalesce(c.lines, 0) - coalesce(d.d, 0) AS duplicate_lines,
   coalesce(r.n, 0) AS redelivered_lines
 FROM landing_files l LEFT JOIN counts c USING (file_id) LEFT JOIN distinct_rows d USING (file_id)
@@ -467,7 +469,7 @@ FROM landing_files l LEFT JOIN counts c USING (file_id) LEFT JOIN distinct_rows
 
 LATE_LINES_BY_FILE_SQL = BASE_CTES + """
 , b AS (SELECT file_id, ingestion_timestamp,
-          date_diff('day', "Date", CAST(ingestion_timestamp AT TIME ZONE 'UTC' AS DATE)) AS late
+          date_diff('day', "Date", CAST(ingestion_timestamp AS DATE)) AS late
         FROM bronze)
 SELECT file_id, min(ingestion_timestamp) AS arrived_at, count(*) AS lines,
   count(*) FILTER (WHERE late > 7) AS late_lines, CAST(max(late) AS INTEGER) AS max_lateness_days
@@ -476,7 +478,8 @@ FROM b GROUP BY file_id"""
 LANDING_FILE_INVENTORY_SQL = BASE_CTES + """
 , per_file AS (SELECT file_id, count(*) AS lines, count(DISTINCT "index") AS distinct_indexes,
                  min("Date") AS min_date, max("Date") AS max_date FROM bronze GROUP BY file_id)
-SELECT l.file_id, l.file_name, l.arrived_at, coalesce(p.lines, 0) AS lines,
+SELECT l.file_id, l.file_name, l.arrived_at AT TIME ZONE 'UTC' AS arrived_at,
+  coalesce(p.lines, 0) AS lines,
   coalesce(p.distinct_indexes, 0) AS distinct_indexes, p.min_date, p.max_date
 FROM landing_files l LEFT JOIN per_file p USING (file_id)"""
 
@@ -511,7 +514,7 @@ SELECT user_type, count(user_id) AS total_count,
 FROM app_users GROUP BY user_type"""
 
 USERS_CURRENT_SQL = """
-SELECT user_id, email, name, user_type, created_at FROM (
+SELECT user_id, email, name, user_type, created_at AT TIME ZONE 'UTC' AS created_at FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC NULLS LAST,
     email DESC NULLS LAST, user_type DESC NULLS LAST, name DESC NULLS LAST) AS __rn
   FROM app_users WHERE user_id IS NOT NULL) WHERE __rn = 1"""
