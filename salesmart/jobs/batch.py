@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import sanitize_names, utc_date
 from salesmart.operators.graph import connected_components
-from salesmart.operators.history import START, current_versions
+from salesmart.operators.history import START, current_versions, latest_per_key, scd2_versions
 from salesmart.operators.quality import rule_metrics
 from salesmart.operators.sampling import bernoulli_sample
 from salesmart.operators.sketches import heavy_hitters
@@ -456,3 +456,42 @@ def demand_forecast_by_sku(spark, data_dir, horizon_days: int = 14):
     """Two weeks of daily units per SKU after the last delivery's date."""
     as_of = utc_date(_last_arrival(spark, data_dir))
     return models.demand_forecast(current_lines(spark, data_dir), as_of, horizon_days)
+
+
+# ---------------------------------------------------------------- layers and generic change capture
+
+def silver_sales(spark, data_dir):
+    """Cleaned silver lines: placeholders filled, ids trimmed, date parts added."""
+    return silver_rows(spark, data_dir)
+
+
+def fact_sales_keys(spark, data_dir):
+    """Every silver line with its six keys and two measures, before resolution."""
+    return star.fact_keys(silver_rows(spark, data_dir))
+
+
+def _events(spark, data_dir):
+    return spark.read.parquet(f"{data_dir}/events.parquet")
+
+
+def change_feed_current(spark, data_dir):
+    """Type 1 on a generic change feed: the latest event of every user.
+
+    The same operator as the current-orders table, on the events table:
+    key ``user_id`` (NULL is a key), latest ``ts``, ties to the greater
+    ``event_id``.
+    """
+    events = _events(spark, data_dir).select("user_id", "ts", "event_id", "event_type", "value")
+    return latest_per_key(events, ["user_id"], [F.col("ts").desc(), F.col("event_id").desc()])
+
+
+def change_feed_history(spark, data_dir):
+    """Type 2 on a generic change feed: each user's event-type history.
+
+    The same operator as the dimensions, on the events table: key
+    ``user_id``, sequence ``ts``, one event per user and stamp (the greatest
+    ``event_id``), a version per change of ``event_type``.
+    """
+    events = _events(spark, data_dir).select("user_id", "ts", "event_id", "event_type")
+    return scd2_versions(events, ["user_id"], "ts", ["event_type"], ["event_id", "event_type"],
+                         keep=["user_id", "event_type"])

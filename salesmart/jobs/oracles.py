@@ -72,11 +72,11 @@ def _scd2(name: str, source: str, key: str, tie: list[str], tracked: list[str],
         f"({_q(c)} IS NOT DISTINCT FROM lag({_q(c)}) OVER __w)" for c in tracked)
     opens = (f"{name}_open AS (SELECT * FROM (SELECT *, (row_number() OVER __w = 1) OR NOT "
              f"({same}) AS __opens FROM {name}_pick WINDOW __w AS (PARTITION BY {_q(key)} "
-             f"ORDER BY ingestion_timestamp)) WHERE __opens)")
+             f"ORDER BY ingestion_timestamp ASC NULLS FIRST)) WHERE __opens)")
     cols = ", ".join(_q(c) for c in out)
     final = (f"{name} AS (SELECT {cols}, ingestion_timestamp AS __START_AT, "
              f"lead(ingestion_timestamp) OVER (PARTITION BY {_q(key)} "
-             f"ORDER BY ingestion_timestamp) AS __END_AT FROM {name}_open)")
+             f"ORDER BY ingestion_timestamp ASC NULLS FIRST) AS __END_AT FROM {name}_open)")
     return ",\n".join([pick, opens, final])
 
 
@@ -524,6 +524,28 @@ SELECT lower(split_part(email, '@', -1)) AS domain, count(*) AS records,
   count(DISTINCT user_id) AS users
 FROM app_users WHERE {_EMAIL_OK} GROUP BY 1"""
 
+SILVER_SALES_SQL = BASE_CTES + "SELECT * FROM silver"
+
+FACT_SALES_KEYS_SQL = BASE_CTES + """
+SELECT "Order_ID" AS "SalesKey", "SKU" || "Style" AS "ProductKey",
+  strftime("Date", '%Y%m%d') AS "TimeKey",
+  "ship-state" || '_' || "ship-country" || '_' || "ship-postal-code" AS "LocationKey",
+  "Sales_Channel_" || '_' || "Fulfilment" || '_' || "ship-service-level" AS "SalesChannelKey",
+  "Status" AS "OrderStatusKey", "Qty", "Amount"
+FROM silver"""
+
+CHANGE_FEED_CURRENT_SQL = """
+SELECT user_id, ts, event_id, event_type, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, event_id DESC,
+    user_id DESC NULLS LAST, ts DESC NULLS LAST, event_id DESC NULLS LAST,
+    event_type DESC NULLS LAST, value DESC NULLS LAST) AS __rn
+  FROM events) WHERE __rn = 1"""
+
+CHANGE_FEED_HISTORY_SQL = "WITH feed AS (SELECT user_id, ts AS ingestion_timestamp, event_id, " \
+    "event_type FROM events),\n" + _scd2("feed_history", "feed", "user_id", ["event_id", "event_type"],
+                                         ["event_type"], ["user_id", "event_type"]) + \
+    "\nSELECT * FROM feed_history"
+
 ORACLES = {
     "bronze_ingest": BRONZE_INGEST_SQL,
     "orders_current_upsert": ORDERS_CURRENT_UPSERT_SQL,
@@ -576,6 +598,10 @@ ORACLES = {
     "users_email_summary": USERS_EMAIL_SUMMARY_SQL,
     "users_current": USERS_CURRENT_SQL,
     "users_email_domain_counts": USERS_EMAIL_DOMAIN_COUNTS_SQL,
+    "silver_sales": SILVER_SALES_SQL,
+    "fact_sales_keys": FACT_SALES_KEYS_SQL,
+    "change_feed_current": CHANGE_FEED_CURRENT_SQL,
+    "change_feed_history": CHANGE_FEED_HISTORY_SQL,
 }
 
 

@@ -60,7 +60,8 @@ def scd2_versions(events: DataFrame, keys: Sequence[str], sequence: str,
        a version.  Its sequence value is ``__START_AT``; the next version's
        start is ``__END_AT`` (NULL for the open version).
 
-    NULL is an ordinary key value.  An unchanged redelivery adds nothing and a
+    NULL is an ordinary key value; a NULL sequence value sorts first.  An
+    unchanged redelivery adds nothing and a
     late event splits the version it falls into, because versions are always
     rebuilt from the events.  All three windows partition by the key alone, so
     one hash exchange on the key serves them.
@@ -72,7 +73,7 @@ def scd2_versions(events: DataFrame, keys: Sequence[str], sequence: str,
         *[F.col(f"`{c}`").desc_nulls_last() for c in tie_break])
     survivors = (by_key.withColumn("__pick", F.row_number().over(pick))
                  .where(F.col("__pick") == 1).drop("__pick"))
-    in_order = Window.partitionBy(*_cols(keys)).orderBy(F.col(sequence))
+    in_order = Window.partitionBy(*_cols(keys)).orderBy(F.col(sequence).asc_nulls_first())
     same = [F.col(f"`{c}`").eqNullSafe(F.lag(F.col(f"`{c}`")).over(in_order))
             for c in tracked]
     unchanged = same[0]

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("landing_files", "report_lines", "app_users")
+TABLES = ("landing_files", "report_lines", "app_users", "events")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
