@@ -144,3 +144,39 @@ def test_basket_pairs_support(spark, small_dir):
     expected = {p: c for p, c in counts.items() if c >= 3}
     got = {(r["sku_a"], r["sku_b"]): r["orders"] for r in analytics.basket_pairs(lines).collect()}
     assert got == expected
+
+
+def test_exact_median_with_a_hot_category_and_tiny_ones(spark):
+    rng = random.Random(11)
+    rows = [("hot", round(rng.uniform(-50, 5000), 2)) for _ in range(30000)]
+    rows += [("one", 7.0), ("two", 3.0), ("two", 1.0), ("ties", 2.0), ("ties", 2.0), ("ties", 9.0)]
+    df = spark.createDataFrame(rows, "Category string, Amount double")
+    got = {r["Category"]: (r["n"], r["median_amount"])
+           for r in analytics.exact_median_amount_by_category(df).collect()}
+    for cat in {c for c, _ in rows}:
+        v = sorted(a for c, a in rows if c == cat)
+        assert got[cat] == (len(v), v[math.ceil(len(v) / 2) - 1])
+
+
+def test_status_transitions_of_a_hot_line_across_partitions(spark):
+    from collections import Counter as C
+    import datetime as dt
+
+    from salesmart.plans.line_history import status_transition_counts
+    rng = random.Random(5)
+    base = dt.datetime(2022, 1, 1)
+    statuses = ["Shipped", "Pending", None, "Cancelled"]
+    rows = []
+    for i in range(4000):
+        line = 7 if i < 3000 else rng.randrange(100, 140)
+        rows.append((line, rng.choice(statuses), base + dt.timedelta(hours=rng.randrange(500)),
+                     rng.randrange(1, 4)))
+    df = spark.createDataFrame(rows, "index long, Status string, ingestion_timestamp timestamp, "
+                                     "file_id long").distinct()
+    got = {(r[0], r[1]): r[2] for r in status_transition_counts(df, partitions=16).collect()}
+    expected = C()
+    distinct_rows = sorted(set(rows), key=lambda r: (r[0], r[2], r[3], (r[1] is not None, r[1] or "")))
+    for a, b in zip(distinct_rows, distinct_rows[1:]):
+        if a[0] == b[0] and a[1] != b[1]:
+            expected[(a[1], b[1])] += 1
+    assert got == dict(expected)
