@@ -38,6 +38,7 @@ on how files were grouped into runs.
 from __future__ import annotations
 
 import datetime
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -160,10 +161,10 @@ class _Run:
                 return
             tag = F.lit(batch_id).cast("long")
             for dim in star.DIMENSIONS:
-                (dim.events(rows).withColumn("__batch", tag)
-                 .write.mode("append").parquet(self.path(f"_log/{dim.name}")))
-            (orders_current(rows).withColumn("__batch", tag)
-             .write.mode("append").parquet(self.path("_log/orders")))
+                (dim.events(rows).withColumn("__batch", tag).write.mode("append")
+                 .partitionBy("__batch").parquet(self.path(f"_log/{dim.name}")))
+            (orders_current(rows).withColumn("__batch", tag).write.mode("append")
+             .partitionBy("__batch").parquet(self.path("_log/orders")))
             (rule_metrics(batch, SALES_RULES,
                           group_by=["file_id", "file_name", "ingestion_timestamp"])
              .withColumnRenamed("ingestion_timestamp", "arrived_at")
@@ -196,7 +197,7 @@ class _Run:
         """
         for dim in star.DIMENSIONS:
             events = self.spark.read.parquet(self.path(f"_log/{dim.name}"))
-            covered = int(events.agg(F.max("__batch")).first()[0])
+            covered = _newest_batch(events)
             prev = _latest_snapshot(self.spark, self.root, self.generation, dim.name)
             if prev is not None and prev[0] >= covered:
                 continue
@@ -244,7 +245,7 @@ class _Run:
         """Merge new order versions into the latest current-orders snapshot."""
         self.step("orders_current")
         log = self.spark.read.parquet(self.path("_log/orders"))
-        top = int(log.agg(F.max("__batch")).first()[0])
+        top = _newest_batch(log)
         prev = _latest_snapshot(self.spark, self.root, self.generation, "orders_current")
         if prev is not None and prev[0] >= top:
             return
@@ -267,6 +268,15 @@ class _Run:
         _append_commits(self.spark, self.root, [(self.generation, table, version, folder)])
 
 
+def _newest_batch(log: DataFrame) -> int:
+    """The newest upkeep batch in a log partitioned by ``__batch``.
+
+    Read from the file listing (partition folder names), not from the data.
+    """
+    found = re.findall(r"/__batch=(\d+)/", " ".join(log.inputFiles()))
+    return max(int(b) for b in found)
+
+
 def read_table(spark: SparkSession, warehouse_dir: str, table: str,
                generation: int | None = None, commits: list[tuple] | None = None) -> DataFrame:
     """Read a stored warehouse table as of the last completed write."""
