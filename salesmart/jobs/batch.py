@@ -9,7 +9,7 @@ answer of every warehouse table is defined here; the incremental warehouse
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import sanitize_names, utc_date
@@ -117,8 +117,12 @@ def products_as_of(spark: SparkSession, data_dir: str, at: str | None = None) ->
     return reports.products_as_of(h, instant)
 
 
-def _middle_arrival(listing: DataFrame):
-    """The arrival stamp of the middle delivery, as a scalar subquery."""
+def _middle_arrival(listing: DataFrame) -> Column:
+    """The arrival stamp of the middle delivery, as a literal.
+
+    The listing holds one row per delivered file, so reading its stamps on
+    the driver reads metadata, not data.
+    """
     ranked = listing.select("arrived_at").distinct()
     n = ranked.count()
     return F.lit(ranked.orderBy("arrived_at").offset((n - 1) // 2).first()[0])
@@ -245,149 +249,149 @@ def report_adhoc_sql(spark: SparkSession, data_dir: str,
 
 # ---------------------------------------------------------------- line analytics
 
-def top_skus_per_state(spark, data_dir):
+def top_skus_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.top_skus_per_state(current_lines(spark, data_dir))
 
 
-def sku_daily_units(spark, data_dir):
+def sku_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.sku_daily_units(current_lines(spark, data_dir))
 
 
-def distinct_orders_per_day(spark, data_dir):
+def distinct_orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.distinct_orders_per_day(current_lines(spark, data_dir))
 
 
-def approx_distinct_orders_per_day(spark, data_dir):
+def approx_distinct_orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_distinct_orders_per_day(current_lines(spark, data_dir))
 
 
-def approx_distinct_skus_per_state(spark, data_dir):
+def approx_distinct_skus_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_distinct_skus_per_state(current_lines(spark, data_dir))
 
 
-def rejection_rate_by_category(spark, data_dir):
+def rejection_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rejection_rate_by_category(current_lines(spark, data_dir))
 
 
-def promotion_code_usage(spark, data_dir):
+def promotion_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.promotion_code_usage(current_lines(spark, data_dir))
 
 
-def state_spelling_variants(spark, data_dir):
+def state_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.state_spelling_variants(read_lines(spark, data_dir))
 
 
-def size_mix_by_category(spark, data_dir):
+def size_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.size_mix_by_category(current_lines(spark, data_dir))
 
 
-def status_category_mix_by_month(spark, data_dir):
+def status_category_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.status_category_mix_by_month(current_lines(spark, data_dir))
 
 
-def order_totals(spark, data_dir):
+def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.order_totals(current_lines(spark, data_dir))
 
 
-def pending_order_aging(spark, data_dir):
+def pending_order_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = orders_current(silver_rows(spark, data_dir))
     return analytics.pending_order_aging(orders, read_listing(spark, data_dir))
 
 
-def amount_percentiles_by_category(spark, data_dir):
+def amount_percentiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.amount_percentiles_by_category(current_lines(spark, data_dir))
 
 
-def exact_median_amount_by_category(spark, data_dir):
+def exact_median_amount_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.exact_median_amount_by_category(current_lines(spark, data_dir))
 
 
-def basket_pairs(spark, data_dir):
+def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.basket_pairs(current_lines(spark, data_dir))
 
 
-def category_revenue_moving_avg(spark, data_dir):
+def category_revenue_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.category_revenue_moving_avg(
         analytics.sales_summary(silver_rows(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- quality and files
 
-def bronze_quality_metrics(spark, data_dir):
+def bronze_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_metrics(bronze_rows(spark, data_dir))
 
 
-def quality_flag_rows(spark, data_dir):
+def quality_flag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.quality_flag_rows(bronze_rows(spark, data_dir))
 
 
-def quality_metrics_per_file(spark, data_dir):
+def quality_metrics_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.quality_metrics_per_file(bronze_rows(spark, data_dir),
                                               read_listing(spark, data_dir))
 
 
-def file_quality_alerts(spark, data_dir):
+def file_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.file_quality_alerts(quality_metrics_per_file(spark, data_dir))
 
 
-def unparsable_values(spark, data_dir):
+def unparsable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.unparsable_values(read_lines(spark, data_dir))
 
 
-def duplicate_line_report(spark, data_dir):
+def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.duplicate_line_report(read_lines(spark, data_dir),
                                            read_listing(spark, data_dir))
 
 
-def late_lines_by_file(spark, data_dir):
+def late_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.late_lines_by_file(bronze_rows(spark, data_dir))
 
 
-def landing_file_inventory(spark, data_dir):
+def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.landing_file_inventory(bronze_rows(spark, data_dir),
                                             read_listing(spark, data_dir))
 
 
-def line_status_history(spark, data_dir):
+def line_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_history.line_status_history(
         line_history.line_status_events(silver_rows(spark, data_dir)))
 
 
-def status_transition_counts(spark, data_dir):
+def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_history.status_transition_counts(silver_rows(spark, data_dir))
 
 
-def stratified_line_sample(spark, data_dir, fraction: float = 0.01, seed: int = 17):
+def stratified_line_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     cols = ["index", "order_id", "sku", "amount", "ship_state", "file_id"]
     return bernoulli_sample(read_lines(spark, data_dir).select(*cols), fraction, seed)
 
 
 # ---------------------------------------------------------------- users
 
-def _users(spark, data_dir):
+def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/app_users.parquet")
 
 
-def users_email_validity(spark, data_dir):
+def users_email_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.users_email_validity(_users(spark, data_dir))
 
 
-def users_email_summary(spark, data_dir):
+def users_email_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.users_email_summary(_users(spark, data_dir))
 
 
-def users_current(spark, data_dir):
+def users_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.users_current(_users(spark, data_dir))
 
 
-def users_email_domain_counts(spark, data_dir):
+def users_email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.users_email_domain_counts(_users(spark, data_dir))
 
 
 
 # ---------------------------------------------------------------- schema, stores, models
 
-def header_sanitize(spark, data_dir):
+def header_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column of the lines table with the name bronze would give it.
 
     Only the schema is read.  Two names that sanitize alike fail the job.
@@ -398,18 +402,18 @@ def header_sanitize(spark, data_dir):
     return spark.createDataFrame(rows, "position int, raw_name string, clean_name string")
 
 
-def _store_dir(spark, name: str) -> str:
+def _store_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/salesmart/tables/{name}"
 
 
-def users_projection(spark, data_dir):
+def users_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four-column users projection as the new current copy."""
     target = _store_dir(spark, "users_projection")
     replace_table(users.users_projection(_users(spark, data_dir)), target)
     return read_current(spark, target)
 
 
-def quarantine_bad_lines(spark, data_dir):
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store clean bronze rows and quarantined ones; return the quarantine."""
     tagged = analytics.quarantine_rows(bronze_rows(spark, data_dir))
     clean_dir, bad_dir = _store_dir(spark, "bronze_clean"), _store_dir(spark, "bronze_quarantine")
@@ -419,12 +423,12 @@ def quarantine_bad_lines(spark, data_dir):
                                                "failed_rules")
 
 
-def heavy_hitter_skus(spark, data_dir, share: float = 0.01, error: float = 0.0005):
+def heavy_hitter_skus(spark: SparkSession, data_dir: str, share: float = 0.01, error: float = 0.0005) -> DataFrame:
     hits = heavy_hitters(current_lines(spark, data_dir), F.col("SKU"), share, error)
     return hits.select(F.col("item").alias("SKU"), F.col("est").alias("est_lines"))
 
 
-def style_bundle_components(spark, data_dir):
+def style_bundle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Styles grouped into bundles linked by shared orders.
 
     Each order links its styles to the order's smallest style (a star, not
@@ -443,16 +447,16 @@ def style_bundle_components(spark, data_dir):
     return labels.join(sizes, "component").select(F.col("v").alias("Style"), "component", "size")
 
 
-def _last_arrival(spark, data_dir):
+def _last_arrival(spark: SparkSession, data_dir: str) -> Column:
     return read_listing(spark, data_dir).agg(F.max("arrived_at")).scalar()
 
 
-def cancellation_risk_model(spark, data_dir):
+def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on lines of earlier deliveries; score the lines of the last one."""
     return models.cancellation_risk(current_lines(spark, data_dir), _last_arrival(spark, data_dir))
 
 
-def demand_forecast_by_sku(spark, data_dir, horizon_days: int = 14):
+def demand_forecast_by_sku(spark: SparkSession, data_dir: str, horizon_days: int = 14) -> DataFrame:
     """Two weeks of daily units per SKU after the last delivery's date."""
     as_of = utc_date(_last_arrival(spark, data_dir))
     return models.demand_forecast(current_lines(spark, data_dir), as_of, horizon_days)
@@ -460,21 +464,21 @@ def demand_forecast_by_sku(spark, data_dir, horizon_days: int = 14):
 
 # ---------------------------------------------------------------- layers and generic change capture
 
-def silver_sales(spark, data_dir):
+def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned silver lines: placeholders filled, ids trimmed, date parts added."""
     return silver_rows(spark, data_dir)
 
 
-def fact_sales_keys(spark, data_dir):
+def fact_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver line with its six keys and two measures, before resolution."""
     return star.fact_keys(silver_rows(spark, data_dir))
 
 
-def _events(spark, data_dir):
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/events.parquet")
 
 
-def change_feed_current(spark, data_dir):
+def change_feed_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 1 on a generic change feed: the latest event of every user.
 
     The same operator as the current-orders table, on the events table:
@@ -485,7 +489,7 @@ def change_feed_current(spark, data_dir):
     return latest_per_key(events, ["user_id"], [F.col("ts").desc(), F.col("event_id").desc()])
 
 
-def change_feed_history(spark, data_dir):
+def change_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 on a generic change feed: each user's event-type history.
 
     The same operator as the dimensions, on the events table: key
