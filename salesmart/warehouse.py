@@ -297,11 +297,7 @@ def read_table(spark: SparkSession, warehouse_dir: str, table: str,
 
 def table_counts(spark: SparkSession, warehouse_dir: str,
                  generation: int | None = None) -> DataFrame:
-    """One row per stored table: its name and row count.
-
-    Counts are read from Parquet footers where possible (Spark answers a
-    plain count from file metadata).
-    """
+    """One row per stored table: its name and row count."""
     commits = _commits(spark, warehouse_dir)
     gen = generation if generation is not None else _generation_of(commits)
     rows = [(t, read_table(spark, warehouse_dir, t, gen, commits).count()) for t in TABLES]
