@@ -155,10 +155,11 @@ def daily_revenue_watermarked(spark: SparkSession, bronze_dir: str, checkpoint:
     """
     schema = spark.read.parquet(bronze_dir).schema
     rows = silver(table_stream(spark, bronze_dir, schema, files_per_batch=1))
-    rows = rows.withColumn("order_ts", F.col("Date").cast("timestamp")) \
-               .withWatermark("order_ts", lateness)
+    # Midnight UTC of the order date, whatever the session time zone.
+    order_ts = F.timestamp_seconds(F.unix_date(F.col("Date")).cast("long") * F.lit(86400))
+    rows = rows.withColumn("order_ts", order_ts).withWatermark("order_ts", lateness)
     per_day = (rows.groupBy(F.window("order_ts", "1 day").alias("w"))
                    .agg(F.count(F.lit(1)).alias("lines"),
                         money_sum(F.col("Amount")).alias("revenue"))
-                   .select(F.to_date(F.col("w.start")).alias("Date"), "lines", "revenue"))
+                   .select(utc_date(F.col("w.start")).alias("Date"), "lines", "revenue"))
     return drain(per_day, checkpoint, output_dir)
