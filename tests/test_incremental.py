@@ -106,3 +106,21 @@ def test_new_files_are_read_once(spark, scratch):
     assert third.count() == 0
     padded = first.where("index = '3'").first()
     assert padded["order_id"] == " A3 " and padded["fulfilment"] is None
+
+
+def test_reports_on_stored_tables_equal_batch_reports(spark, scratch):
+    from salesmart.jobs import warehouse_reports
+    from salesmart.plans import reports
+    landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
+    drop_file(landing, 1, "batch_0.csv", BATCH_0, T0)
+    drop_file(landing, 2, "batch_1.csv", BATCH_1, T1)
+    warehouse.refresh(spark, landing, wh, null_value=NULL)
+    t = expected_tables(spark)
+    batch_reports = {
+        "top_categories": reports.top_categories(t["fact_sales"], t["dim_product"]),
+        "revenue_by_state": reports.top_states_by_revenue(t["fact_sales"], t["dim_location"]),
+        "monthly_revenue": reports.monthly_revenue(t["fact_sales"], t["dim_time"]),
+        "orders_by_status": reports.orders_by_status(t["fact_sales"], t["dim_order_status"]),
+    }
+    for name, report in warehouse_reports.REPORTS.items():
+        assert report(spark, wh).collect() == batch_reports[name].collect(), name
