@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import money_sum, utc_date
@@ -145,21 +145,48 @@ def late_order_counts(spark: SparkSession, bronze_dir: str, checkpoint: str,
     return latest_per_key(log, ["arrival_date"], [F.col("__batch").desc()]).drop("__batch")
 
 
-def daily_revenue_watermarked(spark: SparkSession, bronze_dir: str, checkpoint: str,
-                              output_dir: str, lateness: str = "3 days") -> DataFrame:
-    """Revenue per order date; a day closes ``lateness`` after the newest date.
+FILES_SCHEMA = "file_id long, ingestion_timestamp timestamp, max_date date"
+DAYS_SCHEMA = "Date date, lines long, revenue double"
+
 
-    Event time is the order date.  Rows whose date is older than the
-    watermark when they arrive are dropped, and each day is emitted once,
-    when it closes; days still open are not reported yet.
+def daily_revenue_watermarked(spark: SparkSession, bronze_dir: str, checkpoint: str,
+                              output_dir: str, lateness_days: int = 3) -> DataFrame:
+    """Revenue per order date; a day closes ``lateness_days`` after the newest date.
+
+    The watermark a file meets on arrival is the newest order date of all
+    files that arrived strictly before it, minus the allowance.  Its rows for
+    days older than that are dropped: those days are closed.  Each
+    micro-batch writes per-day partial totals and per-file newest dates (both
+    replay-safe), so the rule depends only on arrival order, not on how
+    files fall into batches.  The result lists the closed days: those older
+    than the watermark after the last file.
     """
     schema = spark.read.parquet(bronze_dir).schema
-    rows = silver(table_stream(spark, bronze_dir, schema, files_per_batch=1))
-    # Midnight UTC of the order date, whatever the session time zone.
-    order_ts = F.timestamp_seconds(F.unix_date(F.col("Date")).cast("long") * F.lit(86400))
-    rows = rows.withColumn("order_ts", order_ts).withWatermark("order_ts", lateness)
-    per_day = (rows.groupBy(F.window("order_ts", "1 day").alias("w"))
-                   .agg(F.count(F.lit(1)).alias("lines"),
-                        money_sum(F.col("Amount")).alias("revenue"))
-                   .select(utc_date(F.col("w.start")).alias("Date"), "lines", "revenue"))
-    return drain(per_day, checkpoint, output_dir)
+    stream = table_stream(spark, bronze_dir, schema, files_per_batch=1)
+    files_log, days_log = f"{output_dir}/files", f"{output_dir}/days"
+    earlier = Window.orderBy(F.unix_micros("ingestion_timestamp")).rangeBetween(
+        Window.unboundedPreceding, -1)
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = silver(batch).select("file_id", "ingestion_timestamp", "Date", "Amount")
+        files_now = rows.groupBy("file_id", "ingestion_timestamp").agg(
+            F.max("Date").alias("max_date"))
+        files = (read_batches(spark, files_log, FILES_SCHEMA).unionByName(files_now)
+                 .groupBy("file_id", "ingestion_timestamp").agg(F.max("max_date").alias("max_date")))
+        marks = files.select("file_id", F.date_sub(F.max("max_date").over(earlier),
+                                                   lateness_days).alias("__wm"))
+        kept = rows.join(marks, "file_id").where(F.col("__wm").isNull()
+                                                 | (F.col("Date") >= F.col("__wm")))
+        per_day = kept.groupBy("Date").agg(F.count(F.lit(1)).alias("lines"),
+                                           money_sum(F.col("Amount")).alias("revenue"))
+        write_batch_once(per_day, batch_id, days_log)
+        write_batch_once(files_now, batch_id, files_log)
+
+    q = (stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    files = read_batches(spark, files_log, FILES_SCHEMA)
+    final_mark = F.date_sub(files.agg(F.max("max_date")).scalar(), lateness_days)
+    days = (read_batches(spark, days_log, DAYS_SCHEMA).groupBy("Date")
+            .agg(F.sum("lines").alias("lines"), money_sum(F.col("revenue")).alias("revenue")))
+    return days.where(F.col("Date") < final_mark)

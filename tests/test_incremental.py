@@ -124,3 +124,20 @@ def test_reports_on_stored_tables_equal_batch_reports(spark, scratch):
     }
     for name, report in warehouse_reports.REPORTS.items():
         assert report(spark, wh).collect() == batch_reports[name].collect(), name
+
+
+def test_watermarked_daily_revenue_closes_days_and_drops_late_rows(spark, scratch):
+    landing, wh, state = f"{scratch}/landing", f"{scratch}/warehouse", f"{scratch}/daily"
+    day_a = [r for r in BATCH_0 if r[2] == "04-30-22"]
+    late = ("20", "Z1", "01-01-22", "Shipped", "Merchant", "Web", "Standard", "S1",
+            "TOP1001-M", "Top", "M", "1", "999.00", "North", "1001", "XX")
+    newer = ("21", "Z2", "05-02-22", "Shipped", "Merchant", "Web", "Standard", "S1",
+             "TOP1001-M", "Top", "M", "1", "5.00", "North", "1001", "XX")
+    drop_file(landing, 1, "a.csv", day_a, T0)
+    drop_file(landing, 2, "b.csv", [late, newer], T1)
+    warehouse.refresh(spark, landing, wh, null_value=NULL)
+    bronze_dir = warehouse.table_path(spark, wh, "bronze_sales")
+    days = jobs.daily_revenue_watermarked(spark, bronze_dir, f"{state}/ck", f"{state}/out",
+                                          lateness_days=0).collect()
+    assert [(r["Date"], r["lines"], r["revenue"]) for r in days] == [
+        (datetime.date(2022, 4, 30), len(day_a), 450.5)]
