@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.words import covered, filled, hash_vocabulary, split_words, window_hashes
 
 # Text per block; a task holds one block with its hashes in memory.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 NO_ID = np.iinfo(np.int64).max
 PARSED = ("doc_id long, n_words long, kept_text string, "
           "factors array<struct<first_word: long, n_words: long>>")
