@@ -1,6 +1,6 @@
 """Score the quality of documents with random-indexing word vectors.
 
-Words and their shapes (``Abc!!`` has shape ``Aa!``) are terms.  Every term has a
+Words and their shapes (``Abc!!`` has shape ``Aa!!``) are terms.  Every term has a
 sparse random index vector, and its word vector is the sum of the index vectors
 met around it in the training texts.  A document is the mean and the spread of
 the vectors of its words, how often a word's index vector equals the one before
@@ -13,18 +13,17 @@ whatever the corpus, and unseen words still count by their shape.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.tables import labelled_sample
-from salesmart.llm.words import split_words, sums, text_slices
+from salesmart.llm.words import hash_vocabulary, split_words, sums, text_slices
 
 SLOTS = 1 << 15
 SIZE = 24
@@ -33,8 +32,9 @@ ONES = 4
 # Neighbours on each side that shape a word vector.
 REACH = 2
 HIDDEN = 32
+PUNCTUATION = ".,;:!?\"'()"
 # Most labelled documents the model is fitted on.
-TRAINING_ROWS = 6000
+TRAINING_ROWS = 4000
 
 
 class Model(NamedTuple):
@@ -49,21 +49,19 @@ class Model(NamedTuple):
     temperature: float
 
 
-def shape(word: str) -> str:
-    """The kinds of characters of a word, each run of one kind written once."""
-    kinds = re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", word)
-    return re.sub(r"(.)\1+", r"\1", re.sub(r"\d", "0", kinds))
+def shapes(words: pa.Array) -> pa.Array:
+    """Words with each run of small letters, capitals and digits written as one character."""
+    for kind, sign in ((r"[\p{Ll}\p{Lo}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{Nd}+", "0")):
+        words = pc.replace_substring_regex(words, kind, sign)
+    return words
 
 
 def _slots(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of each word and of its shape."""
-    texts = vocabulary.to_pylist()
-    slot = lambda text: xxhash.xxh64_intdigest(text) % SLOTS
-    words = np.fromiter((slot(t.lower().strip(".,;:!?\"'()")) for t in texts), np.int64, len(texts))
-    known: dict[str, int] = {}
-    shapes = np.fromiter((known.get(k) if (k := shape(t)) in known else known.setdefault(k, slot(k))
-                          for t in texts), np.int64, len(texts))
-    return words, shapes
+    """The slot of each word, without case and punctuation around it, and of its shape."""
+    slots = lambda texts: (hash_vocabulary(texts) % np.uint64(SLOTS)).astype(np.int64)
+    kinds = shapes(vocabulary).dictionary_encode()
+    return (slots(pc.utf8_trim(pc.utf8_lower(vocabulary), PUNCTUATION)),
+            slots(kinds.dictionary)[np.asarray(kinds.indices)])
 
 
 def _index_vectors(seed: int) -> np.ndarray:

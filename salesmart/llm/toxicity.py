@@ -24,7 +24,7 @@ from salesmart.llm.words import Words, filled, split_words, sums, text_slices
 
 SLOTS = 1 << 17
 # Most labelled documents the model is fitted on.
-TRAINING_ROWS = 8000
+TRAINING_ROWS = 6000
 # Log-odds of a sentence without telling words; low, as texts have many.
 START_BIAS = -7.0
 # A word is learned from if it is this many standard errors more common in
@@ -79,16 +79,24 @@ def _noisy_or(chances: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return -np.expm1(sums(np.log1p(-np.minimum(chances, 1 - 1e-12)), offsets))
 
 
-def _telling(spelled: np.ndarray, document: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The slots that more toxic than other documents hold, beyond chance."""
-    held = np.unique(document * SLOTS + spelled)
-    toxic = labels[held // SLOTS] == 1
-    count, other = labels.sum(), len(labels) - labels.sum()
-    with_word = np.bincount(held[toxic] % SLOTS, minlength=SLOTS)
-    without = np.bincount(held[~toxic] % SLOTS, minlength=SLOTS)
-    share = np.clip((with_word + without) / len(labels), 1e-12, 1 - 1e-12)
-    error = np.sqrt(share * (1 - share) * (1 / count + 1 / other))
-    return np.flatnonzero(with_word / count - without / other > TELLING * error)
+def _spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every sentence of some texts as slots, with its number, and each sentence's text."""
+    words, starts, texts_at = _sentences(texts)
+    slots, inner = _parts(words.vocabulary)
+    lengths = np.diff(inner)[words.codes]
+    begin = np.concatenate([[0], np.cumsum(lengths)])
+    spelled = slots[np.arange(begin[-1]) - np.repeat(begin[:-1] - inner[words.codes], lengths)]
+    sentence = np.repeat(np.arange(len(starts) - 1), np.diff(begin[starts]))
+    document = np.repeat(np.arange(len(texts)), np.diff(texts_at))
+    return spelled.astype(np.int32), sentence.astype(np.int32), document.astype(np.int32)
+
+
+def _telling(held: dict[int, np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Which slots more toxic than other documents hold, beyond chance."""
+    toxic, clean = labels.sum(), len(labels) - labels.sum()
+    share = np.clip((held[0] + held[1]) / len(labels), 1e-12, 1 - 1e-12)
+    error = np.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
+    return held[1] / toxic - held[0] / clean > TELLING * error
 
 
 def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400) -> np.ndarray:
@@ -98,26 +106,30 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400) -> np.ndarray:
     both labels no word has a weight.
     """
     weights, bias = np.zeros(SLOTS), START_BIAS
-    labels = np.asarray(labels, float)
+    labels = np.asarray(labels, int)
     if len(np.unique(labels)) < 2:
         return np.append(weights, bias)
-    words, starts, texts_at = _sentences(texts)
-    slots, inner = _parts(words.vocabulary)
-    # spell every sentence out as slots
-    lengths = np.diff(inner)[words.codes]
-    begin = np.concatenate([[0], np.cumsum(lengths)])
-    spelled = slots[np.arange(begin[-1]) - np.repeat(begin[:-1] - inner[words.codes], lengths)]
-    sentence = np.repeat(np.arange(len(starts) - 1), np.diff(begin[starts]))
-    document = np.repeat(np.arange(len(labels)), np.diff(texts_at))
-    slots = _telling(spelled, document[sentence], labels)
-    use = np.isin(spelled, slots)
-    spelled, sentence = spelled[use], sentence[use]
+    held = {0: np.zeros(SLOTS), 1: np.zeros(SLOTS)}
+    parts, sentences, documents = [], 0, []
+    for first in range(0, len(texts), 256):
+        spelled, sentence, document = _spelled(texts.slice(first, 256))
+        pairs = np.unique(document[sentence].astype(np.int64) * SLOTS + spelled)
+        owner = labels[first + pairs // SLOTS]
+        for label in held:
+            held[label] += np.bincount(pairs[owner == label] % SLOTS, minlength=SLOTS)
+        parts.append((spelled, sentence + sentences))
+        documents.append(document + first)
+        sentences += len(document)
+    telling, document = _telling(held, labels), np.concatenate(documents)
+    spelled, sentence = (np.concatenate(x) for x in zip(*[(w[telling[w]], s[telling[w]]) for w, s in parts]))
+    del parts
+    slots = np.flatnonzero(telling)
     column = np.searchsorted(slots, spelled)
+    texts_at = np.searchsorted(document, np.arange(len(labels) + 1))
     w, first, second = np.zeros(len(slots) + 1), np.zeros(len(slots) + 1), np.zeros(len(slots) + 1)
     w[-1] = bias
-    count = len(starts) - 1
     for step in range(1, steps + 1):  # Adam on all rows
-        chances = _chance(np.bincount(sentence, w[:-1][column], count) + w[-1])
+        chances = _chance(np.bincount(sentence, w[:-1][column], sentences) + w[-1])
         toxic = np.clip(_noisy_or(chances, texts_at), 1e-6, 1 - 1e-9)
         # slope of the log loss by each sentence's log-odds
         pull = np.where(labels == 1, -TOXIC_WEIGHT * (1 - toxic) / toxic, 1.0)[document] * chances
