@@ -34,7 +34,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 FEATURES = {"log_words": 0, "word_length": 0, "symbol_share": -1, "dup_line_share": -1,
             "repeat_share": -1, "echo_share": -1, "upper_share": -1, "distinct_share": 0}
 TREES, DEPTH, BINS, RATE, LEAST_ROWS = 60, 3, 32, 0.2, 5
-TRAINING_ROWS = 8000
+TRAINING_ROWS = 6000
 KEEP_FROM = 0.5
 
 
@@ -173,7 +173,9 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
     """Fit on at most ``rows`` documents that ``labels.quality`` marks."""
     learn = F.lit(True) if learn is None else learn
     sample = labelled_sample(docs, labels, "quality", learn, rows)
-    return fit(statistics(sample.column("text"))[1], np.asarray(sample.column("label")))
+    texts = sample.column("text")
+    features = [statistics(texts.slice(i, 256))[1] for i in range(0, max(len(texts), 1), 256)]
+    return fit(np.vstack(features), np.asarray(sample.column("label")))
 
 
 def apply_rules(docs: DataFrame, forest: Forest) -> DataFrame:
