@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from salesmart.session import shared_dir
 
-# Pointer jumping converges in a number of rounds logarithmic in the
-# component size; this many rounds without convergence means a bug.
-ROUND_LIMIT = 1000
-
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
@@ -32,7 +28,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()
     labels = vertices.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(ROUND_LIMIT):
+    while True:
         # smallest label among the vertex and its neighbours
         via_edges = (both.join(labels.withColumnRenamed("v", "dst"), "dst")
                          .groupBy(F.col("src").alias("v")).agg(F.min("label").alias("nb")))
@@ -48,4 +44,3 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")

@@ -21,81 +21,19 @@ def line_status_history(events: DataFrame) -> DataFrame:
         "index", "Status", START, END)
 
 
-def _transition_counter():
-    """A ``mapInPandas`` function counting status changes in sorted rows.
-
-    Rows arrive sorted by line and delivery.  Each partition reports the
-    changes between its consecutive rows of the same line, plus its first
-    and last row, so that the pairs that straddle two partitions can be
-    added afterwards.  Defined as a closure so that it ships by value.
-    """
-    import pandas as pd
-
-    def run(batches):
-        counts: dict[tuple, int] = {}
-        first = last = None
-        pid = None
-        for b in batches:
-            if b.empty:
-                continue
-            pid = int(b["__pid"].iloc[0])
-            idx, st = b["index"].reset_index(drop=True), b["Status"].reset_index(drop=True)
-            if first is None:
-                first = (int(idx.iloc[0]), st.iloc[0])
-            prev_idx, prev_st = idx.shift(1), st.shift(1)
-            if last is not None:
-                prev_idx.iloc[0], prev_st.iloc[0] = last
-            same_line = idx == prev_idx
-            same_status = (st == prev_st) | (st.isna() & prev_st.isna())
-            sel = same_line & ~same_status
-            pairs = pd.DataFrame({"f": prev_st[sel], "t": st[sel]})
-            for (f, t), n in pairs.value_counts(dropna=False).items():
-                key = (None if pd.isna(f) else f, None if pd.isna(t) else t)
-                counts[key] = counts.get(key, 0) + int(n)
-            last = (int(idx.iloc[-1]), st.iloc[-1])
-        rows = [("pair", pid, None, f, t, n) for (f, t), n in counts.items()]
-        if first is not None:
-            rows.append(("first", pid, first[0], None, first[1], 0))
-            rows.append(("last", pid, last[0], None, last[1], 0))
-        yield pd.DataFrame(rows, columns=["kind", "pid", "idx", "from_status", "to_status", "n"])
-
-    return run
-
-
-def status_transition_counts(silver_rows: DataFrame, partitions: int | None = None) -> DataFrame:
+def status_transition_counts(silver_rows: DataFrame) -> DataFrame:
     """How often a line's status changes from one delivery to the next.
 
     Identical rows within one file count once.  Each line's deliveries are
-    ordered by stamp, then file, then the whole row.  The rows are range
-    partitioned on that full ordering, so a line with a great many
-    deliveries is spread over several tasks instead of one; each task counts
-    the changes between its consecutive rows, and the changes across task
-    boundaries are added from each task's first and last row.
+    ordered by stamp, then file, then the whole row; a line has about as many
+    rows as deliveries that hold it.
     """
-    spark = silver_rows.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = silver_rows.where(F.col("index").isNotNull()).distinct()
-    order = [F.col("index").asc(), F.col("ingestion_timestamp").asc(), F.col("file_id").asc(),
+    order = [F.col("ingestion_timestamp").asc(), F.col("file_id").asc(),
              *whole_row_order(rows, descending=False)]
-    sorted_rows = (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                       .select(F.spark_partition_id().alias("__pid"), "index", "Status"))
-    parts = sorted_rows.mapInPandas(
-        _transition_counter(),
-        "kind string, pid int, idx long, from_status string, to_status string, n long")
-    inside = parts.where(F.col("kind") == "pair").select("from_status", "to_status", "n")
-    # One first and one last row per partition ("first" sorts before
-    # "last"): a table as small as the partition count, so ordering it in
-    # one task is cheap.
-    ends = parts.where(F.col("kind") != "pair")
-    w = Window.orderBy("pid", F.col("kind").asc())
-    stitched = ends.select(
-        "kind", "idx", F.col("to_status").alias("status"),
-        F.lag("kind").over(w).alias("__pk"), F.lag("idx").over(w).alias("__pi"),
-        F.lag("to_status").over(w).alias("__ps"))
-    across = (stitched.where((F.col("kind") == "first") & (F.col("__pk") == "last")
-                             & (F.col("__pi") == F.col("idx"))
-                             & ~F.col("__ps").eqNullSafe(F.col("status")))
-                      .select(F.col("__ps").alias("from_status"),
-                              F.col("status").alias("to_status"), F.lit(1).cast("long").alias("n")))
-    return (inside.unionByName(across).groupBy("from_status", "to_status")
-                  .agg(F.sum("n").alias("transitions")))
+    in_order = Window.partitionBy("index").orderBy(*order)
+    steps = rows.select("Status", F.row_number().over(in_order).alias("__n"),
+                        F.lag("Status").over(in_order).alias("from_status"))
+    return (steps.where((F.col("__n") > 1) & ~F.col("from_status").eqNullSafe(F.col("Status")))
+                 .groupBy("from_status", F.col("Status").alias("to_status"))
+                 .agg(F.count("*").alias("transitions")))

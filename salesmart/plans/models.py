@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import MISSING_DATE, REJECTED_STATUSES, utc_date
 
-# Order attributes the classifier may use: categorical and numeric.
+# Order attributes the classifier may use: categorical and numeric.  Quantity,
+# amount and currency are left out, as they are blanked when an order is cancelled.
 CATEGORICAL = ["Category", "Size", "Fulfilment", "Sales_Channel_", "ship-service-level",
-               "B2B", "ship-state", "currency"]
-NUMERIC = ["Qty", "Amount", "promotions", "lateness_days"]
+               "B2B", "ship-state"]
+NUMERIC = ["promotions", "lateness"]
 
 
 def _c(name: str) -> Column:
@@ -32,14 +33,13 @@ def risk_features(lines: DataFrame) -> DataFrame:
         F.size(F.split(_c("promotion-ids"), ",")))
     known_date = F.col("Date") != F.lit(MISSING_DATE).cast("date")
     lateness = F.when(known_date, F.datediff(utc_date(F.col("ingestion_timestamp")), F.col("Date")))
+    days = F.coalesce(lateness, F.lit(0)).cast("double")
     return lines.select(
         "index", "Order_ID", "file_id", "ingestion_timestamp",
         *[_c(c).alias(c.replace("-", "_")) for c in CATEGORICAL],
-        F.col("Qty").cast("double").alias("Qty"),
-        F.col("Amount").cast("double").alias("Amount"),
         promos.cast("double").alias("promotions"),
-        F.least(F.greatest(F.coalesce(lateness, F.lit(0)), F.lit(-30)), F.lit(400))
-         .cast("double").alias("lateness_days"),
+        # signed logarithm, so that a year-old order does not outweigh all else
+        (F.signum(days) * F.log1p(F.abs(days))).alias("lateness"),
         F.coalesce(F.col("Status").isin(*REJECTED_STATUSES), F.lit(False))
          .cast("double").alias("label"))
 
@@ -74,19 +74,21 @@ def cancellation_risk(lines: DataFrame, train_before) -> DataFrame:
 
 
 def demand_forecast(lines: DataFrame, as_of: Column, horizon_days: int = 14,
-                    history_weeks: int = 8) -> DataFrame:
+                    half_life_weeks: float = 4.0) -> DataFrame:
     """Daily units per SKU for ``horizon_days`` after ``as_of``.
 
-    The forecast for a day is the SKU's average units on the same weekday
-    over the ``history_weeks`` weeks up to ``as_of`` (a day without sales
-    counts as zero).  SKUs with no sales in that window are not forecast.
-    Placeholder dates of missing order dates are ignored.
+    The forecast for a day is the SKU's average units on the same weekday over
+    all weeks up to ``as_of``, a week counting half as much for every
+    ``half_life_weeks`` it lies back; a day without sales counts as zero.  Every
+    SKU sold up to then is forecast.  Placeholder dates of missing order dates
+    are ignored.
     """
-    start = F.date_sub(as_of, history_weeks * 7 - 1)
-    recent = lines.where((F.col("Date") >= start) & (F.col("Date") <= as_of)
-                         & (F.col("Date") != F.lit(MISSING_DATE).cast("date")))
-    profile = (recent.groupBy("SKU", F.dayofweek("Date").alias("dow"))
-                     .agg((F.sum("Qty") / F.lit(history_weeks)).alias("units_forecast")))
+    past = lines.where((F.col("Date") <= as_of) & (F.col("Date") != F.lit(MISSING_DATE).cast("date")))
+    age = F.floor(F.datediff(as_of, F.col("Date")) / 7)
+    decay = 0.5 ** (1.0 / half_life_weeks)
+    # the weights of all weeks, with and without sales, add up to 1 / (1 - decay)
+    profile = (past.groupBy("SKU", F.dayofweek("Date").alias("dow"))
+                   .agg((F.sum(F.col("Qty") * F.pow(F.lit(decay), age)) * (1 - decay)).alias("units_forecast")))
     skus = profile.select("SKU").distinct()
     days = F.explode(F.sequence(F.date_add(as_of, 1), F.date_add(as_of, horizon_days)))
     calendar = skus.select("SKU", days.alias("forecast_date")) \

@@ -20,17 +20,18 @@ from pyspark.sql import types as T
 from salesmart.sources.landing import REPORT_HEADER, report_schema
 
 # CSV dialect of the landing files: RFC 4180 quoting (a quote inside a quoted
-# value is doubled), values may span lines, spaces around values are data.
+# value is doubled), spaces around values are data.
 CSV_OPTIONS = {
     "header": "true",
-    "enforceSchema": "true",
-    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Most bytes of new files that one micro-batch takes.
+BATCH_BYTES = 1 << 40
+
 
 def landing_header(spark: SparkSession, landing_dir: str) -> list[str]:
     """Header names of the files in a landing folder, in file order.
@@ -49,27 +50,44 @@ def landing_header(spark: SparkSession, landing_dir: str) -> list[str]:
     return next(csv.reader([first[0][0]], quotechar='"', doublequote=True))
 
 
+def _has_file_id_folders(spark: SparkSession, landing_dir: str) -> bool:
+    """Whether files lie in ``file_id=<id>`` folders, as an empty folder's will."""
+    try:
+        files = spark.read.text(landing_dir)
+    except AnalysisException:
+        return True
+    return "file_id" in files.columns or not files.inputFiles()
+
+
 def landing_stream(spark: SparkSession, landing_dir: str, *, columns: list[str] | None = None,
                    null_value: str = "", files_per_batch: int | None = 1,
-                   with_file_id: bool = True) -> DataFrame:
+                   with_file_id: bool = True, multi_line: bool = False) -> DataFrame:
     """Stream the lines of new CSV files, raw headers, plus file metadata.
 
     Adds ``file_name`` (as delivered) and ``arrived_at`` (the file's
-    modification time).  Columns are read by position under the header of
-    the folder's files (``columns`` overrides it); every file of a landing
-    folder is expected to share one header.  ``files_per_batch=1`` makes
-    every micro-batch one file, taken in arrival order; ``None`` takes all
-    new files in one batch.
+    modification time).  Every file must have the header of the folder's
+    files (``columns`` overrides it); one whose columns are named or ordered
+    otherwise stops the query.  ``files_per_batch=1`` makes every micro-batch
+    one file, taken in arrival order; ``None`` takes as many new files as fit
+    in ``BATCH_BYTES``.  Large files are split over tasks, unless values may
+    hold line breaks (``multi_line``), in which case headers are not compared.
     """
     schema = report_schema(columns or landing_header(spark, landing_dir))
-    if with_file_id:
+    in_folders = with_file_id and _has_file_id_folders(spark, landing_dir)
+    if in_folders:
         schema = schema.add(T.StructField("file_id", T.LongType(), True))
     reader = (spark.readStream.format("csv").schema(schema).options(**CSV_OPTIONS)
+              .option("multiLine", str(multi_line).lower())
+              .option("enforceSchema", str(multi_line).lower())
               .option("nullValue", null_value)
               .option("maxFileAge", "36500d"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     df = reader.load(landing_dir)
+    if with_file_id and not in_folders:
+        df = df.withColumn("file_id", F.lit(None).cast("long"))
     # Spark reports the file name URL-encoded; a literal plus must survive.
     name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
     return df.select("*", name.alias("file_name"),

@@ -131,6 +131,14 @@ class _Run:
     def bronze_schema(self) -> T.StructType:
         return self.spark.read.parquet(self.path("bronze_sales")).schema
 
+    def log(self, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """An upkeep log; empty if no delivery has held a line yet."""
+        try:
+            return self.spark.read.parquet(self.path(f"_log/{name}"))
+        except AnalysisException:
+            bronze_rows = self.spark.read.parquet(self.path("bronze_sales")).limit(0)
+            return build(silver(bronze_rows)).withColumn("__batch", F.lit(0).cast("long"))
+
     def bronze_stream(self) -> DataFrame:
         return table_stream(self.spark, self.path("bronze_sales"), self.bronze_schema())
 
@@ -141,7 +149,7 @@ class _Run:
     # ------------------------------------------------------------ steps
 
     def ingest(self) -> None:
-        """Landing CSV files -> bronze_sales, one file per micro-batch."""
+        """Landing CSV files -> bronze_sales."""
         self.step("bronze_sales")
         raw = landing_stream(self.spark, self.landing, null_value=self.null_value,
                              files_per_batch=self.files_per_batch)
@@ -196,7 +204,7 @@ class _Run:
         of a refresh that stopped between upkeep and publication.
         """
         for dim in star.DIMENSIONS:
-            events = self.spark.read.parquet(self.path(f"_log/{dim.name}"))
+            events = self.log(dim.name, dim.events)
             covered = _newest_batch(events)
             prev = _latest_snapshot(self.spark, self.root, self.generation, dim.name)
             if prev is not None and prev[0] >= covered:
@@ -244,7 +252,7 @@ class _Run:
     def publish_orders(self) -> None:
         """Merge new order versions into the latest current-orders snapshot."""
         self.step("orders_current")
-        log = self.spark.read.parquet(self.path("_log/orders"))
+        log = self.log("orders", orders_current)
         top = _newest_batch(log)
         prev = _latest_snapshot(self.spark, self.root, self.generation, "orders_current")
         if prev is not None and prev[0] >= top:
@@ -271,10 +279,11 @@ class _Run:
 def _newest_batch(log: DataFrame) -> int:
     """The newest upkeep batch in a log partitioned by ``__batch``.
 
-    Read from the file listing (partition folder names), not from the data.
+    Read from the file listing (partition folder names), not from the data;
+    -1 if there is none.
     """
-    found = re.findall(r"/__batch=(\d+)/", " ".join(log.inputFiles()))
-    return max(int(b) for b in found)
+    found = (re.search(r"/__batch=(\d+)/", path) for path in log.inputFiles())
+    return max((int(b[1]) for b in found if b), default=-1)
 
 
 def read_table(spark: SparkSession, warehouse_dir: str, table: str,
@@ -288,7 +297,8 @@ def read_table(spark: SparkSession, warehouse_dir: str, table: str,
     if table in STREAM_TABLES:
         return spark.read.parquet(f"{base}/{table}")
     if table == "quality_metrics":
-        return spark.read.parquet(f"{base}/_log/quality").dropDuplicates(["file_id", "rule"])
+        return spark.read.parquet(f"{base}/_log/quality").dropDuplicates(
+            ["file_id", "file_name", "arrived_at", "rule"])
     snap = _latest_of(commits, gen, table)
     if snap is None:
         raise ValueError(f"table {table} has no committed snapshot in {warehouse_dir}")
@@ -325,7 +335,7 @@ def _run(spark, landing_dir, warehouse_dir, generation, null_value, files_per_ba
 
 
 def refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
-            null_value: str = "", files_per_batch: int | None = 1,
+            null_value: str = "", files_per_batch: int | None = None,
             on_step: Callable[[str], None] | None = None) -> DataFrame:
     """Bring every table up to date with the files that arrived since last time.
 

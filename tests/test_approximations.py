@@ -158,7 +158,7 @@ def test_exact_median_with_a_hot_category_and_tiny_ones(spark):
         assert got[cat] == (len(v), v[math.ceil(len(v) / 2) - 1])
 
 
-def test_status_transitions_of_a_hot_line_across_partitions(spark):
+def test_status_transitions_of_a_line_with_many_deliveries(spark):
     from collections import Counter as C
     import datetime as dt
 
@@ -173,7 +173,7 @@ def test_status_transitions_of_a_hot_line_across_partitions(spark):
                      rng.randrange(1, 4)))
     df = spark.createDataFrame(rows, "index long, Status string, ingestion_timestamp timestamp, "
                                      "file_id long").distinct()
-    got = {(r[0], r[1]): r[2] for r in status_transition_counts(df, partitions=16).collect()}
+    got = {(r[0], r[1]): r[2] for r in status_transition_counts(df).collect()}
     expected = C()
     distinct_rows = sorted(set(rows), key=lambda r: (r[0], r[2], r[3], (r[1] is not None, r[1] or "")))
     for a, b in zip(distinct_rows, distinct_rows[1:]):

@@ -9,9 +9,10 @@ from __future__ import annotations
 import csv
 import datetime
 import os
-import threading
 
 import pytest
+from pyspark.errors import StreamingQueryException
+
 from golden import BATCH_0, BATCH_1, HEADER, T0, T1, delivered
 
 from salesmart import warehouse
@@ -22,13 +23,18 @@ from salesmart.streaming import jobs
 NULL = "\\N"
 
 
-def drop_file(landing: str, file_id: int, name: str, rows, stamp: datetime.datetime) -> None:
-    folder = f"{landing}/file_id={file_id}"
+class Stopped(Exception):
+    """Raised by a test to stop a refresh at a step."""
+
+
+def drop_file(landing: str, file_id: int | None, name: str, rows, stamp: datetime.datetime,
+              header=HEADER) -> None:
+    folder = landing if file_id is None else f"{landing}/file_id={file_id}"
     os.makedirs(folder, exist_ok=True)
     path = f"{folder}/{name}"
     with open(path, "w", newline="") as out:
         w = csv.writer(out)
-        w.writerow(HEADER)
+        w.writerow(header)
         for r in rows:
             w.writerow([NULL if v is None else v for v in r])
     t = stamp.replace(tzinfo=datetime.timezone.utc).timestamp()
@@ -65,10 +71,9 @@ def test_refresh_in_order_rerun_and_resume(spark, scratch):
 
     def stop_soon(step):
         if step == "fact_sales":
-            threading.Timer(0.2, spark.sparkContext.cancelAllJobs).start()
-    with pytest.raises(Exception):
+            raise Stopped
+    with pytest.raises(Stopped):
         warehouse.refresh(spark, landing, wh, null_value=NULL, on_step=stop_soon)
-        raise RuntimeError("the refresh finished before it was stopped")
     counts = {r[0]: r[1] for r in warehouse.refresh(spark, landing, wh, null_value=NULL).collect()}
     assert counts["bronze_sales"] == 9 and counts["fact_sales"] == 7
     assert_same_as_batch(spark, wh)
@@ -79,6 +84,36 @@ def test_refresh_in_order_rerun_and_resume(spark, scratch):
     assert again == counts
 
 
+def test_first_delivery_without_lines(spark, scratch):
+    landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
+    drop_file(landing, 9, "empty.csv", [], T0)
+    counts = warehouse.refresh(spark, landing, wh, null_value=NULL).collect()
+    assert {r[1] for r in counts} == {0}
+    drop_file(landing, 1, "batch_0.csv", BATCH_0, T0)
+    drop_file(landing, 2, "batch_1.csv", BATCH_1, T1)
+    warehouse.refresh(spark, landing, wh, null_value=NULL)
+    assert_same_as_batch(spark, wh)
+
+
+def test_file_with_reordered_columns_is_refused(spark, scratch):
+    landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
+    drop_file(landing, 1, "batch_0.csv", BATCH_0, T0)
+    warehouse.refresh(spark, landing, wh, null_value=NULL)
+    swapped = [*HEADER[1::-1], *HEADER[2:]]
+    drop_file(landing, 2, "swapped.csv", [[r[1], r[0], *r[2:]] for r in BATCH_1], T1, swapped)
+    with pytest.raises(StreamingQueryException):
+        warehouse.refresh(spark, landing, wh, null_value=NULL)
+
+
+def test_files_outside_id_folders(spark, scratch):
+    landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
+    drop_file(landing, None, "batch_0.csv", BATCH_0, T0)
+    drop_file(landing, None, "batch_1.csv", BATCH_1, T1)
+    warehouse.refresh(spark, landing, wh, null_value=NULL)
+    assert warehouse.read_table(spark, wh, "bronze_sales").count() == len(BATCH_0) + len(BATCH_1)
+    assert warehouse.quality_metrics(spark, wh).count() == 10
+
+
 def test_late_file_splits_versions(spark, scratch):
     landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
     drop_file(landing, 2, "batch_1.csv", BATCH_1, T1)

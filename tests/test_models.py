@@ -9,13 +9,36 @@ from salesmart.jobs import batch
 from salesmart.plans import models
 
 
-def test_cancellation_model_beats_chance_on_the_last_delivery(spark, small_dir):
+def area_under_curve(scored) -> float:
+    return BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label",
+                                         metricName="areaUnderROC").evaluate(scored)
+
+
+def test_cancellation_model_learns_a_risky_category(spark, small_dir):
+    """Statuses made up for the test: two categories are mostly cancelled."""
+    lines = batch.current_lines(spark, small_dir)
+    risky = F.col("Category").isin("Set", "Tunic") == (F.pmod(F.xxhash64("index", "SKU"), F.lit(10)) > 0)
+    made_up = lines.withColumn("Status", F.when(risky, "Cancelled").otherwise("Shipped"))
+    middle = lines.agg(F.percentile_approx("ingestion_timestamp", 0.5)).first()[0]
+    assert area_under_curve(models.cancellation_risk(made_up, F.lit(middle))) > 0.7
+
+
+def test_cancellation_model_does_not_see_the_outcome(spark, small_dir):
     scored = batch.cancellation_risk_model(spark, small_dir)
     assert scored.count() > 0
-    auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label",
-                                        metricName="areaUnderROC").evaluate(scored)
-    assert auc > 0.7
     assert scored.where((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
+    risk, share = scored.agg(F.avg("risk"), F.avg("label")).first()
+    assert abs(risk - share) < 0.1
+    assert not {"Qty", "Amount", "currency", "Status"} & {*models.CATEGORICAL, *models.NUMERIC}
+
+
+def test_every_sku_is_forecast_from_its_whole_history(spark):
+    rows = [("OLD-1", 14, "2021-06-02"), ("NEW-1", 7, "2022-05-25")]
+    lines = spark.createDataFrame(rows, "SKU string, Qty int, day string").withColumn("Date", F.to_date("day"))
+    got = models.demand_forecast(lines, F.to_date(F.lit("2022-05-31")), horizon_days=7)
+    units = {r[0]: r[1] for r in got.groupBy("SKU").agg(F.sum("units_forecast")).collect()}
+    assert got.count() == 14
+    assert 0 < units["OLD-1"] < units["NEW-1"]
 
 
 def test_forecast_beats_zero_on_a_held_out_fortnight(spark, small_dir):
