@@ -7,6 +7,7 @@ from salesmart.functions.columns import (
     REJECTED_STATUSES,
     calendar_parts,
     concat_key,
+    exact_sum,
     fill_blank,
     money_sum,
     parse_report_date,
@@ -27,6 +28,7 @@ __all__ = [
     "REJECTED_STATUSES",
     "calendar_parts",
     "concat_key",
+    "exact_sum",
     "fill_blank",
     "money_sum",
     "parse_report_date",

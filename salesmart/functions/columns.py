@@ -124,6 +124,11 @@ def valid_email(email: Column) -> Column:
     return F.coalesce(email.rlike(EMAIL_PATTERN), F.lit(False))
 
 
+def exact_sum(c: Column) -> Column:
+    """Sum amounts as decimals, to be summed again by ``money_sum``."""
+    return F.sum(c.try_cast("decimal(38,6)"))
+
+
 def money_sum(c: Column) -> Column:
     """Sum amounts exactly, whatever the row order, and return a double.
 
@@ -132,4 +137,4 @@ def money_sum(c: Column) -> Column:
     decimals), so every run and every grouping of files gives the same total.
     Values a decimal cannot hold (NaN, infinities) are left out.
     """
-    return F.sum(c.try_cast("decimal(38,6)")).cast("double")
+    return exact_sum(c).cast("double")

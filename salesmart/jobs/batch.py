@@ -18,7 +18,7 @@ from salesmart.operators.history import START, current_versions, latest_per_key,
 from salesmart.operators.quality import rule_metrics
 from salesmart.operators.sampling import bernoulli_sample
 from salesmart.operators.sketches import heavy_hitters
-from salesmart.plans import analytics, line_history, models, reports, star, users
+from salesmart.plans import analytics, deliveries, line_history, models, reports, star, users
 from salesmart.plans.layers import (
     ORDERS_CURRENT_COLUMNS,
     UNKNOWN_ORDER_ID,
@@ -217,34 +217,22 @@ def revenue_rollup_month_category(spark: SparkSession, data_dir: str) -> DataFra
     return reports.revenue_rollup_month_category(t.fact, t.dim_time, t.history(star.PRODUCT))
 
 
-WAREHOUSE_TABLES = ("bronze_sales", "orders_current", "sales_summary", "dim_product",
-                    "dim_location", "dim_sales_channel", "dim_order_status", "dim_time",
-                    "fact_sales")
+def sales_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact with all dimension attributes as the new current copy."""
+    t = StarTables(spark, data_dir)
+    return _replaced(reports.sales_wide(t.fact, t.histories, t.dim_time), "sales_wide")
 
 
-def report_adhoc_sql(spark: SparkSession, data_dir: str,
-                     sql: str = "SELECT * FROM fact_sales") -> DataFrame:
-    """Run analyst SQL against the warehouse tables under stable view names.
+def monthly_revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order month's revenue as it was known after every delivery."""
+    return deliveries.monthly_revenue_as_reported(silver_rows(spark, data_dir), read_listing(spark, data_dir))
 
-    The views are session-scoped temporary views over the batch-built
-    tables: ``bronze_sales``, ``orders_current``, ``sales_summary``, the four
-    ``dim_*`` histories, ``dim_time`` and ``fact_sales``.
-    """
-    t = StarTables(spark, data_dir)
-    tables = {
-        "bronze_sales": bronze_rows(spark, data_dir),
-        "orders_current": orders_current(t.silver).select(*ORDERS_CURRENT_COLUMNS),
-        "sales_summary": analytics.sales_summary(t.silver),
-        "dim_product": t.history(star.PRODUCT),
-        "dim_location": t.history(star.LOCATION),
-        "dim_sales_channel": t.history(star.SALES_CHANNEL),
-        "dim_order_status": t.history(star.ORDER_STATUS),
-        "dim_time": t.dim_time,
-        "fact_sales": t.fact,
-    }
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+
+def orders_changed_by_last_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the orders that the last delivery with lines added or changed."""
+    rows = silver_rows(spark, data_dir)
+    last = rows.agg(F.max("ingestion_timestamp")).first()[0]
+    return _replaced(deliveries.orders_changed_since(rows, F.lit(last).cast("timestamp")), "orders_changed")
 
 
 # ---------------------------------------------------------------- line analytics
@@ -353,8 +341,7 @@ def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return line_history.line_status_history(
-        line_history.line_status_events(silver_rows(spark, data_dir)))
+    return star.dimension_history(line_history.LINE_STATUS, silver_rows(spark, data_dir))
 
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,7 +364,8 @@ def users_email_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_email_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users.users_email_summary(_users(spark, data_dir))
+    """Store the users and well-formed addresses per user type as the new current copy."""
+    return _replaced(users.users_email_summary(_users(spark, data_dir)), "users_email_summary")
 
 
 def users_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,11 +394,16 @@ def _store_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/salesmart/tables/{name}"
 
 
+def _replaced(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the current copy of a table and read it back."""
+    target = _store_dir(df.sparkSession, name)
+    replace_table(df, target)
+    return read_current(df.sparkSession, target)
+
+
 def users_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four-column users projection as the new current copy."""
-    target = _store_dir(spark, "users_projection")
-    replace_table(users.users_projection(_users(spark, data_dir)), target)
-    return read_current(spark, target)
+    return _replaced(users.users_projection(_users(spark, data_dir)), "users_projection")
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,6 +455,13 @@ def demand_forecast_by_sku(spark: SparkSession, data_dir: str, horizon_days: int
     return models.demand_forecast(current_lines(spark, data_dir), as_of, horizon_days)
 
 
+def sku_weekly_demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the demand forecast misses each SKU's units in the last two weeks."""
+    rows = silver_rows(spark, data_dir)
+    last = rows.agg(F.max("ingestion_timestamp")).first()[0]
+    return models.demand_backtest(rows, utc_date(F.lit(last).cast("timestamp")))
+
+
 # ---------------------------------------------------------------- layers and generic change capture
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:

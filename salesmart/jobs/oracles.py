@@ -524,6 +524,38 @@ SELECT lower(split_part(email, '@', -1)) AS domain, count(*) AS records,
   count(DISTINCT user_id) AS users
 FROM app_users WHERE {_EMAIL_OK} GROUP BY 1"""
 
+SALES_WIDE_TABLE_SQL = BASE_CTES + """
+SELECT f."SalesKey", t."Date", t."Year", t."Quarter", t."Month", t."Week", p."SKU", p."Style", p."Category",
+  p."Size", l."ShipState", l."ShipPostalCode", l."ShipCountry", c."salesChannel", c."fulfilmentType",
+  c."servicelevel", s."orderStatus", s."StatusCategory", f."Qty", f."Amount"
+FROM fact f
+JOIN dim_time t ON f."TimeKey" = t."TimeKey"
+JOIN dim_product p ON f."ProductKey" = p.product_key AND p."__END_AT" IS NULL
+JOIN dim_location l ON f."LocationKey" = l.location_key AND l."__END_AT" IS NULL
+JOIN dim_sales_channel c ON f."SalesChannelKey" = c."channelKey" AND c."__END_AT" IS NULL
+JOIN dim_order_status s ON f."OrderStatusKey" = s.status_key AND s."__END_AT" IS NULL"""
+
+MONTHLY_REVENUE_AS_REPORTED_SQL = BASE_CTES + f"""
+, known AS (
+  SELECT d.as_of, s.*, row_number() OVER (PARTITION BY d.as_of, "index" ORDER BY ingestion_timestamp DESC,
+    file_id DESC, {_desc_all(SILVER_COLUMNS)}) AS __rn
+  FROM silver s JOIN (SELECT DISTINCT arrived_at AT TIME ZONE 'UTC' AS as_of FROM landing_files) d
+    ON s.ingestion_timestamp <= d.as_of)
+SELECT as_of, "Year", "Month", count(*) AS lines, {_money('"Amount"')} AS revenue
+FROM known WHERE __rn = 1 OR "index" IS NULL GROUP BY ALL"""
+
+ORDERS_CHANGED_BY_LAST_DELIVERY_SQL = BASE_CTES + f"""
+, earlier AS (
+  SELECT *, row_number() OVER (PARTITION BY "Order_ID" ORDER BY ingestion_timestamp DESC,
+    "index" DESC NULLS LAST, file_id DESC, {_desc_all(SILVER_COLUMNS)}) AS __rn
+  FROM silver WHERE ingestion_timestamp < (SELECT max(ingestion_timestamp) FROM silver))
+SELECT n."Order_ID", CASE WHEN o."Order_ID" IS NULL THEN 'new' ELSE 'changed' END AS change,
+  n."Status", n."Date", n."Qty", n."Amount", o."Status" AS "old_Status", o."Date" AS "old_Date",
+  o."Qty" AS "old_Qty", o."Amount" AS "old_Amount"
+FROM orders_current n LEFT JOIN (SELECT * FROM earlier WHERE __rn = 1) o ON n."Order_ID" = o."Order_ID"
+WHERE n."Order_ID" <> 'UNKNOWN_ORDER_ID' AND (o."Order_ID" IS NULL
+  OR (n."Status", n."Date", n."Qty", n."Amount") IS DISTINCT FROM (o."Status", o."Date", o."Qty", o."Amount"))"""
+
 SILVER_SALES_SQL = BASE_CTES + "SELECT * FROM silver"
 
 FACT_SALES_KEYS_SQL = BASE_CTES + """
@@ -599,6 +631,9 @@ ORACLES = {
     "users_current": USERS_CURRENT_SQL,
     "users_email_domain_counts": USERS_EMAIL_DOMAIN_COUNTS_SQL,
     "silver_sales": SILVER_SALES_SQL,
+    "sales_wide_table": SALES_WIDE_TABLE_SQL,
+    "monthly_revenue_as_reported": MONTHLY_REVENUE_AS_REPORTED_SQL,
+    "orders_changed_by_last_delivery": ORDERS_CHANGED_BY_LAST_DELIVERY_SQL,
     "fact_sales_keys": FACT_SALES_KEYS_SQL,
     "change_feed_current": CHANGE_FEED_CURRENT_SQL,
     "change_feed_history": CHANGE_FEED_HISTORY_SQL,

@@ -7,6 +7,8 @@ aggregation; nothing is rebuilt from raw lines.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import warehouse
@@ -40,3 +42,21 @@ REPORTS = {
     "monthly_revenue": monthly_revenue,
     "orders_by_status": orders_by_status,
 }
+
+
+def timed_reports(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The rows of all four reports, and the seconds that each took to return them.
+
+    ``position`` counts from 1 in the order of the report.  Reports are short (a
+    few top rows, or a row per month), so their rows pass through the driver.
+    """
+    found = []
+    for name, report in REPORTS.items():
+        start = time.perf_counter()
+        rows = report(spark, warehouse_dir).collect()
+        seconds = time.perf_counter() - start
+        for position, row in enumerate(rows, 1):
+            *label, value = row
+            text = f"{label[0]:04d}-{label[1]:02d}" if name == "monthly_revenue" else label[0]
+            found.append((f"report_{name}", position, text, float(value), seconds))
+    return spark.createDataFrame(found, "report string, position int, label string, value double, seconds double")

@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.history import END, START, scd2_versions, whole_row_order
-
-
-def line_status_events(silver_rows: DataFrame) -> DataFrame:
-    """Distinct (index, Status, stamp) events of lines that have an index."""
-    return (silver_rows.where(F.col("index").isNotNull())
-                       .select("index", "Status", "ingestion_timestamp").distinct())
-
-
-def line_status_history(events: DataFrame) -> DataFrame:
-    """Type 2 versions of each line's status."""
-    return scd2_versions(events, ["index"], "ingestion_timestamp", ["Status"],
-                         ["Status"], keep=["index", "Status"]).select(
-        "index", "Status", START, END)
+from salesmart.operators.history import END, START, whole_row_order
+from salesmart.plans.star import Dimension
+
+# Type 2 versions of each report line's status; lines without an index have none.
+LINE_STATUS = Dimension(
+    name="line_status_history",
+    key="index",
+    source={"index": "index", "Status": "Status"},
+    key_expr=lambda c: c("index"),
+    derived={},
+    tie_break=("Status",),
+    tracked=("Status",),
+    output=("index", "Status", START, END),
+    null_key=False,
+)
 
 
 def status_transition_counts(silver_rows: DataFrame) -> DataFrame:

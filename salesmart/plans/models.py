@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import MISSING_DATE, REJECTED_STATUSES, utc_date
+from salesmart.plans.layers import lines_current
 
 # Order attributes the classifier may use: categorical and numeric.  Quantity,
 # amount and currency are left out, as they are blanked when an order is cancelled.
@@ -79,9 +80,9 @@ def demand_forecast(lines: DataFrame, as_of: Column, horizon_days: int = 14,
 
     The forecast for a day is the SKU's average units on the same weekday over
     all weeks up to ``as_of``, a week counting half as much for every
-    ``half_life_weeks`` it lies back; a day without sales counts as zero.  Every
-    SKU sold up to then is forecast.  Placeholder dates of missing order dates
-    are ignored.
+    ``half_life_weeks`` it lies back; a day without sales counts as zero, and so
+    does one whose corrections outweigh its sales.  Every SKU in ``lines`` is
+    forecast.  Placeholder dates of missing order dates are ignored.
     """
     past = lines.where((F.col("Date") <= as_of) & (F.col("Date") != F.lit(MISSING_DATE).cast("date")))
     age = F.floor(F.datediff(as_of, F.col("Date")) / 7)
@@ -89,10 +90,35 @@ def demand_forecast(lines: DataFrame, as_of: Column, horizon_days: int = 14,
     # the weights of all weeks, with and without sales, add up to 1 / (1 - decay)
     profile = (past.groupBy("SKU", F.dayofweek("Date").alias("dow"))
                    .agg((F.sum(F.col("Qty") * F.pow(F.lit(decay), age)) * (1 - decay)).alias("units_forecast")))
-    skus = profile.select("SKU").distinct()
+    skus = lines.select("SKU").distinct()
     days = F.explode(F.sequence(F.date_add(as_of, 1), F.date_add(as_of, horizon_days)))
     calendar = skus.select("SKU", days.alias("forecast_date")) \
                    .withColumn("dow", F.dayofweek("forecast_date"))
     return (calendar.join(profile, ["SKU", "dow"], "left")
                     .select("SKU", "forecast_date",
-                            F.coalesce("units_forecast", F.lit(0.0)).alias("units_forecast")))
+                            F.greatest("units_forecast", F.lit(0.0)).alias("units_forecast")))
+
+
+def demand_backtest(silver_rows: DataFrame, last_day: Column, weeks: int = 2) -> DataFrame:
+    """Forecast and actual units per SKU for the last ``weeks`` weeks up to ``last_day``.
+
+    The forecast is made from the files that had arrived before the first of these
+    days, and from nothing later.  It is null for a SKU that those files lack.
+    """
+    first_day = F.date_sub(last_day, 7 * weeks - 1)
+    week_of = lambda day: F.date_add(first_day, (F.floor(F.datediff(day, first_day) / 7) * 7).cast("int"))
+    seen = utc_date(F.col("ingestion_timestamp")) < first_day
+    forecast = demand_forecast(lines_current(silver_rows.where(seen)), F.date_sub(first_day, 1), 7 * weeks)
+    expected = (forecast.groupBy("SKU", week_of(F.col("forecast_date")).alias("week_start"))
+                        .agg(F.sum("units_forecast").alias("units")))
+    sold = (lines_current(silver_rows).where(F.col("Date").between(first_day, last_day))
+                                      .groupBy("SKU", week_of(F.col("Date")).alias("week_start"))
+                                      .agg(F.sum("Qty").alias("actual_units")))
+    starts = F.array(*[F.date_add(first_day, 7 * w) for w in range(weeks)])
+    grid = (silver_rows.groupBy("SKU").agg(F.bool_or(seen).alias("known"))
+                       .select("SKU", "known", F.explode(starts).alias("week_start")))
+    units = F.when(F.col("known"), F.coalesce("units", F.lit(0.0)))
+    actual = F.coalesce("actual_units", F.lit(0))
+    return (grid.join(sold, ["SKU", "week_start"], "left").join(expected, ["SKU", "week_start"], "left")
+                .select("SKU", "week_start", actual.alias("actual_units"), units.alias("forecast_units"),
+                        (units - actual).alias("error")))

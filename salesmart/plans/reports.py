@@ -1,11 +1,12 @@
 """Business reports over the star schema.
 
 Every report joins the fact to a dimension's *open* versions, so past sales
-follow the current attributes.  Open versions are unique per key, so the join
-never multiplies fact rows; Spark chooses the join strategy from measured
-sizes.  Totals are aggregated with partial (map-side) aggregation before the
-shuffle, and top-k reports use ``orderBy().limit()``, which Spark plans as a
-per-partition top-k followed by a single merge instead of a full sort.
+follow the current attributes.  The fact is summed per key before the join,
+partly on the map side, so the join sees one row per key however often a product
+is sold.  Open versions are unique per key, so the join never multiplies rows;
+Spark chooses the join strategy from measured sizes.  Top-k reports use
+``orderBy().limit()``, which Spark plans as a per-partition top-k followed by a
+single merge instead of a full sort.
 """
 
 from __future__ import annotations
@@ -13,15 +14,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions import money_sum, utc_date
+from salesmart.functions import exact_sum, money_sum, utc_date
 from salesmart.operators.history import START, current_versions, versions_as_of
 from salesmart.operators.topk import top_k
+from salesmart.plans.star import DIMENSIONS, FACT_KEY_COLUMN
+
+# Columns of the wide sales table.
+WIDE_COLUMNS = ["SalesKey", "Date", "Year", "Quarter", "Month", "Week", "SKU", "Style", "Category", "Size",
+                "ShipState", "ShipPostalCode", "ShipCountry", "salesChannel", "fulfilmentType", "servicelevel",
+                "orderStatus", "StatusCategory", "Qty", "Amount"]
+
+
+def _per_key(fact: DataFrame, *keys: str) -> DataFrame:
+    """Units, amount and lines of the fact per dimension key."""
+    return fact.groupBy(*keys).agg(F.sum("Qty").alias("Qty"), exact_sum(F.col("Amount")).alias("Amount"),
+                                   F.count(F.lit(1)).alias("lines"))
 
 
 def _with_current(fact: DataFrame, history: DataFrame, fact_key: str,
                   dim_key: str, attrs: list[str]) -> DataFrame:
     dim = current_versions(history).select(F.col(dim_key).alias(fact_key), *attrs)
-    return fact.join(dim, fact_key, "inner")
+    return _per_key(fact, fact_key).join(dim, fact_key, "inner")
 
 
 def top_categories(fact: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
@@ -60,7 +73,7 @@ def state_revenue_share(fact: DataFrame, locations: DataFrame) -> DataFrame:
 
 def monthly_revenue(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Revenue per calendar month of the order date, in time order."""
-    rows = fact.join(dim_time.select("TimeKey", "Year", "Month"), "TimeKey", "inner")
+    rows = _per_key(fact, "TimeKey").join(dim_time.select("TimeKey", "Year", "Month"), "TimeKey", "inner")
     return (rows.groupBy("Year", "Month")
                 .agg(money_sum(F.col("Amount")).alias("Monthly_Revenue"))
                 .orderBy("Year", "Month"))
@@ -87,15 +100,15 @@ def monthly_revenue_growth(monthly: DataFrame) -> DataFrame:
 
 def weekly_revenue(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Revenue and lines per (calendar year, ISO week) of the date dimension."""
-    rows = fact.join(dim_time.select("TimeKey", "Year", "Week"), "TimeKey", "inner")
+    rows = _per_key(fact, "TimeKey").join(dim_time.select("TimeKey", "Year", "Week"), "TimeKey", "inner")
     return rows.groupBy("Year", "Week").agg(money_sum(F.col("Amount")).alias("Revenue"),
-                                            F.count(F.lit(1)).alias("lines"))
+                                            F.sum("lines").alias("lines"))
 
 
 def orders_by_status(fact: DataFrame, statuses: DataFrame, k: int = 10) -> DataFrame:
     """The k current statuses with the most fact lines."""
     rows = _with_current(fact, statuses, "OrderStatusKey", "status_key", ["orderStatus"])
-    totals = rows.groupBy("orderStatus").agg(F.count("SalesKey").alias("TotalOrders"))
+    totals = rows.groupBy("orderStatus").agg(F.sum("lines").alias("TotalOrders"))
     return top_k(totals, [F.col("TotalOrders").desc()], [F.col("orderStatus").asc()], k)
 
 
@@ -103,7 +116,7 @@ def revenue_by_sales_channel(fact: DataFrame, channels: DataFrame) -> DataFrame:
     rows = _with_current(fact, channels, "SalesChannelKey", "channelKey",
                          ["salesChannel", "fulfilmentType", "servicelevel"])
     return rows.groupBy("salesChannel", "fulfilmentType", "servicelevel").agg(
-        money_sum(F.col("Amount")).alias("Revenue"), F.count(F.lit(1)).alias("lines"))
+        money_sum(F.col("Amount")).alias("Revenue"), F.sum("lines").alias("lines"))
 
 
 def revenue_rollup_month_category(fact: DataFrame, dim_time: DataFrame,
@@ -113,7 +126,8 @@ def revenue_rollup_month_category(fact: DataFrame, dim_time: DataFrame,
     ``level`` counts the rolled-up columns; ``grouping_id`` tells a subtotal's
     NULL apart from a real NULL category.
     """
-    rows = (fact.join(dim_time.select("TimeKey", "Year", "Month"), "TimeKey", "inner")
+    rows = (_per_key(fact, "TimeKey", "ProductKey")
+                .join(dim_time.select("TimeKey", "Year", "Month"), "TimeKey", "inner")
                 .join(current_versions(products).select(
                     F.col("product_key").alias("ProductKey"), "Category"),
                     "ProductKey", "inner"))
@@ -129,19 +143,32 @@ def category_units_as_of_sale(silver_keys: DataFrame, products: DataFrame) -> Da
     """Units per category valid when each sale arrived (not the current one).
 
     An interval join on the product key: each sale matches the version whose
-    ``[__START_AT, __END_AT)`` holds its arrival stamp.  The equality on the
-    key lets Spark hash-partition both sides; the interval is a filter within
-    each key.
+    ``[__START_AT, __END_AT)`` holds its arrival stamp.  Sales are summed per
+    product and delivery first, so a product has one row per delivery to match.
     """
+    sold = silver_keys.groupBy("ProductKey", "ingestion_timestamp").agg(F.sum("Qty").alias("Qty"))
     v = products.select(F.col("product_key").alias("ProductKey"), "Category",
                         F.col(START).alias("__s"), F.col("__END_AT").alias("__e"))
-    j = silver_keys.join(v, "ProductKey", "inner").where(
+    j = sold.join(v, "ProductKey", "inner").where(
         (F.col("ingestion_timestamp") >= F.col("__s"))
         & (F.col("__e").isNull() | (F.col("ingestion_timestamp") < F.col("__e"))))
     return (j.where(F.col("Category").isNotNull())
              .groupBy("Category").agg(F.sum("Qty").alias("Total_Qty")))
 
 
+def sales_wide(fact: DataFrame, histories: dict[str, DataFrame], dim_time: DataFrame) -> DataFrame:
+    """Every fact row with the attributes of its date and of its keys' open versions.
+
+    Each key has one open version, so no row is lost or doubled.
+    """
+    rows = fact.join(dim_time.select("TimeKey", "Date", "Year", "Quarter", "Month", "Week"), "TimeKey")
+    for dim in DIMENSIONS:
+        key = FACT_KEY_COLUMN[dim.name]
+        attributes = [F.col(c) for c in dim.output if c in WIDE_COLUMNS]
+        rows = rows.join(current_versions(histories[dim.name]).select(F.col(dim.key).alias(key), *attributes), key)
+    return rows.select(*WIDE_COLUMNS)
+
+
 def products_as_of(products: DataFrame, at: Column) -> DataFrame:
     """Product versions valid at the instant ``at``."""
     return versions_as_of(products, at).select(

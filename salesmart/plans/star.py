@@ -35,6 +35,8 @@ class Dimension:
     tie_break: tuple[str, ...]
     tracked: tuple[str, ...]
     output: tuple[str, ...]
+    # whether rows without a key have a history of their own
+    null_key: bool = True
 
     def attributes(self, silver_rows: DataFrame) -> DataFrame:
         """Silver rows projected to this dimension's source attributes."""
@@ -50,8 +52,9 @@ class Dimension:
         shuffle.
         """
         ev = self.attributes(silver_rows).distinct()
-        return ev.withColumns({k: f() for k, f in self.derived.items()}) \
-                 .withColumn(self.key, self.key_expr(_col))
+        keyed = ev.withColumns({k: f() for k, f in self.derived.items()}) \
+                  .withColumn(self.key, self.key_expr(_col))
+        return keyed if self.null_key else keyed.where(_col(self.key).isNotNull())
 
     def history(self, events: DataFrame) -> DataFrame:
         """Versions with ``__START_AT`` and ``__END_AT`` from change events."""

@@ -88,33 +88,33 @@ def new_table_rows(spark: SparkSession, table_dir: str, checkpoint: str,
     return drain(table_stream(spark, table_dir, schema), checkpoint, output_dir)
 
 
+def _per_hour(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy(F.window("ingestion_timestamp", "1 hour").alias("w"))
+                .agg(F.count(F.lit(1)).alias("lines"), money_sum(F.col("Amount")).alias("revenue"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                        "lines", "revenue"))
+
+
 def hourly_arrival_revenue(spark: SparkSession, bronze_dir: str, checkpoint: str,
-                           output_dir: str) -> DataFrame:
+                           output_dir: str, open_hours: bool = False) -> DataFrame:
     """Revenue and lines per one-hour window of arrival (UTC), streaming.
 
-    A watermark on the arrival stamp bounds the state; each window is
-    emitted once, when a later file moves the watermark past its end.  The
-    window still open after the last file is kept in state; the returned
-    frame adds it (computed from the rows that belong to it) so the result
-    covers every delivered row.
+    A watermark on the arrival stamp bounds the state; each window is written
+    to ``output_dir`` once, when a later file moves the watermark past its end.
+    Runs share that folder, and every run returns all windows written so far.
+    With ``open_hours`` the result also has the hours that are still filling up,
+    as they stand; these are not written.
     """
     schema = spark.read.parquet(bronze_dir).schema
     rows = silver(table_stream(spark, bronze_dir, schema)).withWatermark(
         "ingestion_timestamp", "0 seconds")
-    per_hour = (rows.groupBy(F.window("ingestion_timestamp", "1 hour").alias("w"))
-                    .agg(F.count(F.lit(1)).alias("lines"), money_sum(F.col("Amount")).alias("revenue"))
-                    .select(F.col("w.start").alias("window_start"),
-                            F.col("w.end").alias("window_end"), "lines", "revenue"))
-    closed = drain(per_hour, checkpoint, output_dir)
+    closed = drain(_per_hour(rows), checkpoint, output_dir)
+    if not open_hours:
+        return closed
     closed_end = closed.agg(F.max("window_end")).scalar()
     tail = spark.read.parquet(bronze_dir).where(
         closed_end.isNull() | (F.col("ingestion_timestamp") >= closed_end))
-    open_windows = (silver(tail).groupBy(F.window("ingestion_timestamp", "1 hour").alias("w"))
-                    .agg(F.count(F.lit(1)).alias("lines"), money_sum(F.col("Amount")).alias("revenue"))
-                    .select(F.col("w.start").alias("window_start"),
-                            F.col("w.end").alias("window_end"), "lines", "revenue"))
-    return closed.unionByName(open_windows.join(closed.select("window_start"),
-                                                "window_start", "left_anti"))
+    return closed.unionByName(_per_hour(silver(tail)))
 
 
 def late_order_counts(spark: SparkSession, bronze_dir: str, checkpoint: str,

@@ -13,6 +13,9 @@ brings nine tables up to date:
 ``orders_current``            latest row per order (type 1); snapshot
 ============================  ==============================================
 
+It also keeps the status history of every report line
+(``line_status_history``) and the quality counts of every file.
+
 How a refresh survives a stop at any point, without ever deleting a file:
 
 - Every stream keeps its progress in its own checkpoint under the
@@ -31,8 +34,9 @@ How a refresh survives a stop at any point, without ever deleting a file:
 
 ``full_rebuild`` starts a new generation (fresh tables and checkpoints) and
 processes every file in one batch; the new generation becomes current only
-when it is complete.  Tables depend only on the arrival stamps of files, not
-on how files were grouped into runs.
+when it is complete.  ``withdraw_file`` does the same without a file that was
+delivered by mistake, and later refreshes skip that file.  Tables depend only on
+the arrival stamps of files, not on how files were grouped into runs.
 """
 
 from __future__ import annotations
@@ -51,13 +55,16 @@ from pyspark.sql import types as T
 from salesmart.operators.quality import SALES_RULES, rule_metrics
 from salesmart.plans import analytics, star
 from salesmart.plans.layers import bronze, orders_current, silver
+from salesmart.plans.line_history import LINE_STATUS
 from salesmart.streaming.files import landing_stream, table_stream
 
 TABLES = ("bronze_sales", "orders_current", "sales_summary", "dim_product",
           "dim_location", "dim_sales_channel", "dim_order_status", "dim_time",
           "fact_sales")
 STREAM_TABLES = ("bronze_sales", "dim_time", "fact_sales")
+HISTORIES = (*star.DIMENSIONS, LINE_STATUS)
 GENERATION = "__generation__"
+WITHDRAWN_SCHEMA = "file_id long, generation int"
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("generation", T.IntegerType()),
@@ -104,6 +111,15 @@ def _latest_snapshot(spark: SparkSession, root: str, generation: int,
     return _latest_of(_commits(spark, root), generation, table)
 
 
+def _withdrawals(spark: SparkSession, root: str) -> dict[int, int]:
+    """Withdrawn files, each with the first generation built without it."""
+    try:
+        df = spark.read.schema(WITHDRAWN_SCHEMA).parquet(f"{root}/_withdrawn")
+    except AnalysisException:
+        return {}
+    return dict(df.groupBy("file_id").agg(F.min("generation")).collect())
+
+
 @dataclass
 class _Run:
     spark: SparkSession
@@ -153,13 +169,16 @@ class _Run:
         self.step("bronze_sales")
         raw = landing_stream(self.spark, self.landing, null_value=self.null_value,
                              files_per_batch=self.files_per_batch)
+        withdrawn = list(_withdrawals(self.spark, self.root))
+        if withdrawn:
+            raw = raw.where(F.col("file_id").isNull() | ~F.col("file_id").isin(withdrawn))
         q = (bronze(raw, keep_file_name=True).writeStream.format("parquet")
              .option("checkpointLocation", self.checkpoint("bronze_sales"))
              .trigger(availableNow=True).start(self.path("bronze_sales")))
         self.run(q)
 
     def upkeep(self) -> None:
-        """Bronze rows -> dimension event logs, order log, quality counts."""
+        """Bronze rows -> event logs of the histories, order log, quality counts."""
         self.step("upkeep_logs")
 
         def write_logs(batch: DataFrame, batch_id: int) -> None:
@@ -168,7 +187,7 @@ class _Run:
                 rows.unpersist()
                 return
             tag = F.lit(batch_id).cast("long")
-            for dim in star.DIMENSIONS:
+            for dim in HISTORIES:
                 (dim.events(rows).withColumn("__batch", tag).write.mode("append")
                  .partitionBy("__batch").parquet(self.path(f"_log/{dim.name}")))
             (orders_current(rows).withColumn("__batch", tag).write.mode("append")
@@ -194,7 +213,7 @@ class _Run:
         self.run(q)
 
     def publish_dimensions(self) -> None:
-        """Bring each dimension's history up to date with its event log.
+        """Bring each history up to date with its event log.
 
         A snapshot's version is the last upkeep batch its events cover.  Only
         keys with events newer than the current snapshot are rebuilt (from
@@ -203,7 +222,7 @@ class _Run:
         other, so keys are matched null-safely.  This also finishes the work
         of a refresh that stopped between upkeep and publication.
         """
-        for dim in star.DIMENSIONS:
+        for dim in HISTORIES:
             events = self.log(dim.name, dim.events)
             covered = _newest_batch(events)
             prev = _latest_snapshot(self.spark, self.root, self.generation, dim.name)
@@ -371,11 +390,43 @@ def full_rebuild(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
     return table_counts(spark, warehouse_dir)
 
 
+def withdraw_file(spark: SparkSession, landing_dir: str, warehouse_dir: str, file_id: int, *,
+                  null_value: str = "", on_step: Callable[[str], None] | None = None) -> DataFrame:
+    """Take a file back out of every table, as if it had never arrived.
+
+    The withdrawal is recorded first, so that no refresh reads the file again.
+    The tables are then rebuilt without it in a new generation, which readers see
+    when it is complete.  Repeating the call finishes a withdrawal that stopped
+    part-way and changes nothing after one that did not.  Files are known by their
+    ``file_id=<id>`` folder.  Returns one row per table with its row count.
+    """
+    root = warehouse_dir.rstrip("/")
+    commits, withdrawn = _commits(spark, root), _withdrawals(spark, root)
+    current = _generation_of(commits)
+    if current is None:
+        raise ValueError(f"no refresh of {warehouse_dir} has completed yet")
+    if file_id not in withdrawn:
+        # an unfinished rebuild may hold the file already, so its generation is skipped
+        begun = [current + 1, *withdrawn.values(), *(g for g, _, _, _ in commits)]
+        withdrawn[file_id] = max(begun) + 1
+        (spark.createDataFrame([(file_id, withdrawn[file_id])], WITHDRAWN_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(f"{root}/_withdrawn"))
+    if current < withdrawn[file_id]:
+        _run(spark, landing_dir, warehouse_dir, withdrawn[file_id], null_value, None, on_step)
+    return table_counts(spark, warehouse_dir)
+
+
 def quality_metrics(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Per-file quality counts recorded as each file was ingested."""
     return read_table(spark, warehouse_dir, "quality_metrics")
 
 
+def register_views(spark: SparkSession, warehouse_dir: str) -> None:
+    """Make the stored tables known to SQL under their names, as temporary views."""
+    commits = _commits(spark, warehouse_dir)
+    for table in (*TABLES, LINE_STATUS.name):
+        read_table(spark, warehouse_dir, table, commits=commits).createOrReplaceTempView(table)
+
 
 def table_path(spark: SparkSession, warehouse_dir: str, table: str) -> str:
     """Folder of an append table (bronze_sales, dim_time, fact_sales).
