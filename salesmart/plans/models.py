@@ -74,6 +74,11 @@ def cancellation_risk(lines: DataFrame, train_before) -> DataFrame:
                          F.col("prediction"))
 
 
+def _steady_sum(units: Column) -> Column:
+    """A sum that does not depend on the order of rows, so that forecasts can be repeated."""
+    return F.sum(units.cast("decimal(38,12)")).cast("double")
+
+
 def demand_forecast(lines: DataFrame, as_of: Column, horizon_days: int = 14,
                     half_life_weeks: float = 4.0) -> DataFrame:
     """Daily units per SKU for ``horizon_days`` after ``as_of``.
@@ -89,7 +94,7 @@ def demand_forecast(lines: DataFrame, as_of: Column, horizon_days: int = 14,
     decay = 0.5 ** (1.0 / half_life_weeks)
     # the weights of all weeks, with and without sales, add up to 1 / (1 - decay)
     profile = (past.groupBy("SKU", F.dayofweek("Date").alias("dow"))
-                   .agg((F.sum(F.col("Qty") * F.pow(F.lit(decay), age)) * (1 - decay)).alias("units_forecast")))
+                   .agg((_steady_sum(F.col("Qty") * F.pow(F.lit(decay), age)) * (1 - decay)).alias("units_forecast")))
     skus = lines.select("SKU").distinct()
     days = F.explode(F.sequence(F.date_add(as_of, 1), F.date_add(as_of, horizon_days)))
     calendar = skus.select("SKU", days.alias("forecast_date")) \
@@ -110,7 +115,7 @@ def demand_backtest(silver_rows: DataFrame, last_day: Column, weeks: int = 2) ->
     seen = utc_date(F.col("ingestion_timestamp")) < first_day
     forecast = demand_forecast(lines_current(silver_rows.where(seen)), F.date_sub(first_day, 1), 7 * weeks)
     expected = (forecast.groupBy("SKU", week_of(F.col("forecast_date")).alias("week_start"))
-                        .agg(F.sum("units_forecast").alias("units")))
+                        .agg(_steady_sum(F.col("units_forecast")).alias("units")))
     sold = (lines_current(silver_rows).where(F.col("Date").between(first_day, last_day))
                                       .groupBy("SKU", week_of(F.col("Date")).alias("week_start"))
                                       .agg(F.sum("Qty").alias("actual_units")))

@@ -18,6 +18,7 @@ from golden import BATCH_0, BATCH_1, HEADER, T0, T1, delivered
 from salesmart import warehouse
 from salesmart.plans import analytics, star
 from salesmart.plans.layers import bronze, orders_current, silver
+from salesmart.plans.line_history import LINE_STATUS
 from salesmart.streaming import jobs
 
 NULL = "\\N"
@@ -41,12 +42,17 @@ def drop_file(landing: str, file_id: int | None, name: str, rows, stamp: datetim
     os.utime(path, (t, t))
 
 
-def expected_tables(spark):
-    s = silver(bronze(delivered(spark)))
+def expected_tables(spark, file_id: int | None = None):
+    """The batch tables over all files, or over one."""
+    lines = bronze(delivered(spark))
+    if file_id is not None:
+        lines = lines.where(f"file_id = {file_id}")
+    s = silver(lines)
     histories = {d.name: star.dimension_history(d, s).select(*d.output) for d in star.DIMENSIONS}
     dates = star.dates_of(s)
     return {
-        "bronze_sales": bronze(delivered(spark)),
+        "bronze_sales": lines,
+        LINE_STATUS.name: star.dimension_history(LINE_STATUS, s),
         "orders_current": orders_current(s),
         "sales_summary": analytics.sales_summary(s),
         **histories,
@@ -55,8 +61,8 @@ def expected_tables(spark):
     }
 
 
-def assert_same_as_batch(spark, wh):
-    expected = expected_tables(spark)
+def assert_same_as_batch(spark, wh, file_id: int | None = None):
+    expected = expected_tables(spark, file_id)
     for name, exp in expected.items():
         got = warehouse.read_table(spark, wh, name).select(*exp.columns)
         assert got.exceptAll(exp).count() == 0, name
@@ -126,6 +132,42 @@ def test_late_file_splits_versions(spark, scratch):
     assert_same_as_batch(spark, rebuilt)
 
 
+def test_withdrawn_file_leaves_no_trace(spark, scratch):
+    landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
+    drop_file(landing, 1, "batch_0.csv", BATCH_0, T0)
+    drop_file(landing, 2, "batch_1.csv", BATCH_1, T1)
+    warehouse.refresh(spark, landing, wh, null_value=NULL)
+
+    def stop_soon(step):
+        if step == "fact_sales":
+            raise Stopped
+    with pytest.raises(Stopped):
+        warehouse.withdraw_file(spark, landing, wh, 1, null_value=NULL, on_step=stop_soon)
+    assert_same_as_batch(spark, wh)
+    warehouse.withdraw_file(spark, landing, wh, 1, null_value=NULL)
+    assert_same_as_batch(spark, wh, file_id=2)
+    generation = warehouse.current_generation(spark, wh)
+    warehouse.withdraw_file(spark, landing, wh, 1, null_value=NULL)
+    assert warehouse.current_generation(spark, wh) == generation
+    drop_file(landing, 3, "empty.csv", [], T1)
+    warehouse.refresh(spark, landing, wh, null_value=NULL)
+    assert_same_as_batch(spark, wh, file_id=2)
+
+
+def test_hours_are_written_once(spark, scratch):
+    landing, wh, state = f"{scratch}/landing", f"{scratch}/warehouse", f"{scratch}/hourly"
+    hours = lambda **more: sorted((r["window_start"], r["lines"]) for r in jobs.hourly_arrival_revenue(
+        spark, warehouse.table_path(spark, wh, "bronze_sales"), f"{state}/ck", f"{state}/out", **more).collect())
+    drop_file(landing, 1, "batch_0.csv", BATCH_0, T0)
+    warehouse.refresh(spark, landing, wh, null_value=NULL)
+    assert hours() == []
+    assert [n for _, n in hours(open_hours=True)] == [len(BATCH_0)]
+    drop_file(landing, 2, "batch_1.csv", BATCH_1, T1)
+    warehouse.refresh(spark, landing, wh, null_value=NULL)
+    assert [n for _, n in hours()] == [len(BATCH_0)]
+    assert [n for _, n in hours(open_hours=True)] == [len(BATCH_0), len(BATCH_1)]
+
+
 def test_new_files_are_read_once(spark, scratch):
     landing, state = f"{scratch}/landing", f"{scratch}/reader"
     drop_file(landing, 1, "batch_0.csv", BATCH_0, T0)
@@ -159,6 +201,13 @@ def test_reports_on_stored_tables_equal_batch_reports(spark, scratch):
     }
     for name, report in warehouse_reports.REPORTS.items():
         assert report(spark, wh).collect() == batch_reports[name].collect(), name
+    timed = warehouse_reports.timed_reports(spark, wh).collect()
+    assert len(timed) == sum(r.count() for r in batch_reports.values())
+    assert all(r["seconds"] > 0 for r in timed)
+    top = batch_reports["top_categories"].first()
+    assert ("report_top_categories", 1, top[0], float(top[1])) in {tuple(r)[:4] for r in timed}
+    warehouse.register_views(spark, wh)
+    assert spark.sql("SELECT count(*) FROM fact_sales").first()[0] == t["fact_sales"].count()
 
 
 def test_watermarked_daily_revenue_closes_days_and_drops_late_rows(spark, scratch):

@@ -41,6 +41,24 @@ def test_every_sku_is_forecast_from_its_whole_history(spark):
     assert 0 < units["OLD-1"] < units["NEW-1"]
 
 
+def test_backtest_keeps_later_files_from_the_forecast(spark, small_dir):
+    rows = batch.silver_rows(spark, small_dir)
+    last = rows.agg(F.max("ingestion_timestamp")).first()[0]
+    day = F.to_date(F.lit(last))
+    first_day = F.date_sub(day, 13)
+    got = models.demand_backtest(rows, day).cache()
+    assert got.count() == 2 * rows.select("SKU").distinct().count()
+    assert got.where("forecast_units < 0").count() == 0
+    lines = batch.current_lines(spark, small_dir).where(F.col("Date").between(first_day, day))
+    assert got.agg(F.sum("actual_units")).first()[0] == (lines.agg(F.sum("Qty")).first()[0] or 0)
+    early = rows.where(F.to_date("ingestion_timestamp") < first_day).select("SKU").distinct()
+    assert got.where("forecast_units IS NOT NULL").count() == 2 * early.count() > 0
+    # made-up change of the later deliveries
+    inflated = rows.withColumn("Qty", F.when(F.to_date("ingestion_timestamp") < first_day, F.col("Qty")).otherwise(99))
+    columns = ["SKU", "week_start", "forecast_units"]
+    assert models.demand_backtest(inflated, day).select(columns).exceptAll(got.select(columns)).count() == 0
+
+
 def test_forecast_beats_zero_on_a_held_out_fortnight(spark, small_dir):
     lines = batch.current_lines(spark, small_dir)
     cutoff = F.to_date(F.lit("2022-05-31"))
