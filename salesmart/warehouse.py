@@ -316,8 +316,9 @@ def read_table(spark: SparkSession, warehouse_dir: str, table: str,
     if table in STREAM_TABLES:
         return spark.read.parquet(f"{base}/{table}")
     if table == "quality_metrics":
-        return spark.read.parquet(f"{base}/_log/quality").dropDuplicates(
-            ["file_id", "file_name", "arrived_at", "rule"])
+        # a repeated batch wrote the same counts again
+        return (spark.read.parquet(f"{base}/_log/quality").groupBy("file_id", "file_name", "arrived_at", "rule")
+                .agg(F.max("passed").alias("passed"), F.max("failed").alias("failed")))
     snap = _latest_of(commits, gen, table)
     if snap is None:
         raise ValueError(f"table {table} has no committed snapshot in {warehouse_dir}")
