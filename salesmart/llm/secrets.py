@@ -44,18 +44,20 @@ class Detector(NamedTuple):
 def candidates(files: DataFrame) -> DataFrame:
     """Key-like strings in ``text`` with up to three words on each side.
 
-    Returns ``doc_id, path, word_number, value, before, after``.  A null text has
-    none.  Values are compared as written; repeated ones are reported each.
+    Returns ``doc_id, path, word_number, run_number, value, before, after``; a word
+    such as a URL or minified JSON may hold several runs, numbered from 0.  A null
+    text has none.  Values are compared as written; repeated ones are reported each.
     """
     words = F.split("text", SPACES)
-    place = lambda i: F.struct(
-        i.alias("word_number"), F.regexp_extract(F.get("words", i), KEY_LIKE, 0).alias("value"),
+    place = lambda i: lambda run, number: F.struct(
+        i.alias("word_number"), number.alias("run_number"), run.alias("value"),
         F.slice("words", F.greatest(i - NEIGHBOURS + 1, F.lit(1)), F.least(i, F.lit(NEIGHBOURS))).alias("before"),
         F.slice("words", i + 2, F.lit(NEIGHBOURS)).alias("after"))
+    runs = lambda i: F.transform(F.regexp_extract_all(F.get("words", i), F.lit(KEY_LIKE), F.lit(0)), place(i))
     long_words = F.filter(F.transform("words", lambda w, i: F.when(
         (F.length(w) >= 16) & w.rlike(KEY_LIKE), i)), lambda i: i.isNotNull())
     return (files.select("doc_id", "path", words.alias("words"))
-                 .select("doc_id", "path", F.explode(F.transform(long_words, place)).alias("c"))
+                 .select("doc_id", "path", F.explode(F.flatten(F.transform(long_words, runs))).alias("c"))
                  .select("doc_id", "path", "c.*"))
 
 
@@ -140,12 +142,12 @@ def train(findings: DataFrame, rows: int = TRAINING_ROWS, trees: int = 30, depth
 def scan(files: DataFrame, detector: Detector, threshold: float = 0.5) -> DataFrame:
     """All candidates in ``files`` (``doc_id``, ``path``, ``text``) with a verdict.
 
-    Returns ``doc_id, path, word_number, value, probability, is_secret``; files
-    without candidates have no row.  A null path or neighbour tells nothing.
+    Returns ``doc_id, path, word_number, run_number, value, probability, is_secret``;
+    files without candidates have no row.  A null path or neighbour tells nothing.
     """
     described = _features(candidates(files), detector.triples, detector.near, detector.path)
     judged = detector.forest.transform(
         VectorAssembler(inputCols=FEATURES, outputCol="features").transform(described))
     return (judged.withColumn("chance", vector_to_array("probability")[1])
-                  .select("doc_id", "path", "word_number", "value", F.col("chance").alias("probability"),
+                  .select("doc_id", "path", "word_number", "run_number", "value", F.col("chance").alias("probability"),
                           (F.col("chance") >= threshold).alias("is_secret")))

@@ -277,3 +277,15 @@ def test_secret_scan(spark, docs, no_docs):
     assert secrets.scan(odd.where("false"), detector).count() == 0
     with pytest.raises(ValueError):
         secrets.train(found.withColumn("label", F.lit(1)))
+
+
+def test_every_key_like_run_of_a_word_is_a_candidate(spark):
+    # made-up keys, none of them real
+    first, second = "0123456789abcdef01", "9f8e7d6c5b" * 4
+    rows = [(1, f'got {{"request_id":"{first}","token":"{second}"}} back'),
+            (2, f"https://example.com/reports/yearly/2024?token={second}")]
+    files = spark.createDataFrame(rows, "doc_id long, text string").withColumn("path", F.lit("a.txt"))
+    found = secrets.candidates(files).orderBy("doc_id", "word_number", "run_number").collect()
+    assert [(r.doc_id, r.word_number, r.run_number, r.value) for r in found] == [
+        (1, 1, 0, first), (1, 1, 1, second), (2, 0, 0, "com/reports/yearly/2024"), (2, 0, 1, f"token={second}")]
+    assert all((r.before, r.after) == (["got"], ["back"]) for r in found if r.doc_id == 1)
