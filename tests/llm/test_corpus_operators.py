@@ -289,3 +289,21 @@ def test_every_key_like_run_of_a_word_is_a_candidate(spark):
     assert [(r.doc_id, r.word_number, r.run_number, r.value) for r in found] == [
         (1, 1, 0, first), (1, 1, 1, second), (2, 0, 0, "com/reports/yearly/2024"), (2, 0, 1, f"token={second}")]
     assert all((r.before, r.after) == (["got"], ["back"]) for r in found if r.doc_id == 1)
+
+
+@pytest.mark.parametrize("opens", [True, False])
+def test_token_files_are_read_in_blocks(spark, tmp_path, monkeypatch, opens):
+    ids = np.arange(1000, dtype="<u2")
+    ids.tofile(tmp_path / "a b%.bin")
+    monkeypatch.setattr(token_counts, "TASK_BYTES", 500)
+    if opens:  # no file is small enough to be read whole
+        spark.conf.set("spark.sql.sources.binaryFile.maxLength", "100")
+    else:
+        monkeypatch.setattr(token_counts, "_opens", lambda file: False)
+    try:
+        blocks = token_counts.read_token_blocks(spark, str(tmp_path), block_tokens=300)
+        assert blocks.rdd.getNumPartitions() == (4 if opens else 1)
+        got = {r.first_token: bytes(r.tokens) for r in blocks.collect()}
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert got == {k: ids[k:k + 300].tobytes() for k in range(0, 1000, 300)}
