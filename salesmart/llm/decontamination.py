@@ -6,11 +6,16 @@ occurrence is untouched, so a document is searched for all pieces of all items
 at once (Aho-Corasick), and each hit is verified by the edit distance of the
 whole item to the text around it (Myers' bit-parallel algorithm).
 
+In a short item a few edits make another sentence, and it may be part of longer
+words, so it counts only where it stands unchanged between word boundaries.
+
 Texts are compared in lower case (A-Z only), words joined by one space.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
@@ -23,8 +28,12 @@ from salesmart.llm.words import filled, text_slices
 
 # Edits allowed, as a share of the characters of an item.
 EDIT_SHARE = 0.08
-# Items with fewer characters than this say nothing about a leak.
-LEAST_CHARS = 40
+# Items with fewer characters than this are found only unchanged and as whole words.
+SHORT_CHARS = 40
+# Scripts written without spaces, where a word may end after any character: Thai, Lao,
+# Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u2e80-\u2fdf\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+                      "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 # Characters of items searched for in one pass over the documents; what a task
 # holds of the benchmark is bounded by it, further items take further passes.
 PASS_CHARS = 4 << 20
@@ -68,12 +77,23 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def _in_word(char: str) -> bool:
+    """Whether a character belongs to a word that goes on to the next space or sign."""
+    return (char.isalnum() or char == "_" or unicodedata.category(char)[0] == "M") and not UNSPACED.match(char)
+
+
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` neither begins nor ends inside a word."""
+    return not any(0 < cut < len(text) and _in_word(text[cut - 1]) and _in_word(text[cut]) for cut in (start, end))
+
+
 class Searcher:
     """All pieces of a set of items, and the items to verify hits with."""
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float):
         self.items = items
-        self.budget = [int(len(text) * edit_share) for _, text in items]
+        self.short = [len(text) < SHORT_CHARS for _, text in items]
+        self.budget = [0 if short else int(len(text) * edit_share) for short, (_, text) in zip(self.short, items)]
         homes: dict[str, list[tuple[int, int]]] = {}
         for i, (_, text) in enumerate(items):
             for place, piece in pieces(text, self.budget[i] + 1):
@@ -91,9 +111,16 @@ class Searcher:
         starts: dict[int, set[int]] = {}
         for end, homes in self.automaton.iter(text):
             for i, place in homes:
-                starts.setdefault(i, set()).add(end + 1 - place)
+                start = end + 1 - place
+                if not self.short[i]:
+                    starts.setdefault(i, set()).add(start)
+                elif i not in starts and whole_words(text, start, end + 1):
+                    starts[i] = {start}
         for i in sorted(starts):
             name, item = self.items[i]
+            if self.short[i]:
+                yield name, 0, min(starts[i])
+                continue
             exact = text.find(item)
             if exact >= 0:
                 yield name, 0, exact
@@ -126,13 +153,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored.  Returns ``doc_id, text_hash, item_id,
     distance, first_char``: the fewest edits of an occurrence and about where it
-    starts in the plain text.  Null and very short items are skipped; null and
-    empty documents hold nothing.  Repeated documents are reported each, items
-    of equal text under every id.
+    starts in the plain text.  Items under ``SHORT_CHARS`` characters, single
+    words too, are found only unchanged and as whole words.  Null and blank
+    items are skipped; null and empty documents hold nothing.  Repeated
+    documents are reported each, items of equal text under every id.
     """
-    items = (benchmark.where(F.length(F.trim("text")) >= LEAST_CHARS)
+    items = (benchmark.where(F.length(F.trim("text")) > 0)
                       .select(F.col("item_id").cast("long").alias("item_id"), "text").distinct())
-    running = F.sum(F.length("text")).over(Window.orderBy("item_id", "text"))
+    # a short item takes as much memory as one of SHORT_CHARS characters
+    running = F.sum(F.greatest(F.length("text"), F.lit(SHORT_CHARS))).over(Window.orderBy("item_id", "text"))
     passes = items.withColumn("pass", F.floor(running / PASS_CHARS))
     count = (passes.agg(F.max("pass")).first()[0] or 0) + 1
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
@@ -140,8 +169,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
     found = None
     for number in range(count):
         part = passes.where(F.col("pass") == number).orderBy("item_id", "text").toArrow()
-        chosen = [(i, t) for i, t in zip(part.column("item_id").to_pylist(), plain(part.column("text")))
-                  if len(t) >= LEAST_CHARS]
+        chosen = [(i, t) for i, t in zip(part.column("item_id").to_pylist(), plain(part.column("text"))) if t]
         one = _search_pass(source, chosen, edit_share)
         found = one if found is None else found.unionByName(one)
     return found

@@ -291,6 +291,18 @@ def test_every_key_like_run_of_a_word_is_a_candidate(spark):
     assert all((r.before, r.after) == (["got"], ["back"]) for r in found if r.doc_id == 1)
 
 
+def test_short_items_leak_as_whole_words(spark):
+    rows = [(1, "Quiz: who wrote  HAMLET? Answer below"), (2, "who wrote hamlets?"), (3, "who wrote humlet?"),
+            (4, "\u8bf7\u95ee\u4e2d\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc\u5462"), (5, "xwho wrote hamlet then who wrote hamlet")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote Hamlet"), (2, "\u4e2d\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc"), (3, " \t"), (4, None)],
+                                  "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.distance, r.first_char)
+                 for r in decontamination.find_leaks(frame, items).collect())
+    assert got == [(1, 1, 0, 6), (4, 2, 0, 2), (5, 1, 0, 23)]
+    assert sorted(r.doc_id for r in decontamination.remove_leaking(frame, items).collect()) == [2, 3]
+
+
 @pytest.mark.parametrize("opens", [True, False])
 def test_token_files_are_read_in_blocks(spark, tmp_path, monkeypatch, opens):
     ids = np.arange(1000, dtype="<u2")
