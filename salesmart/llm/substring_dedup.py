@@ -4,10 +4,10 @@ The corpus is cut into reference blocks, ranges of document ids.  Every block is
 indexed: it lists the hash of each run of ``min_words`` consecutive words it
 holds.  The lists are shuffled by hash, so a run of words finds the first block
 that holds it wherever that block is, and each block learns which of its runs an
-earlier block has.  Each document is then factored greedily from left to right:
-a factor goes on for as long as every run of words in it occurs in an earlier
-document, and every position is looked up, those across the boundary of two
-factors too, so no duplicated run is missed.  The factors are the duplicate spans.
+earlier block has.  Every run of words of a document is looked up, so no
+duplicated run is missed, and runs that overlap or touch are joined to a factor.
+The factors are the duplicate spans; the runs in one may come from different
+earlier documents.
 
 What is shuffled is the text once, one 64-bit hash per distinct run of words of
 a block, and the hashes found in earlier blocks.  A passage that very many
