@@ -2,7 +2,7 @@
 
 Words and their shapes (``Abc!!`` has shape ``Aa!!``) are terms.  Every term has a
 sparse random index vector, and its word vector is the sum of the index vectors
-met around it in the training texts.  A document is the mean and the spread of
+met around it in the whole corpus, labelled or not.  A document is the mean and the spread of
 the vectors of its words, how often a word's index vector equals the one before
 it, and its length; a two-layer network turns that into a logit, which a
 temperature fitted on texts kept aside makes a probability.
@@ -73,17 +73,47 @@ def _index_vectors(seed: int) -> np.ndarray:
     return vectors
 
 
-def _context_vectors(terms: np.ndarray, offsets: np.ndarray, index: np.ndarray) -> np.ndarray:
-    """Sum the index vectors of each term's neighbours; unit length, zero if unseen."""
-    vectors = np.zeros((SLOTS, SIZE))
+def _context_sums(terms: np.ndarray, offsets: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """Sum the index vectors of each term's neighbours, as whole numbers."""
+    places = np.nonzero(index)[1].reshape(SLOTS, ONES)
+    signs = np.take_along_axis(index, places, axis=1)
+    total = np.zeros(SLOTS * SIZE)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     for gap in range(1, REACH + 1):
         near = np.flatnonzero(text[gap:] == text[:-gap])
         for at, other in ((near, near + gap), (near + gap, near)):
-            for k in range(SIZE):
-                vectors[:, k] += np.bincount(terms[at], index[terms[other], k], SLOTS)
+            cells = terms[at][:, None] * SIZE + places[terms[other]]
+            total += np.bincount(cells.ravel(), signs[terms[other]].ravel(), SLOTS * SIZE)
+    return total.reshape(SLOTS, SIZE).astype(np.int64)
+
+
+def context_vectors(docs: DataFrame, seed: int = 11) -> list[np.ndarray]:
+    """Vectors of words and of shapes, learned from all documents; unit length, zero if unseen.
+
+    A task hands on one sum per slot it has met, so neither the tasks nor the
+    result grow with the corpus.  Sums of whole numbers do not depend on order.
+    """
+    names = [f"v{k}" for k in range(SIZE)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = [_index_vectors(seed + i) for i in range(2)]
+        total = np.zeros((2, SLOTS, SIZE), np.int64)
+        for piece in text_slices(batches):
+            words = split_words(piece.column("text"))
+            for i, slots in enumerate(_slots(words.vocabulary)):
+                total[i] += _context_sums(slots[words.codes], words.offsets, index[i])
+        total = total.reshape(-1, SIZE)
+        met = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(met), *(pa.array(total[met, k]) for k in range(SIZE))],
+                                         names=["slot", *names])
+
+    sums_of_slots = (docs.select("text").mapInArrow(add_up, ", ".join(f"{n} long" for n in ["slot", *names]))
+                         .groupBy("slot").agg(*[F.sum(n).alias(n) for n in names]).toArrow())
+    vectors = np.zeros((2 * SLOTS, SIZE))
+    vectors[np.asarray(sums_of_slots.column("slot"), dtype=np.int64)] = np.column_stack(
+        [np.asarray(sums_of_slots.column(n), dtype=float) for n in names])
     length = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return (vectors / np.maximum(length, 1e-9)).astype(np.float32)
+    return list((vectors / np.maximum(length, 1e-9)).astype(np.float32).reshape(2, SLOTS, SIZE))
 
 
 def _pooled(texts: pa.Array, word_vectors: np.ndarray, shape_vectors: np.ndarray) -> np.ndarray:
@@ -111,18 +141,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit(texts: pa.Array, labels: np.ndarray, seed: int = 11, steps: int = 400) -> Model:
-    """Fit vectors, network and temperature on labelled texts.
+def fit(texts: pa.Array, labels: np.ndarray, vectors: list[np.ndarray], seed: int = 11, steps: int = 400) -> Model:
+    """Fit network and temperature on labelled texts, given the vectors of words and shapes.
 
     One text in five is kept aside for the temperature.  With no text, or only
     one label, the model answers with the share of good texts.
     """
     rng = np.random.default_rng(seed)
     labels = np.asarray(labels, float)
-    words = split_words(texts)
-    word_slots, shape_slots = _slots(words.vocabulary)
-    vectors = [_context_vectors(slots[words.codes], words.offsets, _index_vectors(seed + i))
-               for i, slots in enumerate((word_slots, shape_slots))]
     parts = [_pooled(texts.slice(i, 256), *vectors) for i in range(0, max(len(texts), 1), 256)]
     x = np.vstack(parts)
     centre = x.mean(0) if len(x) else np.zeros(x.shape[1])
@@ -168,9 +194,12 @@ def score_texts(model: Model, texts: pa.Array) -> np.ndarray:
 
 def train(docs: DataFrame, labels: DataFrame, learn: Column,
           rows: int = TRAINING_ROWS) -> Model:
-    """Fit on at most ``rows`` documents that ``labels.quality`` marks, where ``learn`` holds."""
+    """Fit on at most ``rows`` documents that ``labels.quality`` marks, where ``learn`` holds.
+
+    The word vectors need no labels and are learned from all of ``docs``.
+    """
     sample = labelled_sample(docs, labels, "quality", learn, rows)
-    return fit(sample.column("text"), np.asarray(sample.column("label")))
+    return fit(sample.column("text"), np.asarray(sample.column("label")), context_vectors(docs))
 
 
 def with_quality(docs: DataFrame, model: Model) -> DataFrame:

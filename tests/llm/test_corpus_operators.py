@@ -319,3 +319,14 @@ def test_token_files_are_read_in_blocks(spark, tmp_path, monkeypatch, opens):
     finally:
         spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
     assert got == {k: ids[k:k + 300].tobytes() for k in range(0, 1000, 300)}
+
+
+def test_word_vectors_cover_words_without_labels(spark):
+    frame = spark.createDataFrame([(1, "plain old text"), (2, "more plain text"), (3, "zebra meets yak"), (4, None)],
+                                  "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    model = quality_classifier.train(frame, labels, F.lit(True))
+    slots, _ = quality_classifier._slots(pa.array(["plain", "zebra", "yak", "unseen"]))
+    assert model.word_vectors[slots].any(axis=1).tolist() == [True, True, True, False]
+    again = quality_classifier.train(frame.repartition(3), labels, F.lit(True))
+    assert (again.word_vectors == model.word_vectors).all()
