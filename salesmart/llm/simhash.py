@@ -148,10 +148,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     """Group documents whose fingerprints are linked, directly or through others.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns
-    one row per document: ``doc_id, text_hash, bits, component_id``, where
-    ``component_id`` is the smallest id in the document's group.  A null id
-    never names a group unless all ids of the group are null.  Repeated rows
-    and ids stay; an empty table gives an empty result.
+    one row per document: ``doc_id, text_hash, bits, component, component_id``,
+    where ``component`` is the smallest fingerprint in the document's group and
+    ``component_id`` the smallest id, null if all ids of the group are null.
+    Repeated rows and ids stay; an empty table gives an empty result.
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
@@ -163,8 +163,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     named = distinct.join(groups, "bits", "left").withColumn(
         "component", F.coalesce("component", "bits"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return marked.join(named.join(smallest, "component").select("bits", "component_id"), "bits") \
-                 .select("doc_id", "text_hash", "bits", "component_id")
+    return marked.join(named.join(smallest, "component").select("bits", "component", "component_id"), "bits") \
+                 .select("doc_id", "text_hash", "bits", "component", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
@@ -178,9 +178,7 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) ->
     key = F.struct(F.col("doc_id").isNull().alias("__no_id"),
                    F.coalesce("doc_id", F.lit(0)).cast("long").alias("__id"),
                    F.col("text_hash").alias("__text"))
-    # a group whose ids are all null has no id of its own, so it goes by its fingerprint
-    stays = (groups.groupBy(F.coalesce("component_id", "bits").alias("g"), F.col("component_id").isNull())
-                   .agg(F.min(key).alias("k")).select("k.*"))
+    stays = groups.groupBy("component").agg(F.min(key).alias("k")).select("k.*")
     keyed = docs.withColumns({"__no_id": F.col("doc_id").isNull(),
                               "__id": F.coalesce("doc_id", F.lit(0)).cast("long"),
                               "__text": text_hash()})

@@ -330,3 +330,12 @@ def test_word_vectors_cover_words_without_labels(spark):
     assert model.word_vectors[slots].any(axis=1).tolist() == [True, True, True, False]
     again = quality_classifier.train(frame.repartition(3), labels, F.lit(True))
     assert (again.word_vectors == model.word_vectors).all()
+
+
+def test_near_copies_without_ids_leave_one(spark, texts):
+    body = texts[5]
+    copies = (f"{body} more{k}" for k in range(500))
+    near = next(t for t in copies if 0 < (fingerprint(t) ^ fingerprint(body)).bit_count() <= 2)
+    frame = spark.createDataFrame([(None, body), (None, near), (None, "another text")], "doc_id long, text string")
+    left = [r.text for r in simhash.keep_one_per_group(frame).collect()]
+    assert len(left) == 2 and "another text" in left
