@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import (decontamination, line_dedup, mixing, quality_classifier, quality_rules,
+from salesmart.llm import (decontamination, line_dedup, mixing, packing, quality_classifier, quality_rules,
                            simhash, substring_dedup, toxicity)
 from salesmart.llm.tables import fold
 
@@ -74,3 +74,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate("factors", F.lit(0).cast("long"), lambda total, f: total + f["n_words"])
     return kept.select("doc_id", "n_words", removed.alias("n_removed"),
                        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences, a row for each piece."""
+    return packing.pack(_table(spark, sf_dir, "documents"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.session import scratch_path
@@ -23,6 +23,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def running_total(rows: DataFrame, order: list[Column], value: str, name: str, purpose: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows that come before in ``order``.
+
+    Rows are dealt into ranges of the order and stored; totals are then taken over
+    the ranges and inside each, so no task sees more than one range.  Only rows that
+    are equal in ``order`` may swap places.
+    """
+    ranges = stored(rows.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()), purpose)
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    before = (ranges.groupBy("__range").agg(F.sum(value).alias("__sum"))
+                    .select("__range", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__before")))
+    inside = Window.partitionBy("__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranges.withColumn(name, F.coalesce(F.sum(value).over(inside), F.lit(0)))
+                  .join(before, "__range").withColumn(name, F.col(name) + F.col("__before"))
+                  .drop("__range", "__before"))
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A stable fold number of a document id; null for a null id."""
     return F.crc32(doc_id.cast("string")) % folds
