@@ -37,8 +37,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a weighted mix of the sources takes from every document."""
     planned = mixing.plan_mix(_table(spark, sf_dir, "documents"))
-    return planned.select("doc_id", "source", "size", "source_size", "target",
-                          (F.col("size") * F.col("uses")).alias("taken"))
+    return planned.select("doc_id", "size", "source_size", "target",
+                          (F.col("size") * F.col("uses")).alias("taken"), "source")
 
 
 def boilerplate_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

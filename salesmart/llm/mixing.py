@@ -2,10 +2,10 @@
 
 The documents of each source queue up in a shuffled order.  A document finishes
 at a virtual time: the words its source has sent by then, divided by the target
-of the source.  Virtual time runs alike for all sources, so the documents with
-the earliest finishing times are a mix in which every source has its share at any
-point, and at time 1 the whole budget is spent.  A source with a target above its
-size queues up again.
+of the source.  Virtual time runs alike for all sources, so the documents in the
+order of their finishing times are a mix in which every source has its share at any
+point.  The mix is that order, cut where the budget is spent.  A source with a target
+above its size queues up again.
 
 Running totals are taken in two steps, over slots of the shuffled order and then
 inside each slot, so no source has to pass through one task.
@@ -13,10 +13,10 @@ inside each slot, so no source has to pass through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import stored
+from salesmart.llm.tables import running_total, stored
 from salesmart.llm.words import word_count
 
 # Weights of the sources in order of their names, repeating.
@@ -63,55 +63,68 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 def _queued(docs: DataFrame, source: str) -> DataFrame:
     """Documents with their size and their place in the shuffled order."""
-    place = F.xxhash64("doc_id", "text", F.lit(SEED))
-    return docs.withColumns({
-        "size": word_count(F.col("text")), "__place": place,
-        "__slot": F.shiftrightunsigned(place, 64 - SLOT_BITS),
-        "__queue": F.when(F.col(source).isNull(), "-").otherwise(F.concat(F.lit("+"), F.col(source)))})
+    return (docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col(source).alias("source"),
+                        word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text", F.lit(SEED)).alias("place"))
+                .withColumns({"slot": F.shiftrightunsigned("place", 64 - SLOT_BITS), "queue": _queue()}))
 
 
-def plan_mix(docs: DataFrame, source: str = "source", weights: tuple[int, ...] = WEIGHTS,
+def _queue() -> Column:
+    """A name for a source's queue that is never null."""
+    return F.when(F.col("source").isNull(), "-").otherwise(F.concat(F.lit("+"), F.col("source")))
+
+
+def _planned(docs: DataFrame, source: str = "source", weights: tuple[int, ...] = WEIGHTS,
              share: float = SHARE, most_uses: int = MOST_USES) -> DataFrame:
+    """Each document as ``row``, with what the mix needs to know and how often it is used."""
+    queued = _queued(docs, source)
+    slots = stored(queued.groupBy("source", "queue", "slot").agg(F.sum("size").alias("slot_size")), "mix-slots")
+    sizes = slots.groupBy("source").agg(F.sum("slot_size").alias("source_size"))
+    targets = source_targets(sizes, weights, share, most_uses).withColumn("queue", _queue()).drop("source")
+    earlier = Window.partitionBy("queue").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored(slots.select("queue", "slot", F.coalesce(F.sum("slot_size").over(earlier), F.lit(0)).alias("before"))
+                          .join(targets, "queue"), "mix-targets")
+    in_slot = Window.partitionBy("queue", "slot").orderBy("place", "id") \
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sent = queued.join(offsets, ["queue", "slot"]).withColumn("sent", F.col("before") + F.sum("size").over(in_slot))
+    # a document's turns: when each of its uses finishes; null without words
+    turns = [F.struct(F.try_divide(F.col("sent") + use * F.col("source_size"), F.col("target")).alias("finish"),
+                      "place", "id", F.lit(use).alias("use")) for use in range(most_uses)]
+    due = (sent.where("size > 0").select("size", "target", F.explode(F.array(*turns)).alias("turn"))
+               .where(F.col("turn.finish") - F.col("size") / F.col("target") < 1).select("size", "turn.*"))
+    order = ["finish", "place", "id", "use"]
+    mixed = running_total(due, [F.col(c) for c in order], "size", "spent", "mix-order")
+    budget = targets.agg(F.sum("target")).scalar()
+    last = mixed.where(F.col("spent") + F.col("size") / 2 <= budget).agg(F.max(F.struct(*order))).scalar()
+    uses = sum(F.coalesce(turn <= last, F.lit(False)).cast("int") for turn in turns)
+    return sent.select("row", "id", "size", "source_size", "target", F.when(F.col("size") > 0, uses).otherwise(0).alias("uses"),
+                       turns[0]["finish"].alias("finish"))
+
+
+def plan_mix(docs: DataFrame, source: str = "source", **settings) -> DataFrame:
     """How often the mix uses each document.
 
     Keeps the columns of ``docs`` and adds ``size`` (words), ``source_size``,
     ``target`` (words to take from the source), ``uses`` and ``finish`` (virtual
-    time at which the first use ends).  Whole documents are taken: the one that
-    crosses the end of a target is in if more than half of it lies before.  The
-    same rows always give the same mix.  A null source is a source of its own,
-    a null or empty text has size 0.
+    time at which the first use ends); they take the place of columns of these names.
+    Whole documents are taken: the one that crosses the end of the budget is in if
+    more than half of it lies before.  The same rows always give the same mix.  A null
+    source is a source of its own, a null or empty text has size 0 and is never used.
+    ``settings`` are those of :func:`source_targets`.
     """
-    queued = _queued(docs, source)
-    slots = stored(queued.groupBy(F.col(source).alias("source"), "__queue", "__slot")
-                         .agg(F.sum("size").alias("slot_size")), "mix-slots")
-    targets = source_targets(slots.groupBy("source", "__queue").agg(F.sum("slot_size").alias("source_size"))
-                                  .select("source", "source_size"), weights, share, most_uses)
-    targets = targets.withColumn("__queue", F.when(F.col("source").isNull(), "-")
-                                 .otherwise(F.concat(F.lit("+"), "source"))).drop("source")
-    earlier = Window.partitionBy("__queue").orderBy("__slot").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slots.select("__queue", "__slot",
-                           F.coalesce(F.sum("slot_size").over(earlier), F.lit(0)).alias("__before")) \
-                   .join(targets, "__queue")
-    in_slot = Window.partitionBy("__queue", "__slot").orderBy("__place", "doc_id") \
-                    .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sent = F.col("__before") + F.sum("size").over(in_slot)
-    passes = F.floor((F.col("target") - F.col("__sent") + F.col("size") / 2) / F.col("source_size")) + 1
-    return (queued.join(offsets, ["__queue", "__slot"]).withColumn("__sent", sent)
-                  .withColumn("uses", F.greatest(F.lit(0), F.least(F.lit(most_uses), F.coalesce(passes, F.lit(0))))
-                              .cast("int"))
-                  .withColumn("finish", F.try_divide(F.col("__sent"), F.col("target")))
-                  .select(*docs.columns, "size", "source_size", "target", "uses", "finish"))
+    added = ["size", "source_size", "target", "uses", "finish"]
+    return _planned(docs, source, **settings).select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added],
+                                                     *added)
 
 
 def mix(docs: DataFrame, source: str = "source", **settings) -> DataFrame:
     """The mixed corpus: a row per use of a document, in the order of the mix.
 
-    Keeps the columns of ``docs`` and adds ``use`` (0 for the first) and
-    ``finish``, the virtual time by which the rows are sorted.  Documents without
-    words are left out, since they add nothing to a mix.
+    Keeps the columns of ``docs`` and adds ``use`` (0 for the first) and ``finish``,
+    the virtual time by which the rows are sorted; they take the place of columns of
+    these names.  Documents without words are left out, since they add nothing to a mix.
     """
-    planned = plan_mix(docs, source, **settings).where((F.col("uses") > 0) & (F.col("size") > 0))
-    again = F.col("use") * F.col("source_size") / F.col("target")
-    return (planned.withColumn("use", F.explode(F.sequence(F.lit(0), F.col("uses") - 1)))
-                   .withColumn("finish", F.col("finish") + again)
-                   .select(*docs.columns, "use", "finish").orderBy("finish", "doc_id"))
+    use = F.explode(F.sequence(F.lit(0), F.col("uses") - 1)).alias("use")
+    uses = _planned(docs, source, **settings).where("uses > 0").select("*", use)
+    return (uses.withColumn("finish", F.col("finish") + F.col("use") * F.col("source_size") / F.col("target"))
+                .orderBy("finish", "id", "use")
+                .select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in ("use", "finish")], "use", "finish"))

@@ -198,9 +198,9 @@ def apply_rules(docs: DataFrame, forest: Forest) -> DataFrame:
             failed = (n < LEAST_WORDS) | (100 * counts["n_repeat_words"] > MOST_REPEATED * n)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), *(pa.array(counts[c]) for c in COUNTS), pa.array(failed),
-                 pa.array(score), pa.array(~failed & (score >= KEEP_FROM))],
-                names=["doc_id", *COUNTS, "base_failed", "score", "kept"])
+                 pa.array(~failed & (score >= KEEP_FROM)), pa.array(score)],
+                names=["doc_id", *COUNTS, "base_failed", "kept", "score"])
 
     schema = ", ".join(["doc_id long", *(f"{c} long" for c in COUNTS),
-                        "base_failed boolean", "score double", "kept boolean"])
+                        "base_failed boolean", "kept boolean", "score double"])
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(apply, schema)

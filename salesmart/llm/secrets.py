@@ -35,7 +35,9 @@ FEATURES = ["length", "type_changes", "case_changes", "digit_share", "distinct_s
 
 
 class Detector(NamedTuple):
-    forest: Model
+    # without findings of both labels there is no forest, and every string is as likely as they say
+    forest: Model | None
+    share: float
     triples: list[int]
     near: dict[bool, list[str]]
     path: dict[bool, list[str]]
@@ -120,14 +122,16 @@ def train(findings: DataFrame, rows: int = TRAINING_ROWS, trees: int = 30, depth
     """Fit the forest on at most ``rows`` labelled findings.
 
     ``findings`` has the columns of :func:`candidates` and ``label``, 1 for a
-    secret and 0 for a false alarm; both must occur.  The dictionary is made of
-    the ordinary words around the findings.
+    secret and 0 for a false alarm.  The dictionary is made of the ordinary words
+    around the findings.  If all findings have one label, every string gets that one;
+    without findings nothing counts as a secret.
     """
     sample = stored(findings.select("path", "value", "before", "after", F.col("label").cast("double").alias("label"))
                             .dropna(subset=["value", "label"])
                             .orderBy(F.xxhash64("value", "path"), "value", "path").limit(rows), "findings")
-    if sample.select("label").distinct().count() < 2:
-        raise ValueError("training needs findings of both labels")
+    share = sample.agg(F.avg("label")).first()[0] or 0.0
+    if share in (0.0, 1.0):
+        return Detector(None, share, [], {}, {})
     near, path = _telling(sample, _around()), _telling(sample, _folders())
     words = sample.select(F.explode(_around()).alias("word")).where(F.col("word").rlike("^[a-z]{3,15}$"))
     triples = [r[0] for r in words.select(F.explode(_triples(F.col("word"))).alias("t")).dropna()
@@ -136,7 +140,7 @@ def train(findings: DataFrame, rows: int = TRAINING_ROWS, trees: int = 30, depth
         _features(sample, triples, near, path))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5).fit(
         rows_in.select("features", "label"))
-    return Detector(forest, triples, near, path)
+    return Detector(forest, share, triples, near, path)
 
 
 def scan(files: DataFrame, detector: Detector, threshold: float = 0.5) -> DataFrame:
@@ -145,9 +149,13 @@ def scan(files: DataFrame, detector: Detector, threshold: float = 0.5) -> DataFr
     Returns ``doc_id, path, word_number, run_number, value, probability, is_secret``;
     files without candidates have no row.  A null path or neighbour tells nothing.
     """
+    columns = ["doc_id", "path", "word_number", "run_number", "value"]
+    if detector.forest is None:
+        return candidates(files).select(*columns, F.lit(detector.share).alias("probability"),
+                                        F.lit(detector.share >= threshold).alias("is_secret"))
     described = _features(candidates(files), detector.triples, detector.near, detector.path)
     judged = detector.forest.transform(
         VectorAssembler(inputCols=FEATURES, outputCol="features").transform(described))
     return (judged.withColumn("chance", vector_to_array("probability")[1])
-                  .select("doc_id", "path", "word_number", "run_number", "value", F.col("chance").alias("probability"),
+                  .select(*columns, F.col("chance").alias("probability"),
                           (F.col("chance") >= threshold).alias("is_secret")))

@@ -91,7 +91,8 @@ def _node_pairs(words: list[str], numbers: np.ndarray) -> dict[str, np.ndarray]:
     return {"prefix": np.concatenate([before(skipped, owner), before(gap, gap_owner)]).view(np.int64),
             "suffix": np.concatenate([behind(skipped + 1, owner), behind(gap, gap_owner)]).view(np.int64),
             "skips": np.concatenate([1 + fresh, np.zeros(len(gap), np.int64)]).astype(np.int32),
-            "number": numbers[np.concatenate([owner, gap_owner])]}
+            "number": numbers[np.concatenate([owner, gap_owner])],
+            "place": np.concatenate([place, gap - starts[:-1][gap_owner]]).astype(np.int32)}
 
 
 def _number_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,18 +108,20 @@ def near_words(words: DataFrame) -> DataFrame:
     pair in both directions.
     """
     pairs = stored(words.select("number", "word").mapInArrow(
-        _number_nodes, "prefix long, suffix long, skips int, number long"), "trie-node-pairs")
-    skipping = pairs.where("skips > 0").select("prefix", "suffix", "number")
-    replaced = (skipping.join(skipping.withColumnRenamed("number", "near"), ["prefix", "suffix"])
-                        .where("number <> near").select("number", "near"))
-    longer = (pairs.where("skips = 2").select("prefix", "suffix", "number")
-                   .join(pairs.where("skips = 0").select("prefix", "suffix", F.col("number").alias("near")),
-                         ["prefix", "suffix"]).select("number", "near"))
-    found = replaced.unionByName(longer).unionByName(
-        longer.select(F.col("near").alias("number"), F.col("number").alias("near")))
+        _number_nodes, "prefix long, suffix long, skips int, number long, place int"), "trie-node-pairs")
+    met = lambda skips: pairs.where(skips).select("prefix", "suffix", F.col("number").alias("near"))
+    skipping = lambda skips: pairs.where(skips).select("prefix", "suffix", "number", "place")
+    replaced = skipping("skips > 0").join(met("skips > 0"), ["prefix", "suffix"]).where("number <> near")
+    longer = skipping("skips = 2").join(met("skips = 0"), ["prefix", "suffix"])
+    found = replaced.select("number", "near", "place", F.lit(True).alias("replaced")).unionByName(
+        longer.select("number", "near", "place", F.lit(False).alias("replaced")))
     spelt = lambda name: words.select(F.col("number").alias(name), F.col("word").alias(f"{name}_word"))
-    return (found.join(spelt("number"), "number").join(spelt("near"), "near")
-                 .where(F.levenshtein("number_word", "near_word", 1) == 1).select("number", "near"))
+    skip = lambda word: F.concat(F.substring(word, F.lit(1), F.col("place")), F.substring(word, F.col("place") + 2, F.length(word)))
+    same = skip("number_word") == F.when(F.col("replaced"), skip("near_word")).otherwise(F.col("near_word"))
+    checked = found.join(spelt("number"), "number").join(spelt("near"), "near").where(same)
+    both_ways = F.array(F.struct("number", "near"), F.struct(F.col("near").alias("number"), F.col("number").alias("near")))
+    ways = F.when(F.col("replaced"), F.slice(both_ways, 1, 1)).otherwise(both_ways)  # a replacement is found from both words
+    return checked.select(F.explode(ways).alias("pair")).select("pair.*")
 
 
 def group_variants(counts: DataFrame, times: int = 5) -> DataFrame:

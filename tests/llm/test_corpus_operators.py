@@ -118,6 +118,32 @@ def test_lines_on_many_sites_stay_once(spark, no_docs):
     assert line_dedup.remove_widespread_lines(no_docs).count() == 0
 
 
+def test_mix_equals_a_queue(spark):
+    """Documents one by one, from the source whose next one finishes first."""
+    rows = [(i, "w " * (1 + i * 37 % 50), "abcd"[min(i % 7, 3)]) for i in range(300)]
+    rows += [(400 + i, " ", "empty") for i in range(3)] + [(500, None, None)]
+    docs = spark.createDataFrame([(*r, 1.0, "x", 2) for r in rows],
+                                 "doc_id long, text string, source string, target double, size string, use int")
+    planned = {r.doc_id: r for r in mixing.plan_mix(docs).collect()}
+    queues = {}
+    for r in sorted((r for r in planned.values() if r.size), key=lambda r: r.finish):
+        queues.setdefault(r.source, []).append(r)
+    budget, spent, uses, sent = sum(q[0].target for q in queues.values()), 0, {}, dict.fromkeys(queues, 0)
+    heads = dict.fromkeys(queues, 0)
+    while True:
+        ready = {s: q[heads[s] % len(q)] for s, q in queues.items() if heads[s] < 2 * len(q)}
+        if not ready:
+            break
+        s = min(ready, key=lambda s: (sent[s] + ready[s].size) / ready[s].target)
+        if spent + ready[s].size / 2 > budget:
+            break
+        uses[ready[s].doc_id] = uses.get(ready[s].doc_id, 0) + 1
+        spent, sent[s], heads[s] = spent + ready[s].size, sent[s] + ready[s].size, heads[s] + 1
+    assert {i: r.uses for i, r in planned.items() if r.uses} == uses
+    mixed = mixing.mix(docs).collect()
+    assert len(mixed) == sum(uses.values()) and mixed[0]["size"] == "x" and mixed[0]["target"] == 1.0
+
+
 def test_mix_meets_targets(spark, docs, no_docs):
     rows = [(i, "w " * (1 + i * 7 % 40), "abcde"[min(4, i % 9)] if i % 10 else None) for i in range(900)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -275,8 +301,11 @@ def test_secret_scan(spark, docs, no_docs):
     odd = docs.withColumn("path", F.lit(None).cast("string"))
     assert secrets.scan(odd, detector).count() == 0
     assert secrets.scan(odd.where("false"), detector).count() == 0
-    with pytest.raises(ValueError):
-        secrets.train(found.withColumn("label", F.lit(1)))
+    # with findings of one label, or none, there is nothing to tell apart
+    for findings, secret in [(found.withColumn("label", F.lit(1)), True), (found.withColumn("label", F.lit(0)), False),
+                             (found.withColumn("label", F.lit(1)).where("false"), False)]:
+        judged = secrets.scan(files, secrets.train(findings)).collect()
+        assert len(judged) == 200 and {r.is_secret for r in judged} == {secret}
 
 
 def test_every_key_like_run_of_a_word_is_a_candidate(spark):
