@@ -43,8 +43,8 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver(bronze_rows(spark, data_dir))
 
 
-def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines_current(silver_rows(spark, data_dir))
+def current_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return lines_current(silver_rows(spark, data_dir), *columns)
 
 
 def _histories(silver_df: DataFrame) -> dict[str, DataFrame]:
@@ -72,7 +72,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders_current(silver_rows(spark, data_dir)).select(*ORDERS_CURRENT_COLUMNS)
+    return orders_current(silver_rows(spark, data_dir), *ORDERS_CURRENT_COLUMNS)
 
 
 def sales_summary_running(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def orders_as_of(spark: SparkSession, data_dir: str, at: str | None = None) -> D
     listing = read_listing(spark, data_dir)
     instant = F.lit(at).cast("timestamp") if at else _middle_arrival(listing)
     s = silver_rows(spark, data_dir).where(F.col("ingestion_timestamp") <= instant)
-    return orders_current(s).select(*ORDERS_CURRENT_COLUMNS)
+    return orders_current(s, *ORDERS_CURRENT_COLUMNS)
 
 
 def sku_category_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,27 +238,27 @@ def orders_changed_by_last_delivery(spark: SparkSession, data_dir: str) -> DataF
 # ---------------------------------------------------------------- line analytics
 
 def top_skus_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.top_skus_per_state(current_lines(spark, data_dir))
+    return analytics.top_skus_per_state(current_lines(spark, data_dir, "ship-state", "SKU", "Qty"))
 
 
 def sku_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.sku_daily_units(current_lines(spark, data_dir))
+    return analytics.sku_daily_units(current_lines(spark, data_dir, "SKU", "Date", "Qty", "Amount"))
 
 
 def distinct_orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.distinct_orders_per_day(current_lines(spark, data_dir))
+    return analytics.distinct_orders_per_day(current_lines(spark, data_dir, "Order_ID", "Date"))
 
 
 def approx_distinct_orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.approx_distinct_orders_per_day(current_lines(spark, data_dir))
+    return analytics.approx_distinct_orders_per_day(current_lines(spark, data_dir, "Order_ID", "Date"))
 
 
 def approx_distinct_skus_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.approx_distinct_skus_per_state(current_lines(spark, data_dir))
+    return analytics.approx_distinct_skus_per_state(current_lines(spark, data_dir, "ship-state", "SKU"))
 
 
 def rejection_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rejection_rate_by_category(current_lines(spark, data_dir))
+    return analytics.rejection_rate_by_category(current_lines(spark, data_dir, "Category", "Status"))
 
 
 def promotion_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,32 +270,32 @@ def state_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.size_mix_by_category(current_lines(spark, data_dir))
+    return analytics.size_mix_by_category(current_lines(spark, data_dir, "Category", "Size", "Qty"))
 
 
 def status_category_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.status_category_mix_by_month(current_lines(spark, data_dir))
+    return analytics.status_category_mix_by_month(current_lines(spark, data_dir, "Year", "Month", "Status", "Amount"))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.order_totals(current_lines(spark, data_dir))
+    return analytics.order_totals(current_lines(spark, data_dir, "Order_ID", "Qty", "Amount", "Date"))
 
 
 def pending_order_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = orders_current(silver_rows(spark, data_dir))
+    orders = orders_current(silver_rows(spark, data_dir), "Order_ID", "Status", "Date")
     return analytics.pending_order_aging(orders, read_listing(spark, data_dir))
 
 
 def amount_percentiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.amount_percentiles_by_category(current_lines(spark, data_dir))
+    return analytics.amount_percentiles_by_category(current_lines(spark, data_dir, "Category", "Amount"))
 
 
 def exact_median_amount_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.exact_median_amount_by_category(current_lines(spark, data_dir))
+    return analytics.exact_median_amount_by_category(current_lines(spark, data_dir, "Category", "Amount"))
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.basket_pairs(current_lines(spark, data_dir))
+    return analytics.basket_pairs(current_lines(spark, data_dir, "Order_ID", "SKU"))
 
 
 def category_revenue_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,7 +417,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_hitter_skus(spark: SparkSession, data_dir: str, share: float = 0.01, error: float = 0.0005) -> DataFrame:
-    hits = heavy_hitters(current_lines(spark, data_dir), F.col("SKU"), share, error)
+    hits = heavy_hitters(current_lines(spark, data_dir, "SKU"), F.col("SKU"), share, error)
     return hits.select(F.col("item").alias("SKU"), F.col("est").alias("est_lines"))
 
 
@@ -428,7 +428,7 @@ def style_bundle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     every pair), which gives the same components with one edge per style and
     order.
     """
-    lines = current_lines(spark, data_dir).where(F.col("Style").isNotNull())
+    lines = current_lines(spark, data_dir, "Order_ID", "Style").where(F.col("Style").isNotNull())
     vertices = lines.select(F.col("Style").alias("v")).distinct()
     known = (lines.where(F.col("Order_ID") != UNKNOWN_ORDER_ID)
                   .select("Order_ID", "Style").distinct())
@@ -452,7 +452,7 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast_by_sku(spark: SparkSession, data_dir: str, horizon_days: int = 14) -> DataFrame:
     """Two weeks of daily units per SKU after the last delivery's date."""
     as_of = utc_date(_last_arrival(spark, data_dir))
-    return models.demand_forecast(current_lines(spark, data_dir), as_of, horizon_days)
+    return models.demand_forecast(current_lines(spark, data_dir, "SKU", "Date", "Qty"), as_of, horizon_days)
 
 
 def sku_weekly_demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,20 +32,26 @@ def whole_row_order(df: DataFrame, descending: bool = True) -> list[Column]:
     return [F.col(f"`{c}`").asc_nulls_first() for c in df.columns]
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str],
-                   order: Sequence[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                   columns: Sequence[str] | None = None) -> DataFrame:
     """Keep, per key, the row that sorts first under ``order`` (type 1).
 
     ``order`` lists sort expressions, e.g. ``[F.col("ts").desc()]``.  The
     whole row, descending, breaks any remaining tie, so the choice never
-    depends on the physical order of rows.  The ``row_number() == 1`` filter
+    depends on the physical order of rows.
+
+    With ``columns`` only these are returned.  Rows are compared column by
+    column, so columns behind the last of these can't change the result: rows
+    that agree up to there give the same values.  They are neither read nor
+    shuffled, however long they are.  The ``row_number() == 1`` filter
     lets Spark insert a partial group limit before the shuffle, so a hot key
     (such as the placeholder for missing ids) is thinned on the map side.
     """
-    w = Window.partitionBy(*_cols(keys)).orderBy(*order, *whole_row_order(df))
-    return (df.withColumn("__rn", F.row_number().over(w))
-              .where(F.col("__rn") == 1)
-              .drop("__rn"))
+    deciding = df if columns is None else df.select(
+        *[F.col(f"`{c}`") for c in df.columns[:max(map(df.columns.index, columns)) + 1]])
+    w = Window.partitionBy(*_cols(keys)).orderBy(*order, *whole_row_order(deciding))
+    latest = df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
+    return latest.select(*[F.col(f"`{c}`") for c in columns or df.columns])
 
 
 def scd2_versions(events: DataFrame, keys: Sequence[str], sequence: str,

@@ -57,9 +57,9 @@ def orders_changed_since(silver_rows: DataFrame, since: Column) -> DataFrame:
     """
     known = silver_rows.where(F.col("Order_ID") != UNKNOWN_ORDER_ID)
     late = F.col("ingestion_timestamp") >= since
-    after = orders_current(known.where(late)).select("Order_ID", *ORDER_VALUES)
+    after = orders_current(known.where(late), "Order_ID", *ORDER_VALUES)
     touched = known.where(late).select("Order_ID").distinct()
-    before = orders_current(known.where(~late).join(touched, "Order_ID", "left_semi")).select(
+    before = orders_current(known.where(~late).join(touched, "Order_ID", "left_semi"), "Order_ID", *ORDER_VALUES).select(
         "Order_ID", *[F.col(c).alias(f"old_{c}") for c in ORDER_VALUES], F.lit(True).alias("existed"))
     same = F.lit(True)
     for c in ORDER_VALUES:

@@ -75,31 +75,51 @@ def silver(bronze_rows: DataFrame) -> DataFrame:
     })
 
 
-def lines_current(silver_rows: DataFrame) -> DataFrame:
+# Columns that can't break a tie, by the column that settles them: the stamps are
+# equal in all rows that tie, the parts of a date in all with the same date.
+SETTLED = {"": ["file_id", "ingestion_timestamp"], "Date": ["Year", "Month", "Day"]}
+
+
+def _latest_rows(silver_rows: DataFrame, key: str, order: list[Column], columns: tuple[str, ...]) -> DataFrame:
+    """The latest row per key, with the given columns only (all if none is given)."""
+    if not columns:
+        return latest_per_key(silver_rows, [key], order)
+    # settled columns go where they cost the comparison nothing
+    settled = [c for later in SETTLED.values() for c in later]
+    others = [c for c in ("", *silver_rows.columns) if c not in settled]
+    names = [c for o in others for c in (o, *SETTLED.get(o, [])) if c]
+    first = silver_rows.select(*[F.col(f"`{c}`") for c in names])
+    return latest_per_key(first, [key], order, columns)
+
+
+def lines_current(silver_rows: DataFrame, *columns: str) -> DataFrame:
     """The latest delivered version of every report line.
 
     A line is identified by its ``index``.  The latest version is the one
     with the latest ``ingestion_timestamp``, then the greater ``file_id``.
     Lines without an index cannot be matched across deliveries, so each such
-    row stands for itself and is kept.
+    row stands for itself and is kept.  Naming the ``columns`` that are needed
+    keeps the others out of the shuffle where they can't decide a tie.
     """
     keyed = silver_rows.where(F.col("index").isNotNull())
-    latest = latest_per_key(keyed, ["index"], [
-        F.col("ingestion_timestamp").desc(), F.col("file_id").desc()])
-    return latest.unionByName(silver_rows.where(F.col("index").isNull()))
+    latest = _latest_rows(keyed, "index", [
+        F.col("ingestion_timestamp").desc(), F.col("file_id").desc()], columns)
+    alone = silver_rows.where(F.col("index").isNull())
+    return latest.unionByName(alone.select(*[F.col(f"`{c}`") for c in latest.columns]))
 
 
-def orders_current(silver_rows: DataFrame) -> DataFrame:
+def orders_current(silver_rows: DataFrame, *columns: str) -> DataFrame:
     """Current state per ``Order_ID`` (type 1): its latest silver row.
 
     Latest by ``ingestion_timestamp``, then greater ``index`` (NULL lowest),
     then greater ``file_id``.  Multi-line orders collapse to one row, and all
-    rows without an id collapse into the placeholder id.
+    rows without an id collapse into the placeholder id.  ``columns`` as for
+    :func:`lines_current`.
     """
-    return latest_per_key(silver_rows, ["Order_ID"], [
+    return _latest_rows(silver_rows, "Order_ID", [
         F.col("ingestion_timestamp").desc(),
         F.col("index").desc_nulls_last(),
-        F.col("file_id").desc()])
+        F.col("file_id").desc()], columns)
 
 
 ORDERS_CURRENT_COLUMNS = ["Order_ID", "index", "Status", "Date", "Qty", "Amount",

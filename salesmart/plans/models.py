@@ -113,10 +113,10 @@ def demand_backtest(silver_rows: DataFrame, last_day: Column, weeks: int = 2) ->
     first_day = F.date_sub(last_day, 7 * weeks - 1)
     week_of = lambda day: F.date_add(first_day, (F.floor(F.datediff(day, first_day) / 7) * 7).cast("int"))
     seen = utc_date(F.col("ingestion_timestamp")) < first_day
-    forecast = demand_forecast(lines_current(silver_rows.where(seen)), F.date_sub(first_day, 1), 7 * weeks)
+    forecast = demand_forecast(lines_current(silver_rows.where(seen), "SKU", "Date", "Qty"), F.date_sub(first_day, 1), 7 * weeks)
     expected = (forecast.groupBy("SKU", week_of(F.col("forecast_date")).alias("week_start"))
                         .agg(_steady_sum(F.col("units_forecast")).alias("units")))
-    sold = (lines_current(silver_rows).where(F.col("Date").between(first_day, last_day))
+    sold = (lines_current(silver_rows, "SKU", "Date", "Qty").where(F.col("Date").between(first_day, last_day))
                                       .groupBy("SKU", week_of(F.col("Date")).alias("week_start"))
                                       .agg(F.sum("Qty").alias("actual_units")))
     starts = F.array(*[F.date_add(first_day, 7 * w) for w in range(weeks)])

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions import money_sum, utc_date
+from salesmart.functions import exact_sum, money_sum, utc_date
 from salesmart.operators.history import latest_per_key
 from salesmart.plans.layers import silver
 from salesmart.sources.landing import REPORT_HEADER
@@ -145,48 +145,38 @@ def late_order_counts(spark: SparkSession, bronze_dir: str, checkpoint: str,
     return latest_per_key(log, ["arrival_date"], [F.col("__batch").desc()]).drop("__batch")
 
 
-FILES_SCHEMA = "file_id long, ingestion_timestamp timestamp, max_date date"
-DAYS_SCHEMA = "Date date, lines long, revenue double"
+DAYS_SCHEMA = "ingestion_timestamp timestamp, Date date, lines long, revenue decimal(38,6)"
 
 
 def daily_revenue_watermarked(spark: SparkSession, bronze_dir: str, checkpoint: str,
                               output_dir: str, lateness_days: int = 3) -> DataFrame:
     """Revenue per order date; a day closes ``lateness_days`` after the newest date.
 
-    The watermark a file meets on arrival is the newest order date of all
-    files that arrived strictly before it, minus the allowance.  Its rows for
-    days older than that are dropped: those days are closed.  Each
-    micro-batch writes per-day partial totals and per-file newest dates (both
-    replay-safe), so the rule depends only on arrival order, not on how
-    files fall into batches.  The result lists the closed days: those older
-    than the watermark after the last file.
+    The watermark a delivery meets is the newest order date of all deliveries
+    that arrived strictly before it, minus the allowance.  Its rows for days
+    older than that are dropped: those days are closed.  The result lists the
+    closed days: those older than the watermark after the last delivery.
+
+    Bronze files may have been written in any order and read in any grouping,
+    so nothing is dropped while reading.  The stream keeps totals per delivery
+    and day, once for each batch, and the watermarks are put against these
+    totals in arrival order.
     """
-    schema = spark.read.parquet(bronze_dir).schema
-    stream = table_stream(spark, bronze_dir, schema, files_per_batch=1)
-    files_log, days_log = f"{output_dir}/files", f"{output_dir}/days"
-    earlier = Window.orderBy(F.unix_micros("ingestion_timestamp")).rangeBetween(
-        Window.unboundedPreceding, -1)
+    rows = silver(table_stream(spark, bronze_dir, spark.read.parquet(bronze_dir).schema))
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = silver(batch).select("file_id", "ingestion_timestamp", "Date", "Amount")
-        files_now = rows.groupBy("file_id", "ingestion_timestamp").agg(
-            F.max("Date").alias("max_date"))
-        files = (read_batches(spark, files_log, FILES_SCHEMA).unionByName(files_now)
-                 .groupBy("file_id", "ingestion_timestamp").agg(F.max("max_date").alias("max_date")))
-        marks = files.select("file_id", F.date_sub(F.max("max_date").over(earlier),
-                                                   lateness_days).alias("__wm"))
-        kept = rows.join(marks, "file_id").where(F.col("__wm").isNull()
-                                                 | (F.col("Date") >= F.col("__wm")))
-        per_day = kept.groupBy("Date").agg(F.count(F.lit(1)).alias("lines"),
-                                           money_sum(F.col("Amount")).alias("revenue"))
-        write_batch_once(per_day, batch_id, days_log)
-        write_batch_once(files_now, batch_id, files_log)
-
-    q = (stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+        totals = batch.groupBy("ingestion_timestamp", "Date").agg(
+            F.count(F.lit(1)).alias("lines"), exact_sum(F.col("Amount")).alias("revenue"))
+        write_batch_once(totals, batch_id, output_dir)
+
+    q = (rows.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    files = read_batches(spark, files_log, FILES_SCHEMA)
-    final_mark = F.date_sub(files.agg(F.max("max_date")).scalar(), lateness_days)
-    days = (read_batches(spark, days_log, DAYS_SCHEMA).groupBy("Date")
-            .agg(F.sum("lines").alias("lines"), money_sum(F.col("revenue")).alias("revenue")))
-    return days.where(F.col("Date") < final_mark)
+    days = read_batches(spark, output_dir, DAYS_SCHEMA)
+    deliveries = days.groupBy("ingestion_timestamp").agg(F.max("Date").alias("newest"))
+    earlier = Window.orderBy("ingestion_timestamp").rowsBetween(Window.unboundedPreceding, -1)  # a row per delivery
+    marks = deliveries.select("ingestion_timestamp", F.date_sub(F.max("newest").over(earlier), lateness_days).alias("mark"))
+    closed_before = F.date_sub(deliveries.agg(F.max("newest")).scalar(), lateness_days)
+    return (days.join(marks, "ingestion_timestamp")
+                .where((F.col("mark").isNull() | (F.col("Date") >= F.col("mark"))) & (F.col("Date") < closed_before))
+                .groupBy("Date").agg(F.sum("lines").alias("lines"), F.sum("revenue").cast("double").alias("revenue")))

@@ -87,3 +87,14 @@ def test_latest_per_key_ignores_physical_order(spark):
     rows = [("x", 1, 0, "A"), ("x", 1, 0, "C"), ("x", 1, 0, "B")]
     first = current(spark, rows)
     assert first == current(spark, list(reversed(rows))) == {"x": "C"}
+
+
+def test_latest_rows_shuffle_no_column_behind_the_needed_ones(spark, small_dir, odd_dir):
+    from salesmart.jobs import batch
+    plan = lambda *columns: batch.current_lines(spark, small_dir, *columns)._jdf.queryExecution().executedPlan().toString()
+    assert "promotion" in plan() and "promotion" in plan("promotion-ids")
+    assert "promotion" not in plan("SKU", "Qty", "Year") and "B2B" not in plan("SKU", "Qty", "Year")
+    for columns in [("SKU", "Qty", "Year"), ("promotion-ids", "file_id"), ("ingestion_timestamp", "index")]:
+        whole = batch.current_lines(spark, odd_dir).select(*[F.col(f"`{c}`") for c in columns])
+        narrow = batch.current_lines(spark, odd_dir, *columns)
+        assert narrow.exceptAll(whole).isEmpty() and whole.exceptAll(narrow).isEmpty()

@@ -12,6 +12,7 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from golden import BATCH_0, BATCH_1, HEADER, T0, T1, delivered
 
@@ -225,3 +226,25 @@ def test_watermarked_daily_revenue_closes_days_and_drops_late_rows(spark, scratc
                                           lateness_days=0).collect()
     assert [(r["Date"], r["lines"], r["revenue"]) for r in days] == [
         (datetime.date(2022, 4, 30), len(day_a), 450.5)]
+
+
+def test_daily_revenue_is_the_same_for_any_write_order(spark, scratch):
+    """Four deliveries appended to a stored table in every order, one at a time or all at once."""
+    from itertools import permutations
+    days = [(1, "2022-05-01", "2022-04-30"), (2, "2022-05-02", "2022-05-03"), (3, "2022-05-03", "2022-05-01"),
+            (4, "2022-05-04", "2022-05-08")]
+    # each also brings a line for 30 April and one for 2 May
+    rows = bronze(delivered(spark)).limit(1)
+    lines = {f: rows.selectExpr("*", f"explode(array(date'{newest}', date'2022-04-30', date'2022-05-02')) d").withColumns({
+        "Date": F.col("d"), "Amount": F.lit(float(10 ** f)), "ingestion_timestamp": F.lit(at).cast("timestamp"),
+        "file_id": F.lit(f).cast("long")}).drop("d").coalesce(1).persist() for f, at, newest in days}
+    # watermarks without allowance: none, 30 April, 3 May, 3 May, and 8 May at the end
+    expected = [("2022-04-30", 3, 120.0), ("2022-05-02", 2, 110.0), ("2022-05-03", 1, 100.0)]
+    for n, order in enumerate([*permutations([1, 2, 3, 4])][::5]):
+        table, state = f"{scratch}/bronze{n}", f"{scratch}/daily{n}"
+        report = lambda: jobs.daily_revenue_watermarked(spark, table, f"{state}/ck", f"{state}/out", lateness_days=0)
+        for f in order:
+            lines[f].write.mode("append").parquet(table)
+            if n % 2:
+                report()
+        assert sorted((str(r["Date"]), r["lines"], r["revenue"]) for r in report().collect()) == expected, order
