@@ -1,8 +1,8 @@
 """The four business reports, read from a refreshed warehouse.
 
-After ``warehouse.refresh`` the fact and the dimensions are stored, so a
-report is one scan of the fact, a join to a dimension's open versions and an
-aggregation; nothing is rebuilt from raw lines.
+``warehouse.refresh`` keeps totals of the fact per date and dimension key, so a
+report adds up these and joins a dimension's open versions; it reads neither the
+fact nor raw lines.
 """
 
 from __future__ import annotations
@@ -15,24 +15,28 @@ from salesmart import warehouse
 from salesmart.plans import reports
 
 
+def _totals(spark: SparkSession, warehouse_dir: str, dimension: str) -> DataFrame:
+    return reports.fact_from_totals(warehouse.read_table(spark, warehouse_dir, "sales_totals", exact=True), dimension)
+
+
 def top_categories(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return reports.top_categories(warehouse.read_table(spark, warehouse_dir, "fact_sales"),
+    return reports.top_categories(_totals(spark, warehouse_dir, "dim_product"),
                                   warehouse.read_table(spark, warehouse_dir, "dim_product"))
 
 
 def revenue_by_state(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return reports.top_states_by_revenue(
-        warehouse.read_table(spark, warehouse_dir, "fact_sales"),
-        warehouse.read_table(spark, warehouse_dir, "dim_location"))
+    return reports.top_states_by_revenue(_totals(spark, warehouse_dir, "dim_location"),
+                                         warehouse.read_table(spark, warehouse_dir, "dim_location"))
 
 
 def monthly_revenue(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return reports.monthly_revenue(warehouse.read_table(spark, warehouse_dir, "fact_sales"),
+    # any dimension has all dates; this one has the fewest keys
+    return reports.monthly_revenue(_totals(spark, warehouse_dir, "dim_order_status"),
                                    warehouse.read_table(spark, warehouse_dir, "dim_time"))
 
 
 def orders_by_status(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return reports.orders_by_status(warehouse.read_table(spark, warehouse_dir, "fact_sales"),
+    return reports.orders_by_status(_totals(spark, warehouse_dir, "dim_order_status"),
                                     warehouse.read_table(spark, warehouse_dir, "dim_order_status"))
 
 

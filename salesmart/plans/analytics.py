@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import (
     REJECTED_STATUSES,
+    exact_sum,
     money_sum,
     parse_report_date,
     status_category,
@@ -357,9 +358,39 @@ def category_revenue_moving_avg(summary: DataFrame, days: int = 7) -> DataFrame:
                            F.avg("TotalAmount").over(w).alias("ma7_amount")))
 
 
-def sales_summary(silver_rows: DataFrame) -> DataFrame:
-    """Running totals per (Category, Date) over every silver row."""
+def exact_summary(silver_rows: DataFrame) -> DataFrame:
+    """Totals per (Category, Date), with money as decimals so that they can be added up later."""
     return silver_rows.groupBy("Category", "Date").agg(
         F.sum("Qty").cast("bigint").alias("TotalQty"),
-        money_sum(F.col("Amount")).alias("TotalAmount"),
+        exact_sum(F.col("Amount")).alias("TotalAmount"),
         F.count("Order_ID").alias("OrderCount"))
+
+
+def add_summaries(summaries: DataFrame) -> DataFrame:
+    """Add up the exact summaries of several deliveries."""
+    return summaries.groupBy("Category", "Date").agg(
+        *[F.sum(c).alias(c) for c in ("TotalQty", "TotalAmount", "OrderCount")])
+
+
+def sales_summary(silver_rows: DataFrame) -> DataFrame:
+    """Running totals per (Category, Date) over every silver row."""
+    return exact_summary(silver_rows).withColumn("TotalAmount", F.col("TotalAmount").cast("double"))
+
+
+def totals_per_date_and_key(fact: DataFrame) -> DataFrame:
+    """Lines, units and money of the fact per date and key, for each dimension by itself.
+
+    ``dimension`` is the dimension's name without ``dim_``; money is a decimal.
+    """
+    keys = F.explode(F.array(*[F.struct(F.lit(dim.removeprefix("dim_")).alias("dimension"), F.col(key).alias("key_value"))
+                               for dim, key in FACT_KEY_COLUMN.items()]))
+    return (fact.select("TimeKey", "Qty", "Amount", keys.alias("k"))
+                .groupBy("k.dimension", "TimeKey", "k.key_value")
+                .agg(F.count(F.lit(1)).alias("lines"), F.sum("Qty").alias("TotalQty"),
+                     exact_sum(F.col("Amount")).alias("TotalAmount")))
+
+
+def add_totals(totals: DataFrame) -> DataFrame:
+    """Add up the totals of several deliveries."""
+    return totals.groupBy("dimension", "TimeKey", "key_value").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "TotalQty", "TotalAmount")])

@@ -26,9 +26,20 @@ WIDE_COLUMNS = ["SalesKey", "Date", "Year", "Quarter", "Month", "Week", "SKU", "
 
 
 def _per_key(fact: DataFrame, *keys: str) -> DataFrame:
-    """Units, amount and lines of the fact per dimension key."""
+    """Units, amount and lines of the fact, or of totals of it, per dimension key."""
+    lines = F.sum("lines") if "lines" in fact.columns else F.count(F.lit(1))
     return fact.groupBy(*keys).agg(F.sum("Qty").alias("Qty"), exact_sum(F.col("Amount")).alias("Amount"),
-                                   F.count(F.lit(1)).alias("lines"))
+                                   lines.alias("lines"))
+
+
+def fact_from_totals(totals: DataFrame, dimension: str) -> DataFrame:
+    """Totals per date and key in the place of the fact, for reports on one dimension or on dates.
+
+    ``dimension`` names the dimension table, such as ``dim_product``.
+    """
+    return totals.where(F.col("dimension") == dimension.removeprefix("dim_")).select(
+        F.col("key_value").alias(FACT_KEY_COLUMN[dimension]), "TimeKey", "lines",
+        F.col("TotalQty").alias("Qty"), F.col("TotalAmount").alias("Amount"))
 
 
 def _with_current(fact: DataFrame, history: DataFrame, fact_key: str,
@@ -72,8 +83,16 @@ def state_revenue_share(fact: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def monthly_revenue(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """Revenue per calendar month of the order date, in time order."""
-    rows = _per_key(fact, "TimeKey").join(dim_time.select("TimeKey", "Year", "Month"), "TimeKey", "inner")
+    """Revenue per calendar month of the order date, in time order.
+
+    If ``dim_time`` is filtered, a fact that is partitioned by month is read for the months
+    that are left only.
+    """
+    dates = dim_time.select("TimeKey", "Year", "Month")
+    if "SaleMonth" in fact.columns:
+        dates = dates.withColumn("SaleMonth", F.col("Year") * 100 + F.col("Month"))
+    keys = [c for c in dates.columns if c in ("TimeKey", "SaleMonth")]
+    rows = _per_key(fact, *keys).join(dates, keys, "inner")
     return (rows.groupBy("Year", "Month")
                 .agg(money_sum(F.col("Amount")).alias("Monthly_Revenue"))
                 .orderBy("Year", "Month"))

@@ -156,6 +156,11 @@ def dim_time(dates: DataFrame) -> DataFrame:
                 .select(*DIM_TIME_COLUMNS)
 
 
+def sale_month() -> Column:
+    """Year and month of a fact line as one number, by which the stored fact is partitioned."""
+    return F.substring("TimeKey", 1, 6).cast("int")
+
+
 def fact_keys(silver_rows: DataFrame) -> DataFrame:
     """Silver lines with their six keys and two measures, before resolution."""
     return silver_rows.select(

@@ -1,36 +1,38 @@
 """The incremental sales warehouse: keep every table up to date with new files.
 
 ``refresh(spark, landing_dir, warehouse_dir)`` reads the CSV files that
-arrived in the landing folder since the last refresh, in arrival order, and
-brings nine tables up to date:
+arrived in the landing folder since the last refresh and brings nine tables up
+to date:
 
 ============================  ==============================================
 ``bronze_sales``              typed lines; streaming Parquet sink (append)
-``dim_time``                  one row per order date; streaming sink (append)
-``fact_sales``                resolved sales lines; streaming sink (append)
-``sales_summary``             running totals; stateful streaming aggregate
-``dim_product`` ...           four type 2 dimensions; snapshots
-``orders_current``            latest row per order (type 1); snapshot
+``dim_product`` ...           four type 2 dimensions
+``dim_time``                  one row per order date
+``fact_sales``                resolved sales lines, partitioned by month
+``sales_summary``             running totals per category and date
+``orders_current``            latest row per order (type 1)
 ============================  ==============================================
 
-It also keeps the status history of every report line
-(``line_status_history``) and the quality counts of every file.
-
-How a refresh survives a stop at any point, without ever deleting a file:
-
-- Every stream keeps its progress in its own checkpoint under the
-  warehouse folder, so each file (and each bronze file) is processed once.
-  Append tables use Spark's file sink, whose commit log hides the files of a
-  batch that did not finish.
-- Upkeep logs (dimension events, order versions, per-file quality counts)
-  are written at least once.  Their consumers do not change when a row is
-  repeated: type 2 versions keep one event per key and stamp, type 1 keeps
-  the greatest row per key, quality counts are keyed by file and rule.
-- Snapshot tables are written to a fresh folder each time and become
-  visible when a row naming the folder is appended to ``_commits``.  Readers
-  take the newest committed folder, so a half-written snapshot is never read.
-- The dimensions are published before the fact stream starts, and the fact
-  keeps only lines whose keys match an open dimension version.
+It also keeps the status history of every report line (``line_status_history``),
+totals per date and dimension key (``sales_totals``) and the quality counts of
+every file (``quality_metrics``).
+
+How a refresh works:
+
+- New files go to bronze first.  A second stream then reads the new bronze rows
+  once and updates all other tables in one micro-batch.
+- Tables are stored in parts.  Keyed tables are dealt into buckets by a hash of
+  their key, and a batch writes only the buckets that its keys fall into; the
+  files of the others stay as they are.  The fact and the quality counts have a
+  part for each batch.  Change events are kept in buckets too, since a late
+  delivery can split versions.
+- A batch becomes visible when one row for each of its parts is appended to
+  ``_parts``, in one write.  Readers take the newest row of every part, so all
+  tables change together and a half-written batch is never read.
+
+A refresh that stops at any point is finished by running it again: the stream
+repeats the batch, whose parts were never published, and skips one that was.
+Nothing is ever deleted.
 
 ``full_rebuild`` starts a new generation (fresh tables and checkpoints) and
 processes every file in one batch; the new generation becomes current only
@@ -42,17 +44,18 @@ the arrival stamps of files, not on how files were grouped into runs.
 from __future__ import annotations
 
 import datetime
-import re
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from functools import partial, reduce
+
+from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from salesmart.operators.quality import SALES_RULES, rule_metrics
+from salesmart.operators.quality import SALES_RULES, flag_rows, rule_metrics
 from salesmart.plans import analytics, star
 from salesmart.plans.layers import bronze, orders_current, silver
 from salesmart.plans.line_history import LINE_STATUS
@@ -61,54 +64,43 @@ from salesmart.streaming.files import landing_stream, table_stream
 TABLES = ("bronze_sales", "orders_current", "sales_summary", "dim_product",
           "dim_location", "dim_sales_channel", "dim_order_status", "dim_time",
           "fact_sales")
-STREAM_TABLES = ("bronze_sales", "dim_time", "fact_sales")
 HISTORIES = (*star.DIMENSIONS, LINE_STATUS)
+# Buckets of a keyed table.  A large warehouse wants many: a bucket is what a
+# delivery rewrites at least, and a task reads it whole.
+BUCKETS = 16
 GENERATION = "__generation__"
+BUCKET_COUNT = "__buckets__"
 WITHDRAWN_SCHEMA = "file_id long, generation int"
+PARTS_SCHEMA = "generation int, table string, part long, batch long, path string, committed_at timestamp"
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("generation", T.IntegerType()),
-    T.StructField("table", T.StringType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
+# newest path and batch of each part, by generation, table and part
+Parts = dict[tuple[int, str, int], tuple[int, str]]
 
 
-def _commits(spark: SparkSession, root: str) -> list[tuple]:
-    """All commit rows.  The table holds one small row per published write,
-    so it is read whole; it is metadata, not data."""
+def _parts(spark: SparkSession, root: str) -> Parts:
+    """The newest state of every part; as many rows as the tables have parts."""
     try:
-        df = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits")
+        rows = spark.read.schema(PARTS_SCHEMA).parquet(f"{root}/_parts")
     except AnalysisException:
-        return []
-    return [tuple(r) for r in df.select("generation", "table", "version", "path").collect()]
+        return {}
+    newest = rows.groupBy("generation", "table", "part").agg(F.max(F.struct("batch", "committed_at", "path")).alias("n"))
+    return {(r["generation"], r["table"], r["part"]): (r["n"]["batch"], r["n"]["path"]) for r in newest.collect()}
 
 
-def _append_commits(spark: SparkSession, root: str, rows: list[tuple]) -> None:
+def _publish(spark: SparkSession, root: str, parts: Parts) -> None:
+    """Make parts visible, all at once: their rows are one file."""
     now = datetime.datetime.now(datetime.timezone.utc)
-    df = spark.createDataFrame([(*r, now) for r in rows], COMMIT_SCHEMA)
-    df.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+    rows = [(*key, *state, now) for key, state in parts.items()]
+    spark.createDataFrame(rows, PARTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_parts")
 
 
-def _generation_of(commits: list[tuple]) -> int | None:
-    gens = [g for g, t, _, _ in commits if t == GENERATION]
-    return max(gens) if gens else None
+def _generation_of(parts: Parts) -> int | None:
+    return max((g for g, table, _ in parts if table == GENERATION), default=None)
 
 
 def current_generation(spark: SparkSession, root: str) -> int | None:
     """The generation readers see, or None before the first refresh ends."""
-    return _generation_of(_commits(spark, root))
-
-
-def _latest_of(commits: list[tuple], generation: int, table: str) -> tuple[int, str] | None:
-    mine = [(v, p) for g, t, v, p in commits if g == generation and t == table]
-    return max(mine) if mine else None
-
-
-def _latest_snapshot(spark: SparkSession, root: str, generation: int,
-                     table: str) -> tuple[int, str] | None:
-    return _latest_of(_commits(spark, root), generation, table)
+    return _generation_of(_parts(spark, root))
 
 
 def _withdrawals(spark: SparkSession, root: str) -> dict[int, int]:
@@ -120,6 +112,45 @@ def _withdrawals(spark: SparkSession, root: str) -> dict[int, int]:
     return dict(df.groupBy("file_id").agg(F.min("generation")).collect())
 
 
+def _events_of(dim: star.Dimension) -> str:
+    return f"events_{dim.name}"
+
+
+def _define(table: str, rows: DataFrame) -> DataFrame:
+    """What a table holds after a first delivery of these silver rows."""
+    for dim in HISTORIES:
+        if table == dim.name:
+            return star.dimension_history(dim, rows).select(*dim.output)
+        if table == _events_of(dim):
+            return dim.events(rows)
+    if table == "orders_current":
+        return orders_current(rows)
+    if table == "dim_time":
+        return star.dim_time(star.dates_of(rows))
+    if table == "sales_summary":
+        return analytics.exact_summary(rows)
+    if table == "fact_sales":
+        return star.fact_sales(rows).withColumn("SaleMonth", star.sale_month())
+    if table == "sales_totals":
+        return analytics.totals_per_date_and_key(star.fact_sales(rows))
+    if table == "quality_metrics":
+        return _quality(rows, SALES_RULES)
+    raise ValueError(f"the warehouse has no table {table}")
+
+
+def _quality(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
+    counts = rule_metrics(rows, rules, group_by=["file_id", "file_name", "ingestion_timestamp"])
+    return counts.withColumnRenamed("ingestion_timestamp", "arrived_at")
+
+
+def _read_parts(spark: SparkSession, base: str, table: str, paths: Iterable[str]) -> DataFrame:
+    """Parts of a table as one DataFrame; an empty one if there are none."""
+    paths = list(paths)
+    if paths:
+        return spark.read.option("basePath", f"{base}/{table}").parquet(*paths).drop("write", "bucket")
+    return _define(table, silver(spark.read.parquet(f"{base}/bronze_sales").limit(0)))
+
+
 @dataclass
 class _Run:
     spark: SparkSession
@@ -129,14 +160,13 @@ class _Run:
     null_value: str
     files_per_batch: int | None
     on_step: Callable[[str], None] | None
+    buckets: int
+    parts: Parts = field(default_factory=dict)
 
     @property
     def base(self) -> str:
         return f"{self.root}/g{self.generation}"
 
-    def path(self, name: str) -> str:
-        return f"{self.base}/{name}"
-
     def checkpoint(self, name: str) -> str:
         return f"{self.base}/_checkpoints/{name}"
 
@@ -144,25 +174,14 @@ class _Run:
         if self.on_step:
             self.on_step(name)
 
-    def bronze_schema(self) -> T.StructType:
-        return self.spark.read.parquet(self.path("bronze_sales")).schema
-
-    def log(self, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """An upkeep log; empty if no delivery has held a line yet."""
-        try:
-            return self.spark.read.parquet(self.path(f"_log/{name}"))
-        except AnalysisException:
-            bronze_rows = self.spark.read.parquet(self.path("bronze_sales")).limit(0)
-            return build(silver(bronze_rows)).withColumn("__batch", F.lit(0).cast("long"))
-
-    def bronze_stream(self) -> DataFrame:
-        return table_stream(self.spark, self.path("bronze_sales"), self.bronze_schema())
-
-    def run(self, query) -> None:
-        """Wait for an ``availableNow`` query; a failed query raises here."""
-        query.awaitTermination()
-
-    # ------------------------------------------------------------ steps
+    def begin(self) -> None:
+        """Know the parts stored so far; the first run of a generation fixes its number of buckets."""
+        self.parts = {key: state for key, state in _parts(self.spark, self.root).items() if key[0] == self.generation}
+        fixed = [part for _, table, part in self.parts if table == BUCKET_COUNT]
+        if fixed:
+            self.buckets = fixed[0]
+        else:
+            _publish(self.spark, self.root, {(self.generation, BUCKET_COUNT, self.buckets): (-1, "")})
 
     def ingest(self) -> None:
         """Landing CSV files -> bronze_sales."""
@@ -174,198 +193,194 @@ class _Run:
             raw = raw.where(F.col("file_id").isNull() | ~F.col("file_id").isin(withdrawn))
         q = (bronze(raw, keep_file_name=True).writeStream.format("parquet")
              .option("checkpointLocation", self.checkpoint("bronze_sales"))
-             .trigger(availableNow=True).start(self.path("bronze_sales")))
-        self.run(q)
+             .trigger(availableNow=True).start(f"{self.base}/bronze_sales"))
+        q.awaitTermination()
 
     def upkeep(self) -> None:
-        """Bronze rows -> event logs of the histories, order log, quality counts."""
-        self.step("upkeep_logs")
+        """New bronze rows -> all other tables, one batch at a time."""
+        applied = max((batch for batch, _ in self.parts.values()), default=-1)
+        stopped: list[Exception] = []
 
-        def write_logs(batch: DataFrame, batch_id: int) -> None:
-            rows = silver(batch).persist()
-            if rows.isEmpty():
-                rows.unpersist()
+        def update(batch: DataFrame, batch_id: int) -> None:
+            if batch_id <= applied:  # published before the stream could note it
                 return
-            tag = F.lit(batch_id).cast("long")
-            for dim in HISTORIES:
-                (dim.events(rows).withColumn("__batch", tag).write.mode("append")
-                 .partitionBy("__batch").parquet(self.path(f"_log/{dim.name}")))
-            (orders_current(rows).withColumn("__batch", tag).write.mode("append")
-             .partitionBy("__batch").parquet(self.path("_log/orders")))
-            (rule_metrics(batch, SALES_RULES,
-                          group_by=["file_id", "file_name", "ingestion_timestamp"])
-             .withColumnRenamed("ingestion_timestamp", "arrived_at")
-             .write.mode("append").parquet(self.path("_log/quality")))
-            rows.unpersist()
-
-        q = (self.bronze_stream().writeStream.foreachBatch(write_logs)
-             .option("checkpointLocation", self.checkpoint("upkeep"))
+            try:
+                self.update(batch, batch_id)
+            except Exception as e:
+                stopped.append(e)
+                raise
+
+        path = f"{self.base}/bronze_sales"
+        q = (table_stream(self.spark, path, self.spark.read.parquet(path).schema)
+             .writeStream.foreachBatch(update).option("checkpointLocation", self.checkpoint("upkeep"))
              .trigger(availableNow=True).start())
-        self.run(q)
-
-    def dates(self) -> None:
-        """Bronze rows -> dim_time, appending dates not seen before."""
-        self.step("dim_time")
-        dates = silver(self.bronze_stream()).select("Date").dropDuplicates(["Date"])
-        q = (star.dim_time(dates).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", self.checkpoint("dim_time"))
-             .trigger(availableNow=True).start(self.path("dim_time")))
-        self.run(q)
-
-    def publish_dimensions(self) -> None:
-        """Bring each history up to date with its event log.
-
-        A snapshot's version is the last upkeep batch its events cover.  Only
-        keys with events newer than the current snapshot are rebuilt (from
-        all of their events, so a late delivery splits versions correctly);
-        the versions of other keys are carried over.  NULL is a key like any
-        other, so keys are matched null-safely.  This also finishes the work
-        of a refresh that stopped between upkeep and publication.
-        """
-        for dim in HISTORIES:
-            events = self.log(dim.name, dim.events)
-            covered = _newest_batch(events)
-            prev = _latest_snapshot(self.spark, self.root, self.generation, dim.name)
-            if prev is not None and prev[0] >= covered:
-                continue
-            self.step(dim.name)
-            if prev is None:
-                history = dim.history(events.drop("__batch"))
-            else:
-                touched = (events.where(F.col("__batch") > prev[0])
-                                 .select(F.col(dim.key).alias("__k")).distinct())
-                same_key = lambda df: df[dim.key].eqNullSafe(touched["__k"])
-                mine = events.join(touched, same_key(events), "left_semi").drop("__batch")
-                old = self.spark.read.parquet(prev[1])
-                kept = old.join(touched, same_key(old), "left_anti")
-                history = kept.unionByName(dim.history(mine).select(*dim.output))
-            self.publish(dim.name, history.select(*dim.output), version=covered)
-
-    def facts(self) -> None:
-        """Bronze rows -> fact_sales, keys resolved against open versions."""
-        self.step("fact_sales")
-        histories = {d.name: read_table(self.spark, self.root, d.name, self.generation)
-                     for d in star.DIMENSIONS}
-        keys = star.fact_keys(silver(self.bronze_stream()))
-        fact = star.resolve_fact(keys, histories)
-        dim_time = self.spark.read.parquet(self.path("dim_time")).select("TimeKey")
-        fact = fact.join(dim_time, "TimeKey", "left_semi").select(*star.FACT_COLUMNS)
-        q = (fact.writeStream.format("parquet")
-             .option("checkpointLocation", self.checkpoint("fact_sales"))
-             .trigger(availableNow=True).start(self.path("fact_sales")))
-        self.run(q)
-
-    def summary(self) -> None:
-        """Bronze rows -> running totals per category and date (no watermark)."""
-        self.step("sales_summary")
-        totals = analytics.sales_summary(silver(self.bronze_stream()))
-
-        def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-            self.publish("sales_summary", batch, version=batch_id)
-
-        q = (totals.writeStream.outputMode("complete").foreachBatch(write_snapshot)
-             .option("checkpointLocation", self.checkpoint("sales_summary"))
-             .trigger(availableNow=True).start())
-        self.run(q)
-
-    def publish_orders(self) -> None:
-        """Merge new order versions into the latest current-orders snapshot."""
-        self.step("orders_current")
-        log = self.log("orders", orders_current)
-        top = _newest_batch(log)
-        prev = _latest_snapshot(self.spark, self.root, self.generation, "orders_current")
-        if prev is not None and prev[0] >= top:
-            return
-        if prev is not None:
-            version, path = prev
-            base = self.spark.read.parquet(path)
-            merged = base.unionByName(
-                log.where(F.col("__batch") > version).drop("__batch"), allowMissingColumns=True)
-        else:
-            merged = log.drop("__batch")
-        self.publish("orders_current", orders_current(merged), version=top)
-
-    def publish(self, table: str, df: DataFrame, version: int | None = None) -> None:
-        """Write a snapshot to a fresh folder, then commit it."""
-        if version is None:
-            prev = _latest_snapshot(self.spark, self.root, self.generation, table)
-            version = (prev[0] + 1) if prev else 0
-        folder = self.path(f"{table}/v{version:012d}-{uuid.uuid4().hex[:8]}")
-        df.write.parquet(folder)
-        _append_commits(self.spark, self.root, [(self.generation, table, version, folder)])
+        try:
+            q.awaitTermination()
+        except StreamingQueryException:
+            if stopped:
+                raise stopped[0] from None
+            raise
+
+    # ------------------------------------------------------------ one batch
+
+    def bucket(self, *key: Column) -> Column:
+        return F.pmod(F.hash(*key), F.lit(self.buckets))
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the parts that a batch of bronze rows changes, then publish them together."""
+        # the quality rules look at values as delivered, all else at the filled ones
+        flagged = silver(flag_rows(batch)).persist()
+        rows = flagged.drop(*SALES_RULES)
+        keys = {dim.name: (dim.fact_key(), dim.null_key) for dim in HISTORIES} | {
+            "orders_current": (F.col("Order_ID"), True), "sales_summary": (F.col("Date"), True)}
+        # at most one number for each bucket
+        touched = flagged.agg(F.count("*").alias("lines"), *[
+            F.collect_set(F.when(F.lit(null_key) | key.isNotNull(), self.bucket(key))).alias(name)
+            for name, (key, null_key) in keys.items()]).first()
+        if touched["lines"]:
+            new = self.together({
+                **{dim.name: partial(self.history, dim, rows, batch_id, touched[dim.name]) for dim in HISTORIES},
+                "dim_time": lambda: self.dates(rows, batch_id),
+                "sales_summary": lambda: self.summary(rows, batch_id, touched["sales_summary"]),
+                "orders_current": lambda: self.orders(rows, batch_id, touched["orders_current"]),
+                "quality_metrics": lambda: self.write(
+                    "quality_metrics", _quality(flagged, {rule: rule for rule in SALES_RULES}), batch_id)})
+            self.step("fact_sales")
+            new |= self.facts(rows, batch_id, new)
+            self.step("sales_totals")
+            new |= self.totals(batch_id, new)
+            _publish(self.spark, self.root, new)
+            self.parts |= new
+        flagged.unpersist()
+
+    def together(self, tables: dict[str, Callable[[], Parts]]) -> Parts:
+        """Update independent tables at the same time, as each alone keeps a cluster busy for moments only."""
+        new: Parts = {}
+        with ThreadPoolExecutor(len(tables)) as pool:
+            running = []
+            for name, table in tables.items():
+                self.step(name)
+                running.append(pool.submit(inheritable_thread_target(self.spark)(table)))
+            for done in running:
+                new |= done.result()
+        return new
+
+    def history(self, dim: star.Dimension, rows: DataFrame, batch_id: int, buckets: list[int]) -> Parts:
+        """Add the change events, then rebuild the versions of the buckets they fall into."""
+        key = self.bucket(F.col(f"`{dim.key}`"))
+        events = self.stored(_events_of(dim), buckets).unionByName(dim.events(rows)).distinct()
+        new = self.write(_events_of(dim), events, batch_id, key, buckets)
+        versions = dim.history(self.stored(_events_of(dim), buckets, new)).select(*dim.output)
+        return new | self.write(dim.name, versions, batch_id, key, buckets)
+
+    def dates(self, rows: DataFrame, batch_id: int) -> Parts:
+        dates = self.stored("dim_time", [0]).unionByName(_define("dim_time", rows)).distinct()
+        return self.write("dim_time", dates, batch_id, F.lit(0), [0])
+
+    def facts(self, rows: DataFrame, batch_id: int, new: Parts) -> Parts:
+        """The batch's lines whose keys match an open version, those of this batch included."""
+        histories = {dim.name: self.stored(dim.name, None, new) for dim in star.DIMENSIONS}
+        fact = star.resolve_fact(star.fact_keys(rows), histories).join(
+            self.stored("dim_time", None, new).select("TimeKey"), "TimeKey", "left_semi")
+        months = fact.select(*star.FACT_COLUMNS, star.sale_month().alias("SaleMonth"))
+        return self.write("fact_sales", months, batch_id, by="SaleMonth")
+
+    def totals(self, batch_id: int, new: Parts) -> Parts:
+        """Add the batch's own fact lines to the totals per date and key."""
+        added = analytics.totals_per_date_and_key(self.stored("fact_sales", [batch_id], new))
+        days = self.bucket(F.col("TimeKey"))
+        buckets = [r[0] for r in added.select(days).distinct().collect()]
+        both = self.stored("sales_totals", buckets).unionByName(added)
+        return self.write("sales_totals", analytics.add_totals(both), batch_id, days, buckets)
+
+    def summary(self, rows: DataFrame, batch_id: int, buckets: list[int]) -> Parts:
+        both = self.stored("sales_summary", buckets).unionByName(analytics.exact_summary(rows))
+        return self.write("sales_summary", analytics.add_summaries(both), batch_id, self.bucket(F.col("Date")), buckets)
+
+    def orders(self, rows: DataFrame, batch_id: int, buckets: list[int]) -> Parts:
+        both = self.stored("orders_current", buckets).unionByName(orders_current(rows), allowMissingColumns=True)
+        return self.write("orders_current", orders_current(both), batch_id, self.bucket(F.col("Order_ID")), buckets)
+
+    def stored(self, table: str, parts: Iterable[int] | None, new: Parts | None = None) -> DataFrame:
+        """Some parts of a table (all if None), with those that this batch has written."""
+        known = self.parts | (new or {})
+        wanted = None if parts is None else set(parts)
+        return _read_parts(self.spark, self.base, table, [
+            path for (_, name, part), (_, path) in known.items() if name == table and (wanted is None or part in wanted)])
+
+    def write(self, table: str, df: DataFrame, batch_id: int, bucket: Column | None = None,
+              buckets: Iterable[int] = (), by: str | None = None) -> Parts:
+        """Write buckets of a table to a fresh folder, or else a part for the batch; return the new parts."""
+        folder = f"{self.base}/{table}/write={batch_id:09d}-{uuid.uuid4().hex[:8]}"
+        if bucket is None:
+            (df.write.partitionBy(by) if by else df.write).parquet(folder)
+            try:
+                self.spark.read.parquet(folder)
+            except AnalysisException:  # no rows, so no partition
+                return {}
+            return {(self.generation, table, batch_id): (batch_id, folder)}
+        # few files for each bucket, large buckets split
+        df.withColumn("bucket", bucket).hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(folder)
+        return {(self.generation, table, b): (batch_id, f"{folder}/bucket={b}") for b in buckets}
 
 
-def _newest_batch(log: DataFrame) -> int:
-    """The newest upkeep batch in a log partitioned by ``__batch``.
+def read_table(spark: SparkSession, warehouse_dir: str, table: str,
+               generation: int | None = None, parts: Parts | None = None, exact: bool = False) -> DataFrame:
+    """Read a stored warehouse table as of the last completed batch.
 
-    Read from the file listing (partition folder names), not from the data;
-    -1 if there is none.
+    Sums of money are stored as decimals and returned as doubles, unless ``exact``.
     """
-    found = (re.search(r"/__batch=(\d+)/", path) for path in log.inputFiles())
-    return max((int(b[1]) for b in found if b), default=-1)
-
-
-def read_table(spark: SparkSession, warehouse_dir: str, table: str,
-               generation: int | None = None, commits: list[tuple] | None = None) -> DataFrame:
-    """Read a stored warehouse table as of the last completed write."""
-    commits = commits if commits is not None else _commits(spark, warehouse_dir)
-    gen = generation if generation is not None else _generation_of(commits)
+    root = warehouse_dir.rstrip("/")
+    parts = parts if parts is not None else _parts(spark, root)
+    gen = generation if generation is not None else _generation_of(parts)
     if gen is None:
         raise ValueError(f"no refresh of {warehouse_dir} has completed yet")
-    base = f"{warehouse_dir}/g{gen}"
-    if table in STREAM_TABLES:
+    base = f"{root}/g{gen}"
+    if table == "bronze_sales":
         return spark.read.parquet(f"{base}/{table}")
-    if table == "quality_metrics":
-        # a repeated batch wrote the same counts again
-        return (spark.read.parquet(f"{base}/_log/quality").groupBy("file_id", "file_name", "arrived_at", "rule")
-                .agg(F.max("passed").alias("passed"), F.max("failed").alias("failed")))
-    snap = _latest_of(commits, gen, table)
-    if snap is None:
-        raise ValueError(f"table {table} has no committed snapshot in {warehouse_dir}")
-    return spark.read.parquet(snap[1])
+    df = _read_parts(spark, base, table, [path for (g, name, _), (_, path) in parts.items() if (g, name) == (gen, table)])
+    if exact or "TotalAmount" not in df.columns:
+        return df
+    return df.withColumn("TotalAmount", F.col("TotalAmount").cast("double"))
 
 
 def table_counts(spark: SparkSession, warehouse_dir: str,
                  generation: int | None = None) -> DataFrame:
     """One row per stored table: its name and row count."""
-    commits = _commits(spark, warehouse_dir)
-    gen = generation if generation is not None else _generation_of(commits)
-    rows = [(t, read_table(spark, warehouse_dir, t, gen, commits).count()) for t in TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    parts = _parts(spark, warehouse_dir.rstrip("/"))
+    counts = [read_table(spark, warehouse_dir, t, generation, parts).agg(
+        F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for t in TABLES]
+    return reduce(DataFrame.unionAll, counts)
 
 
 def _run(spark, landing_dir, warehouse_dir, generation, null_value, files_per_batch,
-         on_step) -> _Run:
+         on_step, buckets=BUCKETS) -> None:
     r = _Run(spark, landing_dir.rstrip("/"), warehouse_dir.rstrip("/"), generation,
-             null_value, files_per_batch, on_step)
+             null_value, files_per_batch, on_step, buckets)
+    r.begin()
     r.ingest()
     try:
-        r.bronze_schema()
+        spark.read.parquet(f"{r.base}/bronze_sales")
     except AnalysisException:
-        return r
+        return
     r.upkeep()
-    r.dates()
-    r.publish_dimensions()
-    r.facts()
-    r.summary()
-    r.publish_orders()
     if current_generation(spark, r.root) != generation:
-        _append_commits(spark, r.root, [(generation, GENERATION, 0, r.base)])
-    return r
+        _publish(spark, r.root, {(generation, GENERATION, 0): (-1, r.base)})
 
 
 def refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
             null_value: str = "", files_per_batch: int | None = None,
-            on_step: Callable[[str], None] | None = None) -> DataFrame:
+            on_step: Callable[[str], None] | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Bring every table up to date with the files that arrived since last time.
 
     Returns one row per table with its row count.  A refresh that finds no
     new file writes nothing.  If a refresh stops part-way, running it again
-    finishes the work; nothing has to be cleaned up by hand.
+    finishes the work; nothing has to be cleaned up by hand.  The first refresh
+    fixes the number of ``buckets`` of keyed tables; later ones keep it.
     """
-    gen = current_generation(spark, warehouse_dir)
+    gen = current_generation(spark, warehouse_dir.rstrip("/"))
     gen = 0 if gen is None else gen
-    _run(spark, landing_dir, warehouse_dir, gen, null_value, files_per_batch, on_step)
+    _run(spark, landing_dir, warehouse_dir, gen, null_value, files_per_batch, on_step, buckets)
     return table_counts(spark, warehouse_dir)
 
 
@@ -378,9 +393,9 @@ def full_rebuild(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
     records; readers switch to it only when it is complete, and the old
     generation is left untouched.
     """
-    commits = _commits(spark, warehouse_dir)
-    last = max((g for g, _, _, _ in commits), default=None)
-    current = _generation_of(commits)
+    parts = _parts(spark, warehouse_dir.rstrip("/"))
+    last = max((g for g, _, _ in parts), default=None)
+    current = _generation_of(parts)
     if last is None:
         gen = 0
     elif current is not None and last <= current:
@@ -402,13 +417,13 @@ def withdraw_file(spark: SparkSession, landing_dir: str, warehouse_dir: str, fil
     ``file_id=<id>`` folder.  Returns one row per table with its row count.
     """
     root = warehouse_dir.rstrip("/")
-    commits, withdrawn = _commits(spark, root), _withdrawals(spark, root)
-    current = _generation_of(commits)
+    parts, withdrawn = _parts(spark, root), _withdrawals(spark, root)
+    current = _generation_of(parts)
     if current is None:
         raise ValueError(f"no refresh of {warehouse_dir} has completed yet")
     if file_id not in withdrawn:
         # an unfinished rebuild may hold the file already, so its generation is skipped
-        begun = [current + 1, *withdrawn.values(), *(g for g, _, _, _ in commits)]
+        begun = [current + 1, *withdrawn.values(), *(g for g, _, _ in parts)]
         withdrawn[file_id] = max(begun) + 1
         (spark.createDataFrame([(file_id, withdrawn[file_id])], WITHDRAWN_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{root}/_withdrawn"))
@@ -424,17 +439,12 @@ def quality_metrics(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def register_views(spark: SparkSession, warehouse_dir: str) -> None:
     """Make the stored tables known to SQL under their names, as temporary views."""
-    commits = _commits(spark, warehouse_dir)
+    parts = _parts(spark, warehouse_dir.rstrip("/"))
     for table in (*TABLES, LINE_STATUS.name):
-        read_table(spark, warehouse_dir, table, commits=commits).createOrReplaceTempView(table)
-
+        read_table(spark, warehouse_dir, table, parts=parts).createOrReplaceTempView(table)
 
-def table_path(spark: SparkSession, warehouse_dir: str, table: str) -> str:
-    """Folder of an append table (bronze_sales, dim_time, fact_sales).
 
-    Streaming readers use it to follow the table as it grows.
-    """
-    if table not in STREAM_TABLES:
-        raise ValueError(f"{table} is a snapshot table; read it with read_table")
-    gen = current_generation(spark, warehouse_dir)
-    return f"{warehouse_dir.rstrip('/')}/g{0 if gen is None else gen}/{table}"
+def bronze_path(spark: SparkSession, warehouse_dir: str) -> str:
+    """Folder of the bronze table; streaming readers use it to follow the table as it grows."""
+    root = warehouse_dir.rstrip("/")
+    return f"{root}/g{current_generation(spark, root) or 0}/bronze_sales"

@@ -56,6 +56,8 @@ def expected_tables(spark, file_id: int | None = None):
         LINE_STATUS.name: star.dimension_history(LINE_STATUS, s),
         "orders_current": orders_current(s),
         "sales_summary": analytics.sales_summary(s),
+        "sales_totals": analytics.totals_per_date_and_key(star.fact_sales(s, histories, dates))
+                                 .withColumn("TotalAmount", F.col("TotalAmount").cast("double")),
         **histories,
         "dim_time": star.dim_time(dates),
         "fact_sales": star.fact_sales(s, histories, dates),
@@ -74,6 +76,7 @@ def test_refresh_in_order_rerun_and_resume(spark, scratch):
     landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
     drop_file(landing, 1, "batch_0.csv", BATCH_0, T0)
     warehouse.refresh(spark, landing, wh, null_value=NULL)
+    before = {t: files_by_bucket(spark, wh, t) for t in ("orders_current", "dim_product", "line_status_history")}
     drop_file(landing, 2, "batch 1 [late copy].csv", BATCH_1, T1)
 
     def stop_soon(step):
@@ -87,10 +90,39 @@ def test_refresh_in_order_rerun_and_resume(spark, scratch):
     quality = warehouse.quality_metrics(spark, wh)
     assert quality.count() == 10
     assert {r["file_name"] for r in quality.collect()} == {"batch_0.csv", "batch 1 [late copy].csv"}
+    # three lines change at most three buckets of a table; the others keep their files
+    for table, files in before.items():
+        now = files_by_bucket(spark, wh, table)
+        changed = {bucket for bucket in now if now[bucket] != files.get(bucket)}
+        assert 1 <= len(changed) <= 3 and len(files.keys() - changed) >= 1, table
     again = {r[0]: r[1] for r in warehouse.refresh(spark, landing, wh, null_value=NULL).collect()}
     assert again == counts
 
 
+def files_by_bucket(spark, wh: str, table: str) -> dict[str, set[str]]:
+    found: dict[str, set[str]] = {}
+    for file in warehouse.read_table(spark, wh, table).inputFiles():
+        found.setdefault(file.split("/bucket=")[1].split("/")[0], set()).add(file)
+    return found
+
+
+def test_batch_that_was_published_is_not_added_again(spark, scratch, monkeypatch):
+    landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
+    drop_file(landing, 1, "batch_0.csv", BATCH_0, T0)
+    publish = warehouse._publish
+
+    def publish_and_stop(spark, root, parts):
+        publish(spark, root, parts)
+        if any(table == "fact_sales" for _, table, _ in parts):
+            raise Stopped
+    monkeypatch.setattr(warehouse, "_publish", publish_and_stop)
+    with pytest.raises(Stopped):
+        warehouse.refresh(spark, landing, wh, null_value=NULL)
+    monkeypatch.setattr(warehouse, "_publish", publish)
+    warehouse.refresh(spark, landing, wh, null_value=NULL)
+    assert_same_as_batch(spark, wh, file_id=1)
+
+
 def test_first_delivery_without_lines(spark, scratch):
     landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
     drop_file(landing, 9, "empty.csv", [], T0)
@@ -158,7 +190,7 @@ def test_withdrawn_file_leaves_no_trace(spark, scratch):
 def test_hours_are_written_once(spark, scratch):
     landing, wh, state = f"{scratch}/landing", f"{scratch}/warehouse", f"{scratch}/hourly"
     hours = lambda **more: sorted((r["window_start"], r["lines"]) for r in jobs.hourly_arrival_revenue(
-        spark, warehouse.table_path(spark, wh, "bronze_sales"), f"{state}/ck", f"{state}/out", **more).collect())
+        spark, warehouse.bronze_path(spark, wh), f"{state}/ck", f"{state}/out", **more).collect())
     drop_file(landing, 1, "batch_0.csv", BATCH_0, T0)
     warehouse.refresh(spark, landing, wh, null_value=NULL)
     assert hours() == []
@@ -202,6 +234,13 @@ def test_reports_on_stored_tables_equal_batch_reports(spark, scratch):
     }
     for name, report in warehouse_reports.REPORTS.items():
         assert report(spark, wh).collect() == batch_reports[name].collect(), name
+        assert not [f for f in report(spark, wh).inputFiles() if "/fact_sales/" in f], name
+    # a report on one month reads the fact's lines of that month only
+    fact, dates = (warehouse.read_table(spark, wh, name) for name in ("fact_sales", "dim_time"))
+    january = reports.monthly_revenue(fact, dates.where("Year = 2022 AND Month = 1"))
+    assert [tuple(r) for r in january.collect()] == [r for r in batch_reports["monthly_revenue"].collect() if r["Year"] == 2022 and r["Month"] == 1]
+    scan = january._jdf.queryExecution().optimizedPlan().toString()
+    assert "dynamicpruning" in scan
     timed = warehouse_reports.timed_reports(spark, wh).collect()
     assert len(timed) == sum(r.count() for r in batch_reports.values())
     assert all(r["seconds"] > 0 for r in timed)
@@ -221,7 +260,7 @@ def test_watermarked_daily_revenue_closes_days_and_drops_late_rows(spark, scratc
     drop_file(landing, 1, "a.csv", day_a, T0)
     drop_file(landing, 2, "b.csv", [late, newer], T1)
     warehouse.refresh(spark, landing, wh, null_value=NULL)
-    bronze_dir = warehouse.table_path(spark, wh, "bronze_sales")
+    bronze_dir = warehouse.bronze_path(spark, wh)
     days = jobs.daily_revenue_watermarked(spark, bronze_dir, f"{state}/ck", f"{state}/out",
                                           lateness_days=0).collect()
     assert [(r["Date"], r["lines"], r["revenue"]) for r in days] == [
