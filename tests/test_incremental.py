@@ -277,8 +277,8 @@ def test_daily_revenue_is_the_same_for_any_write_order(spark, scratch):
     lines = {f: rows.selectExpr("*", f"explode(array(date'{newest}', date'2022-04-30', date'2022-05-02')) d").withColumns({
         "Date": F.col("d"), "Amount": F.lit(float(10 ** f)), "ingestion_timestamp": F.lit(at).cast("timestamp"),
         "file_id": F.lit(f).cast("long")}).drop("d").coalesce(1).persist() for f, at, newest in days}
-    # watermarks without allowance: none, 30 April, 3 May, 3 May, and 8 May at the end
-    expected = [("2022-04-30", 3, 120.0), ("2022-05-02", 2, 110.0), ("2022-05-03", 1, 100.0)]
+    # watermarks without allowance: none, 2 May, 3 May, 3 May, and 8 May at the end
+    expected = [("2022-04-30", 2, 20.0), ("2022-05-02", 2, 110.0), ("2022-05-03", 1, 100.0)]
     for n, order in enumerate([*permutations([1, 2, 3, 4])][::5]):
         table, state = f"{scratch}/bronze{n}", f"{scratch}/daily{n}"
         report = lambda: jobs.daily_revenue_watermarked(spark, table, f"{state}/ck", f"{state}/out", lateness_days=0)
