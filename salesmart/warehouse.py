@@ -161,6 +161,7 @@ class _Run:
     files_per_batch: int | None
     on_step: Callable[[str], None] | None
     buckets: int
+    multi_line: bool = False
     parts: Parts = field(default_factory=dict)
 
     @property
@@ -187,7 +188,7 @@ class _Run:
         """Landing CSV files -> bronze_sales."""
         self.step("bronze_sales")
         raw = landing_stream(self.spark, self.landing, null_value=self.null_value,
-                             files_per_batch=self.files_per_batch)
+                             files_per_batch=self.files_per_batch, multi_line=self.multi_line)
         withdrawn = list(_withdrawals(self.spark, self.root))
         if withdrawn:
             raw = raw.where(F.col("file_id").isNull() | ~F.col("file_id").isin(withdrawn))
@@ -354,9 +355,9 @@ def table_counts(spark: SparkSession, warehouse_dir: str,
 
 
 def _run(spark, landing_dir, warehouse_dir, generation, null_value, files_per_batch,
-         on_step, buckets=BUCKETS) -> None:
+         on_step, buckets=BUCKETS, multi_line=False) -> None:
     r = _Run(spark, landing_dir.rstrip("/"), warehouse_dir.rstrip("/"), generation,
-             null_value, files_per_batch, on_step, buckets)
+             null_value, files_per_batch, on_step, buckets, multi_line)
     r.begin()
     r.ingest()
     try:
@@ -370,23 +371,25 @@ def _run(spark, landing_dir, warehouse_dir, generation, null_value, files_per_ba
 
 def refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
             null_value: str = "", files_per_batch: int | None = None,
-            on_step: Callable[[str], None] | None = None, buckets: int = BUCKETS) -> DataFrame:
+            on_step: Callable[[str], None] | None = None, buckets: int = BUCKETS,
+            multi_line: bool = False) -> DataFrame:
     """Bring every table up to date with the files that arrived since last time.
 
     Returns one row per table with its row count.  A refresh that finds no
     new file writes nothing.  If a refresh stops part-way, running it again
     finishes the work; nothing has to be cleaned up by hand.  The first refresh
-    fixes the number of ``buckets`` of keyed tables; later ones keep it.
+    fixes the number of ``buckets`` of keyed tables; later ones keep it.  Values
+    may hold line breaks with ``multi_line``, which reads a file in one task.
     """
     gen = current_generation(spark, warehouse_dir.rstrip("/"))
     gen = 0 if gen is None else gen
-    _run(spark, landing_dir, warehouse_dir, gen, null_value, files_per_batch, on_step, buckets)
+    _run(spark, landing_dir, warehouse_dir, gen, null_value, files_per_batch, on_step, buckets, multi_line)
     return table_counts(spark, warehouse_dir)
 
 
 def full_rebuild(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
-                 null_value: str = "",
-                 on_step: Callable[[str], None] | None = None) -> DataFrame:
+                 null_value: str = "", on_step: Callable[[str], None] | None = None,
+                 multi_line: bool = False) -> DataFrame:
     """Rebuild every table from all delivered files, in one batch.
 
     The rebuild goes to a new generation with its own tables and progress
@@ -402,12 +405,13 @@ def full_rebuild(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
         gen = current + 1
     else:
         gen = last
-    _run(spark, landing_dir, warehouse_dir, gen, null_value, None, on_step)
+    _run(spark, landing_dir, warehouse_dir, gen, null_value, None, on_step, multi_line=multi_line)
     return table_counts(spark, warehouse_dir)
 
 
 def withdraw_file(spark: SparkSession, landing_dir: str, warehouse_dir: str, file_id: int, *,
-                  null_value: str = "", on_step: Callable[[str], None] | None = None) -> DataFrame:
+                  null_value: str = "", on_step: Callable[[str], None] | None = None,
+                  multi_line: bool = False) -> DataFrame:
     """Take a file back out of every table, as if it had never arrived.
 
     The withdrawal is recorded first, so that no refresh reads the file again.
@@ -428,7 +432,8 @@ def withdraw_file(spark: SparkSession, landing_dir: str, warehouse_dir: str, fil
         (spark.createDataFrame([(file_id, withdrawn[file_id])], WITHDRAWN_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{root}/_withdrawn"))
     if current < withdrawn[file_id]:
-        _run(spark, landing_dir, warehouse_dir, withdrawn[file_id], null_value, None, on_step)
+        _run(spark, landing_dir, warehouse_dir, withdrawn[file_id], null_value, None, on_step,
+             multi_line=multi_line)
     return table_counts(spark, warehouse_dir)
 
 

@@ -144,6 +144,15 @@ def test_file_with_reordered_columns_is_refused(spark, scratch):
         warehouse.refresh(spark, landing, wh, null_value=NULL)
 
 
+def test_values_with_line_breaks(spark, scratch):
+    landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
+    broken = [(*r[:13], "North\nWest", *r[14:]) for r in BATCH_0]
+    drop_file(landing, 1, "batch_0.csv", broken, T0)
+    warehouse.refresh(spark, landing, wh, null_value=NULL, multi_line=True)
+    rows = warehouse.read_table(spark, wh, "bronze_sales").collect()
+    assert len(rows) == len(broken) and {r["ship-state"] for r in rows} == {"North\nWest"}
+
+
 def test_files_outside_id_folders(spark, scratch):
     landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
     drop_file(landing, None, "batch_0.csv", BATCH_0, T0)
