@@ -26,6 +26,8 @@ SHARE = 1.5
 # Times a document may be used.
 MOST_USES = 2
 SLOT_BITS = 10
+# Put before the names of a document's own columns, so that they clash with no other.
+OWN = "own "
 SEED = 23
 
 
@@ -62,8 +64,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 
 def _queued(docs: DataFrame, source: str) -> DataFrame:
-    """Documents with their size and their place in the shuffled order."""
-    return (docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col(source).alias("source"),
+    """Documents with their size and their place in the shuffled order; their own columns begin with ``OWN``."""
+    return (docs.select(*[F.col(f"`{c}`").alias(OWN + c) for c in docs.columns], F.col("doc_id").alias("id"), F.col(source).alias("source"),
                         word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text", F.lit(SEED)).alias("place"))
                 .withColumns({"slot": F.shiftrightunsigned("place", 64 - SLOT_BITS), "queue": _queue()}))
 
@@ -75,7 +77,7 @@ def _queue() -> Column:
 
 def _planned(docs: DataFrame, source: str = "source", weights: tuple[int, ...] = WEIGHTS,
              share: float = SHARE, most_uses: int = MOST_USES) -> DataFrame:
-    """Each document as ``row``, with what the mix needs to know and how often it is used."""
+    """Each document, with what the mix needs to know and how often it is used."""
     queued = _queued(docs, source)
     slots = stored(queued.groupBy("source", "queue", "slot").agg(F.sum("size").alias("slot_size")), "mix-slots")
     sizes = slots.groupBy("source").agg(F.sum("slot_size").alias("source_size"))
@@ -96,8 +98,8 @@ def _planned(docs: DataFrame, source: str = "source", weights: tuple[int, ...] =
     budget = targets.agg(F.sum("target")).scalar()
     last = mixed.where(F.col("spent") + F.col("size") / 2 <= budget).agg(F.max(F.struct(*order))).scalar()
     uses = sum(F.coalesce(turn <= last, F.lit(False)).cast("int") for turn in turns)
-    return sent.select("row", "id", "size", "source_size", "target", F.when(F.col("size") > 0, uses).otherwise(0).alias("uses"),
-                       turns[0]["finish"].alias("finish"))
+    return sent.select(*[F.col(f"`{OWN}{c}`") for c in docs.columns], "id", "size", "source_size", "target",
+                       F.when(F.col("size") > 0, uses).otherwise(0).alias("uses"), turns[0]["finish"].alias("finish"))
 
 
 def plan_mix(docs: DataFrame, source: str = "source", **settings) -> DataFrame:
@@ -112,8 +114,11 @@ def plan_mix(docs: DataFrame, source: str = "source", **settings) -> DataFrame:
     ``settings`` are those of :func:`source_targets`.
     """
     added = ["size", "source_size", "target", "uses", "finish"]
-    return _planned(docs, source, **settings).select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added],
-                                                     *added)
+    return _planned(docs, source, **settings).select(*_own(docs, added), *added)
+
+
+def _own(docs: DataFrame, but: list[str]) -> list[Column]:
+    return [F.col(f"`{OWN}{c}`").alias(c) for c in docs.columns if c not in but]
 
 
 def mix(docs: DataFrame, source: str = "source", **settings) -> DataFrame:
@@ -127,4 +132,4 @@ def mix(docs: DataFrame, source: str = "source", **settings) -> DataFrame:
     uses = _planned(docs, source, **settings).where("uses > 0").select("*", use)
     return (uses.withColumn("finish", F.col("finish") + F.col("use") * F.col("source_size") / F.col("target"))
                 .orderBy("finish", "id", "use")
-                .select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in ("use", "finish")], "use", "finish"))
+                .select(*_own(docs, ["use", "finish"]), "use", "finish"))
