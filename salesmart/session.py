@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Settings every salesmart session should carry.  UTC keeps calendar dates of
@@ -53,3 +56,18 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/salesmart/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def open_shared(file: str) -> pa.NativeFile:
+    """A file named as Spark names it, opened for reading at any place."""
+    system, path = fs.FileSystem.from_uri(quote(file, safe="/:@"))
+    return system.open_input_file(path)
+
+
+def can_open(file: str) -> bool:
+    """Whether the file's store can be read other than by Spark's own readers."""
+    try:
+        open_shared(file).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True

@@ -11,12 +11,16 @@ at the start has been read.
 from __future__ import annotations
 
 import csv
+import io
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.session import can_open, open_shared, scratch_path
 from salesmart.sources.landing import REPORT_HEADER, report_schema
 
 # CSV dialect of the landing files: RFC 4180 quoting (a quote inside a quoted
@@ -33,14 +37,8 @@ CSV_OPTIONS = {
 BATCH_BYTES = 1 << 40
 
 
-def landing_header(spark: SparkSession, landing_dir: str) -> list[str]:
-    """Header names of the files in a landing folder, in file order.
-
-    Spark reads a single line (the first line of one file, which is its
-    header) and the driver parses that one line; nothing else is inferred.
-    File names are used as listed, so names with brackets or spaces are
-    safe.  An empty folder gives the report's standard header.
-    """
+def _first_line(spark: SparkSession, landing_dir: str) -> list[str]:
+    """Header of one file of a landing folder; of an empty folder, the report's own."""
     try:
         first = spark.read.text(landing_dir).select("value").limit(1).collect()
     except AnalysisException:
@@ -50,6 +48,56 @@ def landing_header(spark: SparkSession, landing_dir: str) -> list[str]:
     return next(csv.reader([first[0][0]], quotechar='"', doublequote=True))
 
 
+def landing_headers(spark: SparkSession, landing_dir: str) -> DataFrame | None:
+    """The header of every file in a landing folder: ``file, arrived_at, header``.
+
+    Tasks open the files and read their first line only.  Returns None for a folder
+    without files, and for a store that only Spark's own readers can open.
+    """
+    try:
+        files = (spark.read.format("binaryFile").load(landing_dir).where("length > 0")
+                      .select("path", F.col("_metadata.file_path").alias("file"),
+                              F.col("modificationTime").alias("arrived_at")))
+        some = files.first()
+    except AnalysisException:
+        return None
+    if some is None or not can_open(some["path"]):
+        return None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            headers = []
+            for path in batch.column("path").to_pylist():
+                with io.TextIOWrapper(open_shared(path), "utf-8", newline="") as lines:
+                    headers.append(next(csv.reader(lines), []))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("file"), batch.column("arrived_at"), pa.array(headers, pa.list_(pa.string()))],
+                names=["file", "arrived_at", "header"])
+
+    return files.mapInArrow(read, "file string, arrived_at timestamp, header array<string>")
+
+
+def _layouts(headers: DataFrame) -> list[list[str]]:
+    """The different headers of a folder's files, the one that came first leading."""
+    first = headers.groupBy("header").agg(F.min("arrived_at").alias("since"))
+    return [r["header"] for r in first.orderBy("since", "header").collect()]
+
+
+def _by_name(lines: DataFrame, headers: DataFrame, names: list[str], width: int, null_value: str) -> DataFrame:
+    """Lines read by position, with every value under the name its own file gives it."""
+    cell = lambda i: F.nullif(F.get("header", i), F.lit(null_value))
+    known = headers.select(F.col("file").alias("__file"), F.col("header").alias("__header"),
+                           F.transform(F.sequence(F.lit(0), F.lit(width - 1)), cell).alias("__as_read"))
+    values = F.array(*[F.col(f"_c{i}") for i in range(width)])
+    # a file that arrived after the headers were read is left to the next run
+    header = F.coalesce("__header", F.raise_error(F.concat(F.lit("no header is known of "), "__path")).cast("array<string>"))
+    named = [F.get("__values", (F.array_position("__known", F.lit(n)) - 1).cast("int")).alias(n) for n in names]
+    others = [c for c in lines.columns if c not in {f"_c{i}" for i in range(width)}]
+    return (lines.withColumn("__values", values).join(known, F.col("__path") == F.col("__file"), "left")
+                 .where(~F.col("__values").eqNullSafe(F.col("__as_read")))
+                 .withColumn("__known", header).select(*named, *others).drop("__path"))
+
+
 def _has_file_id_folders(spark: SparkSession, landing_dir: str) -> bool:
     """Whether files lie in ``file_id=<id>`` folders, as an empty folder's will."""
     try:
@@ -65,20 +113,35 @@ def landing_stream(spark: SparkSession, landing_dir: str, *, columns: list[str]
     """Stream the lines of new CSV files, raw headers, plus file metadata.
 
     Adds ``file_name`` (as delivered) and ``arrived_at`` (the file's
-    modification time).  Every file must have the header of the folder's
-    files (``columns`` overrides it); one whose columns are named or ordered
-    otherwise stops the query.  ``files_per_batch=1`` makes every micro-batch
-    one file, taken in arrival order; ``None`` takes as many new files as fit
-    in ``BATCH_BYTES``.  Large files are split over tasks, unless values may
-    hold line breaks (``multi_line``), in which case headers are not compared.
+    modification time).  Columns are matched by name: files may order them
+    differently, add some or lack some, and a column that a file lacks is NULL
+    there.  In such a folder a line that repeats its file's header is no data.
+    Naming the ``columns`` demands exactly those, in that order; a file with
+    another header then stops the query.  So does one in a store that only Spark
+    can open, where headers can't be read ahead.
+
+    ``files_per_batch=1`` makes every micro-batch one file, taken in arrival
+    order; ``None`` takes as many new files as fit in ``BATCH_BYTES``.  Large files
+    are split over tasks, unless values may hold line breaks (``multi_line``).
     """
-    schema = report_schema(columns or landing_header(spark, landing_dir))
+    headers = None if columns else landing_headers(spark, landing_dir)
+    layouts = [columns] if columns else _layouts(headers) if headers else [_first_line(spark, landing_dir)]
+    mixed = len(layouts) > 1
+    if mixed:
+        path = scratch_path(spark, "landing-headers")
+        headers.write.parquet(path)
+        headers = spark.read.parquet(path)
+        layouts = _layouts(headers)
+    names = list(dict.fromkeys(name for layout in layouts for name in layout))
+    width = max(map(len, layouts))
+    schema = report_schema([f"_c{i}" for i in range(width)] if mixed else names)
     in_folders = with_file_id and _has_file_id_folders(spark, landing_dir)
     if in_folders:
         schema = schema.add(T.StructField("file_id", T.LongType(), True))
     reader = (spark.readStream.format("csv").schema(schema).options(**CSV_OPTIONS)
+              .option("header", str(not mixed).lower())
               .option("multiLine", str(multi_line).lower())
-              .option("enforceSchema", str(multi_line).lower())
+              .option("enforceSchema", str(mixed or multi_line).lower())
               .option("nullValue", null_value)
               .option("maxFileAge", "36500d"))
     if files_per_batch:
@@ -90,8 +153,11 @@ def landing_stream(spark: SparkSession, landing_dir: str, *, columns: list[str]
         df = df.withColumn("file_id", F.lit(None).cast("long"))
     # Spark reports the file name URL-encoded; a literal plus must survive.
     name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
-    return df.select("*", name.alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("arrived_at"))
+    stamped = [name.alias("file_name"), F.col("_metadata.file_modification_time").alias("arrived_at")]
+    if not mixed:
+        return df.select("*", *stamped)
+    return _by_name(df.select("*", *stamped, F.col("_metadata.file_path").alias("__path")),
+                    headers, names, width, null_value)
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType,

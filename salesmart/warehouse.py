@@ -147,8 +147,15 @@ def _read_parts(spark: SparkSession, base: str, table: str, paths: Iterable[str]
     """Parts of a table as one DataFrame; an empty one if there are none."""
     paths = list(paths)
     if paths:
-        return spark.read.option("basePath", f"{base}/{table}").parquet(*paths).drop("write", "bucket")
-    return _define(table, silver(spark.read.parquet(f"{base}/bronze_sales").limit(0)))
+        # orders carry all columns of the report, which later files may add to
+        return (spark.read.option("basePath", f"{base}/{table}").option("mergeSchema", table == "orders_current")
+                     .parquet(*paths).drop("write", "bucket"))
+    return _define(table, silver(_bronze(spark, base).limit(0)))
+
+
+def _bronze(spark: SparkSession, base: str) -> DataFrame:
+    """The stored lines, with the columns of all files."""
+    return spark.read.option("mergeSchema", True).parquet(f"{base}/bronze_sales")
 
 
 @dataclass
@@ -212,7 +219,7 @@ class _Run:
                 raise
 
         path = f"{self.base}/bronze_sales"
-        q = (table_stream(self.spark, path, self.spark.read.parquet(path).schema)
+        q = (table_stream(self.spark, path, _bronze(self.spark, self.base).schema)
              .writeStream.foreachBatch(update).option("checkpointLocation", self.checkpoint("upkeep"))
              .trigger(availableNow=True).start())
         try:
@@ -338,7 +345,7 @@ def read_table(spark: SparkSession, warehouse_dir: str, table: str,
         raise ValueError(f"no refresh of {warehouse_dir} has completed yet")
     base = f"{root}/g{gen}"
     if table == "bronze_sales":
-        return spark.read.parquet(f"{base}/{table}")
+        return _bronze(spark, base)
     df = _read_parts(spark, base, table, [path for (g, name, _), (_, path) in parts.items() if (g, name) == (gen, table)])
     if exact or "TotalAmount" not in df.columns:
         return df

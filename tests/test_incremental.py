@@ -21,6 +21,7 @@ from salesmart.plans import analytics, star
 from salesmart.plans.layers import bronze, orders_current, silver
 from salesmart.plans.line_history import LINE_STATUS
 from salesmart.streaming import jobs
+from salesmart.streaming.files import landing_stream
 
 NULL = "\\N"
 
@@ -134,14 +135,40 @@ def test_first_delivery_without_lines(spark, scratch):
     assert_same_as_batch(spark, wh)
 
 
-def test_file_with_reordered_columns_is_refused(spark, scratch):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_files_with_reordered_columns(spark, scratch, multi_line):
     landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
     drop_file(landing, 1, "batch_0.csv", BATCH_0, T0)
+    warehouse.refresh(spark, landing, wh, null_value=NULL, multi_line=multi_line)
+    drop_file(landing, 2, "batch_1.csv", [r[::-1] for r in BATCH_1], T1, HEADER[::-1])
+    warehouse.refresh(spark, landing, wh, null_value=NULL, multi_line=multi_line)
+    assert_same_as_batch(spark, wh)
+
+
+def test_files_with_added_and_missing_columns(spark, scratch):
+    landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
+    drop_file(landing, 1, "batch_0.csv", BATCH_0, T0)
+    warehouse.refresh(spark, landing, wh, null_value=NULL)
+    drop_file(landing, 2, "batch_1.csv", [("gift", *r) for r in BATCH_1], T1, ["Order note", *HEADER])
     warehouse.refresh(spark, landing, wh, null_value=NULL)
-    swapped = [*HEADER[1::-1], *HEADER[2:]]
-    drop_file(landing, 2, "swapped.csv", [[r[1], r[0], *r[2:]] for r in BATCH_1], T1, swapped)
+    assert_same_as_batch(spark, wh)
+    note = lambda table: {(r["index"], r["Order_note"]) for r in warehouse.read_table(spark, wh, table).collect()}
+    lines = {(i, None) for i in range(6)} | {(i, "gift") for i in range(6, 9)}
+    assert note("bronze_sales") == lines and note("orders_current") < lines
+    # a later file without the new column and without the country
+    drop_file(landing, 3, "batch_2.csv", [("9", "A9", *BATCH_1[0][2:-1])], T1, HEADER[:-1])
+    warehouse.refresh(spark, landing, wh, null_value=NULL)
+    assert note("bronze_sales") == lines | {(9, None)}
+    last = warehouse.read_table(spark, wh, "orders_current").where("Order_ID = 'A9'").first()
+    assert last["ship-country"] is None and last["ship-state"] == "North" and last["Amount"] == 100.0
+
+
+def test_file_with_another_header_than_demanded_is_refused(spark, scratch):
+    landing = f"{scratch}/landing"
+    drop_file(landing, 2, "swapped.csv", [r[::-1] for r in BATCH_1], T1, HEADER[::-1])
+    stream = landing_stream(spark, landing, columns=HEADER, null_value=NULL)
     with pytest.raises(StreamingQueryException):
-        warehouse.refresh(spark, landing, wh, null_value=NULL)
+        jobs.drain(stream, f"{scratch}/checkpoint", f"{scratch}/lines")
 
 
 def test_values_with_line_breaks(spark, scratch):
