@@ -4,6 +4,11 @@ Each stage takes the session, the documents left by the stage before and the
 folder of the input tables, and returns the documents it keeps.  ``run`` writes
 every stage's result to the shared scratch folder, so a failed stage can be
 repeated from there and no stage is computed twice.
+
+A null text counts as an empty one: the classifier judges it by having no words, all
+texts without words are near duplicates of each other, and the mix leaves out the
+one that stays.  Repeated rows are near duplicates too, so one of them stays.  Columns
+beyond those the stages need pass through unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -27,8 +32,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that many sources share; ``n_chars`` follows the text."""
-    cleaned = line_dedup.remove_widespread_lines(docs)
-    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    cleaned = line_dedup.remove_widespread_lines(docs, counts=("__lines", "__removed_lines"))
+    length = F.when(F.col("__removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

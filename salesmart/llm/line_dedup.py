@@ -49,19 +49,21 @@ def widespread_lines(docs: DataFrame, site: str = "source", least_sites: int = L
         .where(F.col("sites") >= least_sites / NEAR), "line-spread")
     clear = spread.where(F.col("sites") >= least_sites * NEAR).select("line_hash", "first_id")
     near = spread.where(F.col("sites") < least_sites * NEAR).select("line_hash", "first_id")
-    exact = (lines.select("line_hash", "site").join(near, "line_hash")
-                  .groupBy("line_hash", "first_id", "site").agg(F.lit(1).alias("one"))
+    # a line is reduced to its distinct sites, which are few, before anything is joined
+    exact = (lines.select("line_hash", "site").distinct().join(near, "line_hash")
                   .groupBy("line_hash", "first_id").agg(F.count("site").alias("sites"))
                   .where(F.col("sites") >= least_sites).select("line_hash", "first_id"))
     return clear.unionByName(exact)
 
 
 def remove_widespread_lines(docs: DataFrame, site: str = "source",
-                            least_sites: int = LEAST_SITES) -> DataFrame:
+                            least_sites: int = LEAST_SITES,
+                            counts: tuple[str, str] = ("n_lines", "n_removed")) -> DataFrame:
     """``docs`` without boilerplate lines, plus how many lines there were and went.
 
     Needs ``doc_id``, ``text`` and the site column; all columns are kept, and
-    ``n_lines`` and ``n_removed`` count the non-blank lines.  Lines are compared
+    two columns count the non-blank lines before and the removed ones.  ``counts``
+    names them; columns of ``docs`` with these names are replaced.  Lines are compared
     without surrounding spaces.  A document may end up with an empty text; a null
     text stays null.  Rows without an id lose a widespread line if any document
     with an id holds it.  Repeated rows are treated alike.
@@ -78,8 +80,8 @@ def remove_widespread_lines(docs: DataFrame, site: str = "source",
     return (docs.withColumn("__row_key", F.xxhash64("doc_id", "text"))
                 .join(removed, "__row_key", "left")
                 .withColumns({
-                    "n_lines": F.coalesce(F.array_size(worded), F.lit(0)).cast("long"),
-                    "n_removed": F.when(changed, F.array_size(F.filter(worded, goes))).otherwise(0).cast("long"),
+                    counts[0]: F.coalesce(F.array_size(worded), F.lit(0)).cast("long"),
+                    counts[1]: F.when(changed, F.array_size(F.filter(worded, goes))).otherwise(0).cast("long"),
                     "text": F.when(changed, F.array_join(F.filter(all_lines, lambda line: ~goes(line)), "\n"))
                              .otherwise(F.col("text"))})
                 .drop("__row_key", "__removed"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from salesmart.session import scratch_path
 
-# Documents longer than this are not used for training (they are scored).
-TRAINING_CHARS = 200_000
+# Most characters that all texts of a training sample have together.
+TRAINING_CHARS = 32_000_000
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -46,19 +46,25 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column,
-                    limit: int, seed: int = 7) -> pa.Table:
+                    limit: int, chars: int = TRAINING_CHARS, seed: int = 7) -> pa.Table:
     """At most ``limit`` labelled texts, spread evenly over the ids.
 
     ``learn`` says which label rows may be learned from.  Labels without an id
     or a value are skipped; a document labelled twice takes the larger label.
+    Texts may have any length; if those chosen have more than ``chars``
+    characters together, the longest are left out until the rest fits.
     Returns ``text`` and ``label`` in a repeatable order.
     """
+    place = F.xxhash64("doc_id", F.lit(seed))
     chosen = (labels.where(learn & F.col("doc_id").isNotNull() & F.col(label).isNotNull())
                     .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-                    .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(limit))
+                    .orderBy(place, "doc_id").limit(limit))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # the chosen ids number at most ``limit``
-    return (texts.where(F.length("text") <= TRAINING_CHARS)
-                 .join(F.broadcast(chosen), "doc_id")
-                 .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", F.xxhash64("text"))
+    # the chosen ids number at most ``limit``, here and below
+    so_far = F.sum("size").over(Window.orderBy("size", place, "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    fitting = (texts.select("doc_id", F.length("text").alias("size")).join(F.broadcast(chosen), "doc_id")
+                    .groupBy("doc_id", "label").agg(F.sum("size").alias("size"))
+                    .withColumn("so_far", so_far).where(F.col("so_far") <= chars).select("doc_id", "label"))
+    return (texts.join(F.broadcast(fitting), "doc_id")
+                 .orderBy(place, "doc_id", F.xxhash64("text"))
                  .limit(limit).select("text", "label").toArrow())

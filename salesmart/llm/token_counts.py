@@ -11,15 +11,14 @@ so a very long file does not end up in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.tables import stored
+from salesmart.session import open_shared
 
 BLOCK_TOKENS = 1 << 20
 # Blocks scanned together in the second step of the prefix scan.
@@ -28,43 +27,24 @@ GROUP_BLOCKS = 4096
 TASK_BYTES = 128 << 20
 
 
-def _open(file: str) -> pa.NativeFile:
-    """A file named as Spark names it, opened for reading at any place."""
-    system, path = fs.FileSystem.from_uri(quote(file, safe="/:@"))
-    return system.open_input_file(path)
-
-
-def _opens(file: str) -> bool:
-    try:
-        _open(file).close()
-    except (OSError, pa.ArrowException):
-        return False
-    return True
-
-
 def read_token_blocks(spark: SparkSession, path: str, width: int = 2,
                       block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """The token files under a path as blocks: ``file, first_token, tokens``.
 
     ``width`` is the number of bytes of a token id.  Files may have any size: they
-    are listed, and every task reads its own blocks from the shared file system.
-    In a store that only Spark can open, files are read whole, up to 2 GB each.
+    are listed, and every task reads its own blocks from the shared file system,
+    which pyarrow must be able to open.
     """
     size = block_tokens * width
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     last = F.floor((F.col("length") - 1) / size)
     block = F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block")
     first_token = (F.col("block") * block_tokens).alias("first_token")
-    some = files.select("path").first()
-    if some and not _opens(some.path):
-        return (files.select("path", "content", block)
-                     .select(F.col("path").alias("file"), first_token,
-                             F.expr(f"substring(content, cast(block * {size} + 1 as int), {size})").alias("tokens")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, first in zip(batch.column("file").to_pylist(), batch.column("first_token").to_pylist()):
-                with _open(file) as opened:
+                with open_shared(file) as opened:
                     tokens = opened.read_at(size, first * width)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([file]), pa.array([first]), pa.array([tokens], pa.binary())],

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from salesmart.llm import (decontamination, line_dedup, mixing, quality_classifier, quality_rules, secrets,
-                           simhash, substring_dedup, token_counts, toxicity, words)
+                           simhash, substring_dedup, tables, token_counts, toxicity, words)
 
 
 def split(text):
@@ -118,6 +118,25 @@ def test_lines_on_many_sites_stay_once(spark, no_docs):
     assert line_dedup.remove_widespread_lines(no_docs).count() == 0
 
 
+def test_lines_near_the_limit_are_counted_exactly(spark):
+    """Lines on 1 to 25 sites, some on many documents of few sites, against a plain count."""
+    rows, sites = [], {}
+    for n in range(1, 26):
+        for kind, copies in [("once", 1), ("often", 4)]:
+            line = f"line {n} {kind}"
+            sites[line] = n
+            rows += [(line, f"site{(n + k) % 40}") for k in range(n) for _ in range(copies)] + [(line, None)]
+    docs = spark.createDataFrame([(i, text, site, "a", 5) for i, (text, site) in enumerate(rows)],
+                                 "doc_id long, text string, source string, n_lines string, size int")
+    first = {}
+    for i, (text, _) in enumerate(rows):
+        first.setdefault(text, i)
+    got = line_dedup.remove_widespread_lines(docs, least_sites=10, counts=("lines_before", "lines_gone")).collect()
+    assert {(r.doc_id, r.lines_gone) for r in got} == {
+        (i, int(sites[text] >= 10 and first[text] != i)) for i, (text, _) in enumerate(rows)}
+    assert {r.n_lines for r in got} == {"a"}
+
+
 def test_mix_equals_a_queue(spark):
     """Documents one by one, from the source whose next one finishes first."""
     rows = [(i, "w " * (1 + i * 37 % 50), "abcd"[min(i % 7, 3)]) for i in range(300)]
@@ -332,18 +351,15 @@ def test_short_items_leak_as_whole_words(spark):
     assert sorted(r.doc_id for r in decontamination.remove_leaking(frame, items).collect()) == [2, 3]
 
 
-@pytest.mark.parametrize("opens", [True, False])
-def test_token_files_are_read_in_blocks(spark, tmp_path, monkeypatch, opens):
+def test_token_files_are_read_in_blocks(spark, tmp_path, monkeypatch):
     ids = np.arange(1000, dtype="<u2")
     ids.tofile(tmp_path / "a b%.bin")
     monkeypatch.setattr(token_counts, "TASK_BYTES", 500)
-    if opens:  # no file is small enough to be read whole
-        spark.conf.set("spark.sql.sources.binaryFile.maxLength", "100")
-    else:
-        monkeypatch.setattr(token_counts, "_opens", lambda file: False)
+    # no file is small enough to be read whole
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "100")
     try:
         blocks = token_counts.read_token_blocks(spark, str(tmp_path), block_tokens=300)
-        assert blocks.rdd.getNumPartitions() == (4 if opens else 1)
+        assert blocks.rdd.getNumPartitions() == 4
         got = {r.first_token: bytes(r.tokens) for r in blocks.collect()}
     finally:
         spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
@@ -368,3 +384,14 @@ def test_near_copies_without_ids_leave_one(spark, texts):
     frame = spark.createDataFrame([(None, body), (None, near), (None, "another text")], "doc_id long, text string")
     left = [r.text for r in simhash.keep_one_per_group(frame).collect()]
     assert len(left) == 2 and "another text" in left
+
+
+def test_training_sample_is_bounded_by_its_characters(spark):
+    rows = [(i, "x" * (10 * i)) for i in range(10)] + [(20, "y" * 300_000), (21, None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, quality int")
+    lengths = lambda **bound: sorted(len(t) for t in tables.labelled_sample(
+        texts, labels, "quality", F.lit(True), 100, **bound).column("text").to_pylist())
+    assert lengths() == sorted(len(t or "") for _, t in rows)
+    assert lengths(chars=450) == [0, 0, *range(10, 100, 10)]
+    assert lengths(chars=449) == [0, 0, *range(10, 90, 10)]
