@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # The five rules on typed bronze rows.  A blank id passes rule 1: only NULL
@@ -40,6 +40,21 @@ def failed_rule_names(rules: Mapping[str, str] = SALES_RULES) -> Column:
         *[F.when(~ok, F.lit(name)) for name, ok in passes.items()]))
 
 
+def rule_counts(rules: Mapping[str, str] = SALES_RULES) -> list[Column]:
+    """Aggregates with the rows that pass and fail each rule.
+
+    They serve an aggregation as well as ``DataFrame.observe``, which takes them
+    while rows are on their way to a table; see :func:`observed_counts`.
+    """
+    return [F.count_if(met).alias(f"{rule}__{name}") for rule, ok in rule_passes(rules).items()
+            for name, met in (("passed", ok), ("failed", ~ok))]
+
+
+def observed_counts(row: Row, rules: Mapping[str, str] = SALES_RULES) -> dict[str, tuple[int, int]]:
+    """Passed and failed rows by rule, from one observed row of :func:`rule_counts`."""
+    return {rule: (row[f"{rule}__passed"], row[f"{rule}__failed"]) for rule in rules}
+
+
 def rule_metrics(df: DataFrame, rules: Mapping[str, str] = SALES_RULES,
                  group_by: Sequence[str] = ()) -> DataFrame:
     """Passed and failed counts per rule (and per group, if given).
@@ -47,12 +62,7 @@ def rule_metrics(df: DataFrame, rules: Mapping[str, str] = SALES_RULES,
     One aggregation computes every rule at once (partial aggregation on the
     map side); the result is then unpivoted to one row per rule.
     """
-    passes = rule_passes(rules)
-    aggs = []
-    for name, ok in passes.items():
-        aggs.append(F.count_if(ok).alias(f"{name}__passed"))
-        aggs.append(F.count_if(~ok).alias(f"{name}__failed"))
-    wide = df.groupBy(*group_by).agg(*aggs)
+    wide = df.groupBy(*group_by).agg(*rule_counts(rules))
     stacked = F.explode(F.array(*[
         F.struct(F.lit(name).alias("rule"),
                  F.col(f"{name}__passed").alias("passed"),

@@ -55,7 +55,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.quality import SALES_RULES, flag_rows, rule_metrics
+from salesmart.operators.quality import SALES_RULES, flag_rows, observed_counts, rule_counts, rule_metrics
 from salesmart.plans import analytics, star
 from salesmart.plans.layers import bronze, orders_current, silver
 from salesmart.plans.line_history import LINE_STATUS
@@ -169,6 +169,7 @@ class _Run:
     on_step: Callable[[str], None] | None
     buckets: int
     multi_line: bool = False
+    on_quality: Callable[[dict[str, tuple[int, int]]], None] | None = None
     parts: Parts = field(default_factory=dict)
 
     @property
@@ -199,10 +200,16 @@ class _Run:
         withdrawn = list(_withdrawals(self.spark, self.root))
         if withdrawn:
             raw = raw.where(F.col("file_id").isNull() | ~F.col("file_id").isin(withdrawn))
-        q = (bronze(raw, keep_file_name=True).writeStream.format("parquet")
+        lines = bronze(raw, keep_file_name=True)
+        if self.on_quality:
+            lines = lines.observe("quality", *rule_counts())
+        q = (lines.writeStream.format("parquet")
              .option("checkpointLocation", self.checkpoint("bronze_sales"))
              .trigger(availableNow=True).start(f"{self.base}/bronze_sales"))
         q.awaitTermination()
+        for batch in q.recentProgress if self.on_quality else []:
+            if "quality" in batch.observedMetrics:
+                self.on_quality(observed_counts(batch.observedMetrics["quality"]))
 
     def upkeep(self) -> None:
         """New bronze rows -> all other tables, one batch at a time."""
@@ -362,9 +369,9 @@ def table_counts(spark: SparkSession, warehouse_dir: str,
 
 
 def _run(spark, landing_dir, warehouse_dir, generation, null_value, files_per_batch,
-         on_step, buckets=BUCKETS, multi_line=False) -> None:
+         on_step, buckets=BUCKETS, multi_line=False, on_quality=None) -> None:
     r = _Run(spark, landing_dir.rstrip("/"), warehouse_dir.rstrip("/"), generation,
-             null_value, files_per_batch, on_step, buckets, multi_line)
+             null_value, files_per_batch, on_step, buckets, multi_line, on_quality)
     r.begin()
     r.ingest()
     try:
@@ -379,7 +386,8 @@ def _run(spark, landing_dir, warehouse_dir, generation, null_value, files_per_ba
 def refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
             null_value: str = "", files_per_batch: int | None = None,
             on_step: Callable[[str], None] | None = None, buckets: int = BUCKETS,
-            multi_line: bool = False) -> DataFrame:
+            multi_line: bool = False,
+            on_quality: Callable[[dict[str, tuple[int, int]]], None] | None = None) -> DataFrame:
     """Bring every table up to date with the files that arrived since last time.
 
     Returns one row per table with its row count.  A refresh that finds no
@@ -387,10 +395,15 @@ def refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str, *,
     finishes the work; nothing has to be cleaned up by hand.  The first refresh
     fixes the number of ``buckets`` of keyed tables; later ones keep it.  Values
     may hold line breaks with ``multi_line``, which reads a file in one task.
+
+    ``on_quality`` is told how many new lines pass and fail each quality rule, once
+    for each batch of files.  They are counted while the lines are written, and told
+    before any other table changes: raising an error there keeps bad files out of the
+    reports until the next refresh.  Spark remembers the last 100 batches of a run.
     """
     gen = current_generation(spark, warehouse_dir.rstrip("/"))
     gen = 0 if gen is None else gen
-    _run(spark, landing_dir, warehouse_dir, gen, null_value, files_per_batch, on_step, buckets, multi_line)
+    _run(spark, landing_dir, warehouse_dir, gen, null_value, files_per_batch, on_step, buckets, multi_line, on_quality)
     return table_counts(spark, warehouse_dir)
 
 

@@ -171,6 +171,18 @@ def test_file_with_another_header_than_demanded_is_refused(spark, scratch):
         jobs.drain(stream, f"{scratch}/checkpoint", f"{scratch}/lines")
 
 
+def test_quality_is_counted_while_lines_are_written(spark, scratch):
+    landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
+    told = []
+    for file_id, rows, stamp in [(1, BATCH_0, T0), (2, BATCH_1, T1)]:
+        drop_file(landing, file_id, f"batch_{file_id}.csv", rows, stamp)
+        warehouse.refresh(spark, landing, wh, null_value=NULL, on_quality=told.append)
+        stored = warehouse.quality_metrics(spark, wh).where(F.col("file_id") == file_id).collect()
+        assert told[-1] == {r["rule"]: (r["passed"], r["failed"]) for r in stored}
+    warehouse.refresh(spark, landing, wh, null_value=NULL, on_quality=told.append)
+    assert len(told) == 2
+
+
 def test_values_with_line_breaks(spark, scratch):
     landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
     broken = [(*r[:13], "North\nWest", *r[14:]) for r in BATCH_0]
