@@ -1,141 +1,135 @@
 """Remove long passages that an earlier document already holds.
 
-The corpus is cut into reference blocks, ranges of document ids.  Every block is
-indexed: it lists the hash of each run of ``min_words`` consecutive words it
-holds.  The lists are shuffled by hash, so a run of words finds the first block
-that holds it wherever that block is, and each block learns which of its runs an
-earlier block has.  Every run of words of a document is looked up, so no
-duplicated run is missed, and runs that overlap or touch are joined to a factor.
-The factors are the duplicate spans; the runs in one may come from different
-earlier documents.
-
-What is shuffled is the text once, one 64-bit hash per distinct run of words of
-a block, and the hashes found in earlier blocks.  A passage that very many
-documents share costs one hash per block, not one per document.
+Every document is parsed into factors, stretches that can be copied from a document
+with a smaller id, and the words between them, which stay.  A factor is at least
+``min_words`` long; it is followed word by word for as long as one source has the
+next ``min_words`` words too.  Runs of words across the end of a factor are looked
+up like all others, so no repeated run is missed where the source changes.
+
+The documents are dealt into blocks of a few megabytes, and sources are found
+wherever they are in two steps.  First each block lists its anchors: of the short
+runs inside ``min_words`` consecutive words, the one with the smallest hash.  Equal
+passages have equal anchors, and neighbouring ones mostly share theirs, so these
+are about a quarter of the words.  Only where an anchor occurs again, the runs of
+``min_words`` words themselves are listed, and the first document of each is found.
+
+What is shuffled is the text once, the anchors, and the runs of repeated passages:
+rows in proportion to the text.  A passage that very many documents share costs one
+row per block, not one per document.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import covered, filled, hash_vocabulary, split_words, window_hashes
+from salesmart.llm.words import Words, covered, filled, hash_vocabulary, split_words, window_hashes
 
 # Text per block; a task holds one block with its hashes in memory.
 BLOCK_BYTES = 8 << 20
 NO_ID = np.iinfo(np.int64).max
+# Odd multiplier that turns the hashes of words into a second, independent set.
+SECOND = np.uint64(0xD6E8FEB86659FD93)
+ANCHORS = "block long, anchor long, times long"
+RUNS = "block long, run long, run_check long, first_id long, last_id long"
 PARSED = ("doc_id long, n_words long, kept_text string, "
-          "factors array<struct<first_word: long, n_words: long>>")
-
-
-def _ids(table: pa.Table) -> np.ndarray:
-    """Document ids, a null one greater than any other."""
-    return np.asarray(table.column("doc_id").fill_null(NO_ID), dtype=np.int64)
+          "factors array<struct<first_word: long, n_words: long, source_id: long>>")
 
 
-def _runs(table: pa.Table, width: int):
+def _hashed_words(table: pa.Table) -> tuple[Words, np.ndarray]:
     words = split_words(filled(table.column("text")))
-    hashes = hash_vocabulary(words.vocabulary)[words.codes]
-    return words, *window_hashes(hashes, words.offsets, width)
-
-
-def _index_block(table: pa.Table, width: int, buckets: int) -> pa.Table:
-    """The distinct runs of words of a block, a row for each bucket of hashes."""
-    _, _, hashes = _runs(table, width)
-    hashes = np.unique(hashes)
-    # sorted hashes fall into buckets as ranges
-    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    cuts = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [len(hashes)]])
-    cuts = cuts if len(hashes) else cuts[:1]
-    block = table.column("block")[0].as_py()
-    return pa.table({
-        "bucket": pa.array(bucket[cuts[:-1]].astype(np.int64)),
-        "block": pa.array(np.full(len(cuts) - 1, block, np.int64)),
-        "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
-
-
-def _find_earlier(table: pa.Table, blocks: int) -> pa.Table:
-    """For each block of a bucket, its hashes that an earlier block has too."""
-    lists = [np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()]
-    block = np.repeat(np.asarray(table.column("block")), [len(x) for x in lists])
-    hashes = np.concatenate(lists)
-    rank = np.minimum(block, blocks)  # blocks of documents without id are never earlier
-    order = np.lexsort((rank, hashes))
-    hashes, block, rank = hashes[order], block[order], rank[order]
-    opens = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-    first = rank[np.maximum.accumulate(np.where(opens, np.arange(len(hashes)), 0))]
-    later = rank > first
-    hashes, block = hashes[later], block[later]
-    order = np.argsort(block, kind="stable")
-    hashes, block = hashes[order], block[order]
-    cuts = np.concatenate([[0], np.flatnonzero(np.diff(block)) + 1, [len(block)]])
-    cuts = cuts if len(block) else cuts[:1]
-    return pa.table({
-        "block": pa.array(block[cuts[:-1]].astype(np.int64)),
-        "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
-
-
-def _earlier_in_block(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Which runs also start in a document of the block with a smaller id."""
-    order = np.lexsort((ids, hashes))
-    sorted_hashes, sorted_ids = hashes[order], ids[order]
-    opens = np.concatenate([[True], sorted_hashes[1:] != sorted_hashes[:-1]])
-    first = sorted_ids[np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))]
-    found = np.empty(len(order), bool)
-    found[order] = sorted_ids > first
-    return found
-
-
-def _factor(table: pa.Table, earlier: pa.Table, width: int) -> pa.Table:
-    """Factor the documents of a block and keep the words outside the factors."""
-    words, starts, hashes = _runs(table, width)
-    total, ids, offsets = len(words.codes), _ids(table), words.offsets
-    duplicate = np.zeros(total, bool)
-    if len(starts):
-        known = np.sort(np.concatenate(
-            [np.frombuffer(x, np.uint64) for x in earlier.column("hashes").to_pylist()]
-            or [np.empty(0, np.uint64)]))
-        found = _earlier_in_block(hashes, np.repeat(ids, np.diff(offsets))[starts])
-        if len(known):
-            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            found |= known[at] == hashes
-        duplicate = covered(starts[found], width, total)
+    return words, hash_vocabulary(words.vocabulary)[words.codes]
+
+
+def _ids(table: pa.Table, offsets: np.ndarray) -> np.ndarray:
+    """The document id of every word, a null one greater than any other."""
+    return np.repeat(np.asarray(table.column("doc_id").fill_null(NO_ID), dtype=np.int64), np.diff(offsets))
+
+
+def _anchors(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of ``width`` words start, and the smallest hash of a short run in each."""
+    short = width // 2 + 1
+    at, found = window_hashes(hashes, offsets, short)
+    by_word = np.zeros(len(hashes), np.uint64)
+    by_word[at] = found
+    starts = at[at + width <= np.repeat(offsets[1:], np.diff(offsets))[at]]
+    lowest = by_word[starts]
+    for shift in range(1, width - short + 1):
+        np.minimum(lowest, by_word[starts + shift], out=lowest)
+    return starts, lowest
+
+
+def _runs(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where runs of ``width`` words start, and two 64-bit hashes of each."""
+    starts, run = window_hashes(hashes, offsets, width)
+    other = (hashes ^ (hashes >> np.uint64(31))) * SECOND
+    return starts, run, window_hashes(other ^ (other >> np.uint64(29)), offsets, width)[1]
+
+
+def _list_anchors(table: pa.Table, width: int) -> pa.Table:
+    """The distinct anchors of a block and how many places have each."""
+    words, hashes = _hashed_words(table)
+    starts, anchors = _anchors(hashes, words.offsets, width)
+    # one place is the anchor of several runs in a row
+    opens = np.ones(len(starts), bool)
+    opens[1:] = (anchors[1:] != anchors[:-1]) | (starts[1:] != starts[:-1] + 1)
+    found, times = np.unique(anchors[opens], return_counts=True)
+    return pa.table({"block": pa.array(np.full(len(found), table.column("block")[0].as_py(), np.int64)),
+                     "anchor": pa.array(found.view(np.int64)), "times": pa.array(times.astype(np.int64))})
+
+
+def _list_runs(table: pa.Table, shared: pa.Table, width: int) -> pa.Table:
+    """The distinct runs of a block around shared anchors, with their smallest and greatest document."""
+    words, hashes = _hashed_words(table)
+    _, anchors = _anchors(hashes, words.offsets, width)
+    near = np.isin(anchors, np.asarray(shared.column("anchor"), dtype=np.int64).view(np.uint64))
+    starts, run, check = _runs(hashes, words.offsets, width)
+    run, check, ids = run[near], check[near], _ids(table, words.offsets)[starts[near]]
+    order = np.lexsort((ids, check, run))
+    run, check, ids = run[order], check[order], ids[order]
+    edge = np.ones(len(run) + 1, bool)
+    edge[1:-1] = (run[1:] != run[:-1]) | (check[1:] != check[:-1])
+    first, last = np.flatnonzero(edge[:-1]), np.flatnonzero(edge[1:])
+    return pa.table({"block": pa.array(np.full(len(first), table.column("block")[0].as_py(), np.int64)),
+                     "run": pa.array(run[first].view(np.int64)), "run_check": pa.array(check[first].view(np.int64)),
+                     "first_id": pa.array(ids[first]), "last_id": pa.array(ids[last])})
+
+
+def _parse(table: pa.Table, earlier: pa.Table, width: int) -> pa.Table:
+    """Parse the documents of a block into factors and keep the words outside them."""
+    words, hashes = _hashed_words(table)
+    offsets, total = words.offsets, len(words.codes)
+    copied, source = np.zeros(total, bool), np.zeros(total, np.int64)
+    if earlier.num_rows:
+        starts, run, check = _runs(hashes, offsets, width)
+        known, known_check, known_source = (np.asarray(earlier.column(name), dtype=np.int64)
+                                            for name in ("run", "run_check", "source_id"))
+        order = np.argsort(known.view(np.uint64))
+        at = order[np.minimum(np.searchsorted(known.view(np.uint64), run, sorter=order), len(known) - 1)]
+        found = ((known[at] == run.view(np.int64)) & (known_check[at] == check.view(np.int64))
+                 & (known_source[at] < _ids(table, offsets)[starts]))
+        starts, sources = starts[found], known_source[at][found]
+        copied = covered(starts, width, total)
+        # a word belongs to the first run over it, so a factor ends before the next one begins
+        inside = np.flatnonzero(copied)
+        source[inside] = sources[np.searchsorted(starts, inside - width + 1)]
     texts, factors = [], []
     vocabulary = np.array(words.vocabulary.to_pylist(), dtype=object)
     for begin, end in zip(offsets, offsets[1:]):
-        span = duplicate[begin:end]
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], span, [False]]).astype(np.int8)))
-        factors.append([{"first_word": int(a), "n_words": int(b - a)}
-                        for a, b in zip(edges[::2], edges[1::2])])
+        span, origin = copied[begin:end], source[begin:end]
+        edge = np.ones(end - begin + 1, bool)
+        edge[1:-1] = (span[1:] != span[:-1]) | (origin[1:] != origin[:-1])
+        cuts = np.flatnonzero(edge)
+        factors.append([{"first_word": int(a), "n_words": int(b - a), "source_id": int(origin[a])}
+                        for a, b in zip(cuts, cuts[1:]) if span[a]])
         texts.append(" ".join(vocabulary[words.codes[begin:end][~span]]))
     return pa.table({
         "doc_id": table.column("doc_id"), "n_words": pa.array(np.diff(offsets)),
         "kept_text": pa.array(texts, pa.string()),
-        "factors": pa.array(factors, pa.list_(pa.struct([("first_word", pa.int64()),
-                                                         ("n_words", pa.int64())])))})
-
-
-def _block_of(doc_id: Column, text: Column, bounds: list[int]) -> Column:
-    """Number of the id range of a document; those without id are spread by text.
-
-    The sorted bounds are searched in two steps, among every ``step``-th bound
-    and then among those that follow it.
-    """
-    blocks = len(bounds) + 1
-    at = F.lit(0)
-    if bounds:
-        step = math.isqrt(len(bounds)) + 1
-        longs = lambda values: F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
-        below = lambda some: F.array_size(F.filter(some, lambda bound: bound <= doc_id))
-        part = below(longs(bounds[::step]))
-        inner = F.slice(longs(bounds), (part - 1) * step + 1, F.lit(step))
-        at = F.when(part == 0, 0).otherwise((part - 1) * step + below(inner))
-    return F.when(doc_id.isNull(), blocks + F.pmod(F.xxhash64(text), F.lit(blocks))) \
-            .otherwise(at).cast("long")
+        "factors": pa.array(factors, pa.list_(pa.struct([(name, pa.int64()) for name in
+                                                         ("first_word", "n_words", "source_id")])))})
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 13,
@@ -145,24 +139,25 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13,
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns one
     row per document: ``doc_id``, ``n_words`` before removal, ``kept_text`` (the
     kept words joined by one space) and ``factors`` (first word and length of
-    each duplicate span).  Runs are judged on the given texts.  A null text has
-    no words.  A document without id comes after all others and is never a
-    source for another; rows that share an id are not sources for each other.
-    Word runs are compared by 64-bit hashes.
+    each duplicate span, and the smallest document that has the runs in it).  Runs
+    are judged on the given texts.  A null text has no words.  A document without
+    id comes after all others and is never a source for another; rows that share an
+    id are not sources for each other.  Runs are compared by 128-bit hashes.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                          F.coalesce("text", F.lit("")).alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
-    marks = [i / blocks for i in range(1, blocks)]
-    bounds = source.agg(F.percentile_approx("doc_id", marks, 100 * blocks)).first()[0] if marks else []
-    bounds = sorted(set(bounds or []))
-    blocked = source.select(_block_of(F.col("doc_id"), F.col("text"), bounds).alias("block"),
+    blocked = source.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("long").alias("block"),
                             "doc_id", "text")
-    indexed = blocked.groupBy("block").applyInArrow(
-        lambda table: _index_block(table, min_words, blocks),
-        "bucket long, block long, hashes binary")
-    earlier = indexed.groupBy("bucket").applyInArrow(
-        lambda table: _find_earlier(table, len(bounds) + 1), "block long, hashes binary")
-    return (blocked.groupBy("block").cogroup(earlier.groupBy("block"))
-                   .applyInArrow(lambda table, known: _factor(table, known, min_words), PARSED))
+    texts = blocked.groupBy("block")
+    # a window over an anchor or run holds at most one row per block
+    anchors = texts.applyInArrow(lambda table: _list_anchors(table, min_words), ANCHORS)
+    shared = (anchors.withColumn("times", F.sum("times").over(Window.partitionBy("anchor")))
+                     .where("times > 1").select("block", "anchor"))
+    runs = texts.cogroup(shared.groupBy("block")).applyInArrow(
+        lambda table, known: _list_runs(table, known, min_words), RUNS)
+    earlier = (runs.withColumn("source_id", F.min("first_id").over(Window.partitionBy("run", "run_check")))
+                   .where("source_id < last_id").select("block", "run", "run_check", "source_id"))
+    return texts.cogroup(earlier.groupBy("block")).applyInArrow(
+        lambda table, known: _parse(table, known, min_words), PARSED)

@@ -101,9 +101,22 @@ def test_repeated_passages(spark, docs, no_docs, block_bytes):
     assert sorted((str(r.doc_id), r.n_words, r.kept_text) for r in got) == sorted(expected)
     for r in got:
         assert r.n_words - sum(f.n_words for f in r.factors) == len(split(r.kept_text))
+        ends = [f.first_word + f.n_words for f in r.factors]
+        assert all(end <= f.first_word for end, f in zip(ends, r.factors[1:]))
+        assert all(f.source_id < order(r.doc_id) for f in r.factors)
     assert substring_dedup.remove_repeated_passages(no_docs, 5, block_bytes).count() == 0
 
 
+def test_factors_name_the_first_document_of_each_stretch(spark):
+    a, b, c = ([f"{x}{i}" for i in range(20)] for x in "abc")
+    docs = [(1, a), (2, b), (3, c[:4] + a + b + c[4:]), (4, a[10:] + b[:3]), (None, b)]
+    frame = spark.createDataFrame([(i, " ".join(words)) for i, words in docs], "doc_id long, text string")
+    got = {r.doc_id: [tuple(f) for f in r.factors]
+           for r in substring_dedup.remove_repeated_passages(frame, 5, 100).collect()}
+    # the four runs of document 4 that cross from a to b are first in document 3
+    assert got == {1: [], 2: [], 3: [(4, 20, 1), (24, 20, 2)], 4: [(0, 10, 1), (10, 3, 3)], None: [(0, 20, 2)]}
+
+
 def test_lines_on_many_sites_stay_once(spark, no_docs):
     rows = [(i, f"own {i}\n shared \n\nrare" if i < 3 else f"own {i}\nshared", f"site{i}") for i in range(30)]
     rows += [(50, None, "site1"), (51, "", None), (None, "shared", "site2"), (3, "own 3\nshared", "site3")]
