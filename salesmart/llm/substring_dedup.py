@@ -33,7 +33,7 @@ NO_ID = np.iinfo(np.int64).max
 # Odd multiplier that turns the hashes of words into a second, independent set.
 SECOND = np.uint64(0xD6E8FEB86659FD93)
 ANCHORS = "block long, anchor long, times long"
-RUNS = "block long, run long, run_check long, first_id long, last_id long"
+RUNS = "run long, run_check long, first_id long, several boolean, block long"
 PARSED = ("doc_id long, n_words long, kept_text string, "
           "factors array<struct<first_word: long, n_words: long, source_id: long>>")
 
@@ -81,7 +81,11 @@ def _list_anchors(table: pa.Table, width: int) -> pa.Table:
 
 
 def _list_runs(table: pa.Table, shared: pa.Table, width: int) -> pa.Table:
-    """The distinct runs of a block around shared anchors, with their smallest and greatest document."""
+    """The distinct runs of a block around shared anchors.
+
+    Each comes with its smallest document and whether it has several.  The rows of a document
+    follow each other, which packs their equal columns well in the shuffle.
+    """
     words, hashes = _hashed_words(table)
     _, anchors = _anchors(hashes, words.offsets, width)
     near = np.isin(anchors, np.asarray(shared.column("anchor"), dtype=np.int64).view(np.uint64))
@@ -92,9 +96,12 @@ def _list_runs(table: pa.Table, shared: pa.Table, width: int) -> pa.Table:
     edge = np.ones(len(run) + 1, bool)
     edge[1:-1] = (run[1:] != run[:-1]) | (check[1:] != check[:-1])
     first, last = np.flatnonzero(edge[:-1]), np.flatnonzero(edge[1:])
-    return pa.table({"block": pa.array(np.full(len(first), table.column("block")[0].as_py(), np.int64)),
-                     "run": pa.array(run[first].view(np.int64)), "run_check": pa.array(check[first].view(np.int64)),
-                     "first_id": pa.array(ids[first]), "last_id": pa.array(ids[last])})
+    several = ids[last] > ids[first]
+    by_document = np.lexsort((several, ids[first]))
+    first, several = first[by_document], several[by_document]
+    return pa.table({"run": pa.array(run[first].view(np.int64)), "run_check": pa.array(check[first].view(np.int64)),
+                     "first_id": pa.array(ids[first]), "several": pa.array(several),
+                     "block": pa.array(np.full(len(first), table.column("block")[0].as_py(), np.int64))})
 
 
 def _parse(table: pa.Table, earlier: pa.Table, width: int) -> pa.Table:
@@ -103,13 +110,12 @@ def _parse(table: pa.Table, earlier: pa.Table, width: int) -> pa.Table:
     offsets, total = words.offsets, len(words.codes)
     copied, source = np.zeros(total, bool), np.zeros(total, np.int64)
     if earlier.num_rows:
-        starts, run, check = _runs(hashes, offsets, width)
-        known, known_check, known_source = (np.asarray(earlier.column(name), dtype=np.int64)
-                                            for name in ("run", "run_check", "source_id"))
-        order = np.argsort(known.view(np.uint64))
-        at = order[np.minimum(np.searchsorted(known.view(np.uint64), run, sorter=order), len(known) - 1)]
-        found = ((known[at] == run.view(np.int64)) & (known_check[at] == check.view(np.int64))
-                 & (known_source[at] < _ids(table, offsets)[starts]))
+        starts, run = window_hashes(hashes, offsets, width)
+        known = np.asarray(earlier.column("run"), dtype=np.int64).view(np.uint64)
+        order = np.argsort(known)
+        known, known_source = known[order], np.asarray(earlier.column("source_id"), dtype=np.int64)[order]
+        at = np.minimum(np.searchsorted(known, run), len(known) - 1)
+        found = (known[at] == run) & (known_source[at] < _ids(table, offsets)[starts])
         starts, sources = starts[found], known_source[at][found]
         copied = covered(starts, width, total)
         # a word belongs to the first run over it, so a factor ends before the next one begins
@@ -142,7 +148,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13,
     each duplicate span, and the smallest document that has the runs in it).  Runs
     are judged on the given texts.  A null text has no words.  A document without
     id comes after all others and is never a source for another; rows that share an
-    id are not sources for each other.  Runs are compared by 128-bit hashes.
+    id are not sources for each other.  Runs of different blocks are compared by 128-bit
+    hashes; half of each finds the repeated runs again in their own block.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                          F.coalesce("text", F.lit("")).alias("text"))
@@ -158,6 +165,6 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13,
     runs = texts.cogroup(shared.groupBy("block")).applyInArrow(
         lambda table, known: _list_runs(table, known, min_words), RUNS)
     earlier = (runs.withColumn("source_id", F.min("first_id").over(Window.partitionBy("run", "run_check")))
-                   .where("source_id < last_id").select("block", "run", "run_check", "source_id"))
+                   .where("several or source_id < first_id").select("run", "source_id", "block"))
     return texts.cogroup(earlier.groupBy("block")).applyInArrow(
         lambda table, known: _parse(table, known, min_words), PARSED)
