@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import scratch_path
+
 
 def misra_gries_summarizer(k: int, column: str):
     """A ``mapInPandas`` function that reduces a partition to at most k counts.
@@ -55,13 +57,16 @@ def heavy_hitters(df: DataFrame, item: Column, share: float, error: float) -> Da
 
     Every item whose true count is at least ``share * N`` is returned, no
     item below ``(share - error) * N`` is, and each estimate is at most
-    ``error * N`` below the true count.
+    ``error * N`` below the true count.  The rows are read once, when this is
+    called; their summary is kept in the shared scratch folder.
     """
     k = int(1.0 / error) + 1
     items = df.select(item.cast("string").alias("item"))
     summaries = items.mapInPandas(misra_gries_summarizer(k, "item"),
                                   "item string, count long, total boolean")
-    merged = summaries.groupBy("item", "total").agg(F.sum("count").alias("est"))
+    path = scratch_path(df.sparkSession, "heavy-hitters")
+    summaries.groupBy("item", "total").agg(F.sum("count").alias("est")).write.parquet(path)
+    merged = df.sparkSession.read.schema("item string, total boolean, est long").parquet(path)
     n = merged.where("total").agg(F.sum("est")).scalar()
     return (merged.where(~F.col("total") & (F.col("est") >= F.lit(share - error) * n))
                   .select("item", F.col("est").cast("double").alias("est")))
