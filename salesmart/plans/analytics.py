@@ -24,6 +24,7 @@ from salesmart.operators.quality import SALES_RULES, failed_rule_names, rule_met
 from salesmart.operators.topk import top_k_per_group
 from salesmart.plans.layers import UNKNOWN_ORDER_ID, UNKNOWN_SKU
 from salesmart.plans.star import DIMENSIONS, FACT_KEY_COLUMN, fact_keys
+from salesmart.session import scratch_path
 
 
 def _c(name: str) -> Column:
@@ -140,50 +141,30 @@ def amount_percentiles_by_category(lines: DataFrame, accuracy: int = 10_000) ->
                          F.col("__q")[1].alias("p90"), F.col("__q")[2].alias("p99")))
 
 
-def exact_median_amount_by_category(lines: DataFrame, accuracy: int = 100_000,
-                                    half_width: float = 0.0005) -> DataFrame:
+def exact_median_amount_by_category(lines: DataFrame) -> DataFrame:
     """The amount at rank ceil(n/2) per category, exactly, with bounded groups.
 
-    1. One aggregation gives each category's size and two approximate
-       quantiles just below and above the median (a mergeable sketch).
-    2. A second aggregation counts the rows below that band and inside it.
-       If the median rank falls inside, only the band's rows can hold the
-       median; otherwise (a sketch miss, possible only for tiny categories)
-       the whole category is ranked.
-    3. The candidate rows are counted per distinct amount and ranked with a
-       running count, offset by the rows below the band.
-
-    A category holding a third of all rows thus sends only about
-    ``2 * half_width`` of its rows, further reduced to distinct amounts, to
-    the one task that ranks them.
+    Lines are counted per distinct amount, and the amounts are dealt into ranges,
+    which are kept in the shared scratch folder.  The sizes of the ranges tell which
+    one holds a category's median; only that range is ranked, so no task sees
+    more than one range however large a category is.
     """
-    base = lines.where(F.col("Category").isNotNull()).select("Category", "Amount")
-    q = F.percentile_approx("Amount", [0.5 - half_width, 0.5 + half_width], accuracy)
-    stats = (base.groupBy("Category")
-                 .agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
-                 .select("Category", "n", F.col("__q")[0].alias("__lo"),
-                         F.col("__q")[1].alias("__hi")))
-    tagged = base.join(stats, "Category")
-    in_band = (F.col("Amount") >= F.col("__lo")) & (F.col("Amount") <= F.col("__hi"))
-    place = (tagged.groupBy("Category", "n", "__lo", "__hi")
-                   .agg(F.count_if(F.col("Amount") < F.col("__lo")).alias("__below"),
-                        F.count_if(in_band).alias("__inside"))
-                   .withColumn("__t", F.ceil(F.col("n") / 2))
-                   .withColumn("__hit", (F.col("__below") < F.col("__t"))
-                               & (F.col("__t") <= F.col("__below") + F.col("__inside")))
-                   .withColumn("__target", F.col("__t") - F.when(F.col("__hit"), F.col("__below"))
-                               .otherwise(F.lit(0))))
-    candidates = (tagged.join(place.select("Category", "__hit", "__target"), "Category")
-                        .where(~F.col("__hit") | in_band))
-    counts = candidates.groupBy("Category", "n", "__target", "Amount").agg(
-        F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("Category").orderBy("Amount").rowsBetween(
-        Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("__cum", F.sum("c").over(w))
-    hit = ranked.where((F.col("__cum") >= F.col("__target"))
-                       & (F.col("__cum") - F.col("c") < F.col("__target")))
-    return hit.select("Category", F.col("n").cast("bigint").alias("n"),
-                      F.col("Amount").alias("median_amount"))
+    path = scratch_path(lines.sparkSession, "median-ranges")
+    (lines.where(F.col("Category").isNotNull())
+          .groupBy("Category", "Amount").agg(F.count(F.lit(1)).alias("c"))
+          .repartitionByRange("Category", "Amount").withColumn("range", F.spark_partition_id())
+          .write.parquet(path))
+    counts = lines.sparkSession.read.parquet(path)
+    category = Window.partitionBy("Category")  # a row per range
+    holding = (counts.groupBy("Category", "range").agg(F.sum("c").alias("inside"))
+                     .withColumn("n", F.sum("inside").over(category))
+                     .withColumn("upto", F.sum("inside").over(category.orderBy("range")))
+                     .withColumn("target", F.ceil(F.col("n") / 2) - F.col("upto") + F.col("inside"))
+                     .where("target between 1 and inside").select("Category", "range", "n", "target"))
+    ranked = (counts.join(holding, ["Category", "range"])
+                    .withColumn("rank", F.sum("c").over(category.orderBy("Amount"))))
+    return (ranked.where("target between rank - c + 1 and rank")
+                  .select("Category", F.col("n").cast("bigint").alias("n"), F.col("Amount").alias("median_amount")))
 
 
 # ---------------------------------------------------------------- baskets

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.jobs import batch
@@ -146,13 +147,20 @@ def test_basket_pairs_support(spark, small_dir):
     assert got == expected
 
 
-def test_exact_median_with_a_hot_category_and_tiny_ones(spark):
+@pytest.mark.parametrize("coalesce", ["true", "false"])  # one range, and several for the hot category
+def test_exact_median_with_a_hot_category_and_tiny_ones(spark, coalesce):
     rng = random.Random(11)
     rows = [("hot", round(rng.uniform(-50, 5000), 2)) for _ in range(30000)]
     rows += [("one", 7.0), ("two", 3.0), ("two", 1.0), ("ties", 2.0), ("ties", 2.0), ("ties", 9.0)]
     df = spark.createDataFrame(rows, "Category string, Amount double")
-    got = {r["Category"]: (r["n"], r["median_amount"])
-           for r in analytics.exact_median_amount_by_category(df).collect()}
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, coalesce)
+    try:
+        got = {r["Category"]: (r["n"], r["median_amount"])
+               for r in analytics.exact_median_amount_by_category(df).collect()}
+    finally:
+        spark.conf.set(setting, before)
     for cat in {c for c, _ in rows}:
         v = sorted(a for c, a in rows if c == cat)
         assert got[cat] == (len(v), v[math.ceil(len(v) / 2) - 1])
