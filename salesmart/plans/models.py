@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import MISSING_DATE, REJECTED_STATUSES, utc_date
 from salesmart.plans.layers import lines_current
+from salesmart.session import scratch_path
 
 # Order attributes the classifier may use: categorical and numeric.  Quantity,
 # amount and currency are left out, as they are blanked when an order is cancelled.
 CATEGORICAL = ["Category", "Size", "Fulfilment", "Sales_Channel_", "ship-service-level",
                "B2B", "ship-state"]
 NUMERIC = ["promotions", "lateness"]
+# Columns of a line that features, label and result are made of.
+RISK_COLUMNS = ["index", "Order_ID", "Date", "Status", *CATEGORICAL, "promotion-ids", "file_id", "ingestion_timestamp"]
 
 
 def _c(name: str) -> Column:
@@ -63,8 +66,13 @@ def cancellation_risk(lines: DataFrame, train_before) -> DataFrame:
 
     Returns the scored lines with the known outcome, the predicted
     probability of ending cancelled or returned, and the predicted class.
+
+    Fitting and scoring read the features several times, so these are kept in the
+    shared scratch folder; the lines themselves are read and shuffled once.
     """
-    data = risk_features(lines)
+    path = scratch_path(lines.sparkSession, "risk-features")
+    risk_features(lines).write.parquet(path)
+    data = lines.sparkSession.read.parquet(path)
     train = data.where(F.col("ingestion_timestamp") < train_before)
     new = data.where(F.col("ingestion_timestamp") >= train_before)
     fitted = risk_pipeline().fit(train)
