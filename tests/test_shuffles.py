@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from golden import delivered
+
 from salesmart.jobs import batch
+from salesmart.plans import star
+from salesmart.plans.layers import bronze, silver
+from salesmart.plans.line_history import LINE_STATUS
 
 
 def plan(df) -> str:
@@ -12,3 +17,10 @@ def plan(df) -> str:
 def test_risk_model_shuffles_the_lines_once(spark, small_dir):
     scored = batch.cancellation_risk_model(spark, small_dir)
     assert scored.inputFiles() and all("risk-features" in file for file in scored.inputFiles())
+
+
+def test_history_shuffles_events_once(spark):
+    events = LINE_STATUS.events(silver(bronze(delivered(spark)))).localCheckpoint()
+    assert plan(LINE_STATUS.history(events)).count("Exchange hashpartitioning") == 1
+    assert plan(star.PRODUCT.history(star.PRODUCT.events(silver(bronze(delivered(spark)))).localCheckpoint())).count(
+        "Exchange hashpartitioning") == 1
