@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import datetime
+import gzip
 import os
 
 import pytest
@@ -107,6 +108,22 @@ def files_by_bucket(spark, wh: str, table: str) -> dict[str, set[str]]:
     return found
 
 
+def test_compressed_files_and_events_that_stay(spark, scratch):
+    landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
+    events_of = lambda: {path for (_, table, _), (_, path) in warehouse._parts(spark, wh).items() if table == "events_dim_product"}
+    for file_id, rows, stamp, header in ((1, BATCH_0, T0, HEADER), (2, [r[::-1] for r in BATCH_1], T1, HEADER[::-1])):
+        drop_file(scratch, file_id, "plain.csv", rows, stamp, header)
+        folder = f"{landing}/file_id={file_id}"
+        os.makedirs(folder)
+        with open(f"{scratch}/file_id={file_id}/plain.csv", "rb") as plain, gzip.open(f"{folder}/packed.csv.gz", "wb") as packed:
+            packed.write(plain.read())
+        os.utime(f"{folder}/packed.csv.gz", (os.path.getmtime(plain.name),) * 2)
+        before = events_of()
+        warehouse.refresh(spark, landing, wh, null_value=NULL)
+        assert before < events_of()
+    assert_same_as_batch(spark, wh)
+
+
 def test_batch_that_was_published_is_not_added_again(spark, scratch, monkeypatch):
     landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
     drop_file(landing, 1, "batch_0.csv", BATCH_0, T0)
