@@ -27,9 +27,14 @@ def status_transition_counts(silver_rows: DataFrame) -> DataFrame:
 
     Identical rows within one file count once.  Each line's deliveries are
     ordered by stamp, then file, then the whole row; a line has about as many
-    rows as deliveries that hold it.
+    rows as deliveries that hold it.  Columns behind the status can't change the
+    result, as rows that agree up to there have the same status and stand together.
+    They are neither read nor shuffled.
     """
-    rows = silver_rows.where(F.col("index").isNotNull()).distinct()
+    deciding = silver_rows.columns[:silver_rows.columns.index("Status") + 1]
+    rows = (silver_rows.where(F.col("index").isNotNull())
+                       .select(*[F.col(f"`{c}`") for c in dict.fromkeys([*deciding, "ingestion_timestamp", "file_id"])])
+                       .repartition("index").distinct())
     order = [F.col("ingestion_timestamp").asc(), F.col("file_id").asc(),
              *whole_row_order(rows, descending=False)]
     in_order = Window.partitionBy("index").orderBy(*order)

@@ -24,3 +24,8 @@ def test_history_shuffles_events_once(spark):
     assert plan(LINE_STATUS.history(events)).count("Exchange hashpartitioning") == 1
     assert plan(star.PRODUCT.history(star.PRODUCT.events(silver(bronze(delivered(spark)))).localCheckpoint())).count(
         "Exchange hashpartitioning") == 1
+
+
+def test_status_transitions_leave_long_columns_unread(spark, small_dir):
+    text = plan(batch.status_transition_counts(spark, small_dir))
+    assert "order_id" in text and "promotion_ids" not in text
