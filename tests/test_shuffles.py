@@ -29,3 +29,10 @@ def test_history_shuffles_events_once(spark):
 def test_status_transitions_leave_long_columns_unread(spark, small_dir):
     text = plan(batch.status_transition_counts(spark, small_dir))
     assert "order_id" in text and "promotion_ids" not in text
+
+
+def test_promotion_usage_sorts_lines_after_the_shuffle_only(spark, small_dir):
+    text = plan(batch.promotion_code_usage(spark, small_dir))
+    assert "promotion_ids" in text and "b2b" not in text
+    # plans are printed from the last step to the first
+    assert "Sort [" in text and "Sort [" not in text.split("Exchange hashpartitioning(index")[1]
