@@ -36,3 +36,8 @@ def test_promotion_usage_sorts_lines_after_the_shuffle_only(spark, small_dir):
     assert "promotion_ids" in text and "b2b" not in text
     # plans are printed from the last step to the first
     assert "Sort [" in text and "Sort [" not in text.split("Exchange hashpartitioning(index")[1]
+
+
+def test_duplicate_lines_are_grouped_without_whole_lines(spark, small_dir):
+    grouped = [step for step in plan(batch.duplicate_line_report(spark, small_dir)).splitlines() if "Aggregate(" in step]
+    assert grouped and not any("promotion_ids" in step for step in grouped)
