@@ -58,8 +58,9 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.quality import SALES_RULES, flag_rows, observed_counts, rule_counts, rule_metrics
 from salesmart.plans import analytics, star
-from salesmart.plans.layers import bronze, orders_current, silver, with_date_parts
+from salesmart.plans.layers import UNKNOWN_ORDER_ID, bronze, orders_current, silver, with_date_parts
 from salesmart.plans.line_history import LINE_STATUS
+from salesmart.session import with_settings
 from salesmart.streaming.files import as_named, landing_stream, table_stream
 
 TABLES = ("bronze_sales", "orders_current", "sales_summary", "dim_product",
@@ -69,8 +70,16 @@ HISTORIES = (*star.DIMENSIONS, LINE_STATUS)
 # Buckets of a keyed table.  A large warehouse wants many: a bucket is what a
 # delivery rewrites at least, and a task reads it whole.
 BUCKETS = 16
+# Orders are long rows, so their buckets are made smaller: a first delivery puts at most
+# so many lines into one, which a task can sort in memory.
+ORDER_LINES = 600_000
+# Bytes of stored lines that a task reads; they take some twenty times as much in memory.
+READ_BYTES = 16 << 20
+# Buckets of orders that are settled at the same time.
+SETTLED_AT_ONCE = 32
 GENERATION = "__generation__"
 BUCKET_COUNT = "__buckets__"
+ORDER_BUCKET_COUNT = "__order_buckets__"
 WITHDRAWN_SCHEMA = "file_id long, generation int"
 PARTS_SCHEMA = "generation int, table string, part long, batch long, path string, committed_at timestamp"
 
@@ -244,6 +253,18 @@ class _Run:
     def bucket(self, *key: Column) -> Column:
         return F.pmod(F.hash(*key), F.lit(self.buckets))
 
+    def order_buckets(self, rows: DataFrame) -> int:
+        """The number of buckets of orders, which the first lines of a generation fix."""
+        fixed = [part for _, table, part in self.parts if table == ORDER_BUCKET_COUNT]
+        if fixed:
+            return fixed[0]
+        count = self.buckets
+        if not any(table == "orders_current" for _, table, _ in self.parts):
+            lines = rows.count()
+            while lines > count * ORDER_LINES:
+                count *= 2
+        return count
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Write the parts that a batch of bronze files changes, then publish them together.
 
@@ -252,28 +273,32 @@ class _Run:
         files = [r["file"] for r in batch.distinct().collect()]
         if not files:
             return
-        new_rows = self.spark.read.schema(_bronze(self.spark, self.base).schema).parquet(*files)
+        reader = with_settings(self.spark, {"spark.sql.files.maxPartitionBytes": str(READ_BYTES)}).read
+        new_rows = reader.schema(_bronze(self.spark, self.base).schema).parquet(*files)
         # the quality rules look at values as delivered, all else at the filled ones
         flagged = silver(flag_rows(new_rows))
         rows = flagged.drop(*SALES_RULES)
-        keys = {dim.name: (dim.fact_key(), dim.null_key) for dim in HISTORIES} | {
-            "orders_current": (F.col("Order_ID"), True), "sales_summary": (F.col("Date"), True)}
+        order_buckets = self.order_buckets(new_rows)
+        order_bucket = F.pmod(F.hash("Order_ID"), F.lit(order_buckets))
+        keys = {dim.name: (self.bucket(dim.fact_key()), dim.fact_key() if not dim.null_key else F.lit(0)) for dim in HISTORIES} | {
+            "orders_current": (order_bucket, F.lit(0)), "sales_summary": (self.bucket(F.col("Date")), F.lit(0))}
         # at most one number for each bucket
         touched = flagged.agg(F.count("*").alias("lines"), *[
-            F.collect_set(F.when(F.lit(null_key) | key.isNotNull(), self.bucket(key))).alias(name)
-            for name, (key, null_key) in keys.items()]).first()
+            F.collect_set(F.when(needed.isNotNull(), bucket)).alias(name)
+            for name, (bucket, needed) in keys.items()]).first()
         if touched["lines"]:
             new = self.together({
                 **{dim.name: partial(self.history, dim, rows, batch_id, touched[dim.name]) for dim in HISTORIES},
                 "dim_time": lambda: self.dates(rows, batch_id),
                 "sales_summary": lambda: self.summary(rows, batch_id, touched["sales_summary"]),
-                "orders_current": lambda: self.orders(rows, batch_id, touched["orders_current"]),
+                "orders_current": lambda: self.orders(rows, batch_id, order_bucket, touched["orders_current"]),
                 "quality_metrics": lambda: self.write(
                     "quality_metrics", _quality(flagged, {rule: rule for rule in SALES_RULES}), batch_id)})
             self.step("fact_sales")
             new |= self.facts(rows, batch_id, new)
             self.step("sales_totals")
             new |= self.totals(batch_id, new)
+            new[self.generation, ORDER_BUCKET_COUNT, order_buckets] = (-1, "")
             _publish(self.spark, self.root, new)
             self.parts |= new
 
@@ -324,10 +349,30 @@ class _Run:
         both = self.stored("sales_summary", buckets).unionByName(analytics.exact_summary(rows))
         return self.write("sales_summary", analytics.add_summaries(both), batch_id, self.bucket(F.col("Date")), buckets)
 
-    def orders(self, rows: DataFrame, batch_id: int, buckets: list[int]) -> Parts:
-        both = self.stored("orders_current", buckets).unionByName(rows, allowMissingColumns=True)
-        latest = with_date_parts(orders_current(both.drop("Year", "Month", "Day")))
-        return self.write("orders_current", latest, batch_id, self.bucket(F.col("Order_ID")), buckets)
+    def orders(self, rows: DataFrame, batch_id: int, bucket: Column, buckets: list[int]) -> Parts:
+        """Settle the latest row of each order, one bucket in one task.
+
+        Whole rows take several times more room in a shuffle than in a table.  So the
+        new ones are written to their buckets by the tasks that read them, and each
+        bucket is then read by itself, with the rows stored before.
+        """
+        lines = rows.drop("Year", "Month", "Day")
+        # lines without an id are one order, of which the latest will do
+        nameless = F.col("Order_ID") == UNKNOWN_ORDER_ID
+        lines = lines.where(~nameless).unionByName(orders_current(lines.where(nameless)))
+        delivered = self.write("orders_current", lines, batch_id, bucket, buckets)
+        folder = self.folder("orders_current", batch_id)
+
+        def settle(key: tuple[int, str, int]) -> Parts:
+            paths = [parts[key][1] for parts in (self.parts, delivered) if key in parts]
+            both = self.spark.read.schema(lines.schema).parquet(*paths).coalesce(1)
+            path = f"{folder}/bucket={key[2]}"
+            with_date_parts(orders_current(both)).write.parquet(path)
+            return {key: (batch_id, path)}
+
+        with ThreadPoolExecutor(SETTLED_AT_ONCE) as pool:
+            running = [pool.submit(inheritable_thread_target(self.spark)(settle), key) for key in delivered]
+            return {key: state for done in running for key, state in done.result().items()}
 
     def stored(self, table: str, parts: Iterable[int] | None, new: Parts | None = None) -> DataFrame:
         """Some parts of a table (all if None), with those that this batch has written."""
@@ -336,10 +381,14 @@ class _Run:
         return _read_parts(self.spark, self.base, table, [
             path for (_, name, part), (_, path) in known.items() if name == table and (wanted is None or part in wanted)])
 
+    def folder(self, table: str, batch_id: int) -> str:
+        """A fresh folder for what a batch writes to a table."""
+        return f"{self.base}/{table}/write={batch_id:09d}-{uuid.uuid4().hex[:8]}"
+
     def write(self, table: str, df: DataFrame, batch_id: int, bucket: Column | None = None,
               buckets: Iterable[int] = (), by: str | None = None, part: int | None = None) -> Parts:
         """Write buckets of a table to a fresh folder, or else a part for the batch; return the new parts."""
-        folder = f"{self.base}/{table}/write={batch_id:09d}-{uuid.uuid4().hex[:8]}"
+        folder = self.folder(table, batch_id)
         if bucket is None:
             (df.write.partitionBy(by) if by else df.write).parquet(folder)
             try:

@@ -108,6 +108,25 @@ def files_by_bucket(spark, wh: str, table: str) -> dict[str, set[str]]:
     return found
 
 
+def test_orders_are_settled_without_a_shuffle(spark, scratch, monkeypatch):
+    landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
+    settled = []
+
+    def noted(rows):
+        latest = orders_current(rows)
+        if any("/orders_current/" in file for file in latest.inputFiles()):
+            settled.append(latest._jdf.queryExecution().executedPlan().toString())
+        return latest
+    monkeypatch.setattr(warehouse, "orders_current", noted)
+    monkeypatch.setattr(warehouse, "ORDER_LINES", 1)
+    for file_id, rows, stamp in ((1, BATCH_0, T0), (2, BATCH_1, T1)):
+        drop_file(landing, file_id, f"batch_{file_id}.csv", rows, stamp)
+        warehouse.refresh(spark, landing, wh, null_value=NULL, buckets=1)
+    assert settled and not any("Exchange" in plan for plan in settled)
+    assert len(files_by_bucket(spark, wh, "orders_current")) > 1  # more lines than one bucket takes
+    assert_same_as_batch(spark, wh)
+
+
 def test_compressed_files_and_events_that_stay(spark, scratch):
     landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
     events_of = lambda: {path for (_, table, _), (_, path) in warehouse._parts(spark, wh).items() if table == "events_dim_product"}
