@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -173,23 +174,37 @@ def fact_keys(silver_rows: DataFrame) -> DataFrame:
         F.col("Qty"), F.col("Amount"))
 
 
+def unresolved_keys(keys: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:
+    """The different keys of fact lines that no open dimension version has: ``column, key``.
+
+    Each key is looked up once, however many lines carry it.
+    """
+    dims = [dim for dim in DIMENSIONS if dim.name in histories]
+    used = F.explode(F.array(*[F.struct(F.lit(FACT_KEY_COLUMN[dim.name]).alias("column"), F.col(FACT_KEY_COLUMN[dim.name]).alias("key"))
+                               for dim in dims]))
+    known = [current_versions(histories[dim.name]).select(F.lit(FACT_KEY_COLUMN[dim.name]).alias("column"), _col(dim.key).alias("key"))
+             for dim in dims]
+    return (keys.select(used.alias("used")).select("used.*").where("key IS NOT NULL").distinct()
+                .join(reduce(DataFrame.unionAll, known), ["column", "key"], "left_anti"))
+
+
 def resolve_fact(keys: DataFrame, histories: dict[str, DataFrame],
-                 dates: DataFrame | None = None) -> DataFrame:
+                 dates: DataFrame | None = None, unresolved: DataFrame | None = None) -> DataFrame:
     """Keep fact lines whose keys all match an open dimension version.
 
-    Dimensions only contribute their key, so each lookup is a left semi join:
-    it can never multiply fact rows.  Spark picks broadcast or sort-merge per
-    join from the measured size of each open-version set; nothing is forced,
-    because the product and location dimensions grow with the data.
+    Lines are dropped by the keys that match none, which are few or none at all,
+    while the product and location dimensions grow with the data.  Given the
+    ``unresolved`` keys as a stored table, Spark sees that they are few and sends
+    them to the lines; otherwise they are found here.  No lookup can multiply fact rows.
     """
     fact = keys
+    unresolved = unresolved if unresolved is not None else unresolved_keys(keys, histories)
     for dim in DIMENSIONS:
         if dim.name not in histories:
             continue
         col = FACT_KEY_COLUMN[dim.name]
-        open_keys = current_versions(histories[dim.name]).select(
-            F.col(dim.key).alias(col))
-        fact = fact.join(open_keys, col, "left_semi")
+        unknown = unresolved.where(F.col("column") == col).select(F.col("key").alias(col))
+        fact = fact.where(F.col(col).isNotNull()).join(unknown, col, "left_anti")
     if dates is not None:
         fact = fact.join(dim_time(dates).select("TimeKey"), "TimeKey", "left_semi")
     return fact.select(*FACT_COLUMNS)

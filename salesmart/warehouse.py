@@ -332,7 +332,10 @@ class _Run:
     def facts(self, rows: DataFrame, batch_id: int, new: Parts) -> Parts:
         """The batch's lines whose keys match an open version, those of this batch included."""
         histories = {dim.name: self.stored(dim.name, None, new) for dim in star.DIMENSIONS}
-        fact = star.resolve_fact(star.fact_keys(rows), histories).join(
+        keys = star.fact_keys(rows)
+        # stored first, so that Spark knows how few they are and leaves the lines where they are
+        [(_, unresolved)] = self.write("unresolved_keys", star.unresolved_keys(keys, histories), batch_id).values()
+        fact = star.resolve_fact(keys, histories, unresolved=self.spark.read.parquet(unresolved)).join(
             self.stored("dim_time", None, new).select("TimeKey"), "TimeKey", "left_semi")
         months = fact.select(*star.FACT_COLUMNS, star.sale_month().alias("SaleMonth"))
         return self.write("fact_sales", months, batch_id, by="SaleMonth")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from golden import delivered
+from pyspark.sql import functions as F
 
 from salesmart.jobs import batch
 from salesmart.plans import star
@@ -41,3 +42,20 @@ def test_promotion_usage_sorts_lines_after_the_shuffle_only(spark, small_dir):
 def test_duplicate_lines_are_grouped_without_whole_lines(spark, small_dir):
     grouped = [step for step in plan(batch.duplicate_line_report(spark, small_dir)).splitlines() if "Aggregate(" in step]
     assert grouped and not any("promotion_ids" in step for step in grouped)
+
+
+def test_fact_lines_are_not_shuffled_for_large_dimensions(spark, scratch):
+    line = silver(bronze(delivered(spark))).where("SKU IS NOT NULL").limit(1).drop("SKU")
+    lines = spark.range(20000).select(F.concat(F.lit("SKU-"), F.col("id")).alias("SKU")).crossJoin(line)
+    star.dimension_history(star.PRODUCT, lines).where("SKU != 'SKU-7'").write.parquet(f"{scratch}/products")
+    histories = {star.PRODUCT.name: spark.read.parquet(f"{scratch}/products")}
+    keys = star.fact_keys(lines)
+    star.unresolved_keys(keys, histories).write.parquet(f"{scratch}/unresolved")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")  # bytes, fewer than the products take
+    try:
+        fact = star.resolve_fact(keys, histories, unresolved=spark.read.parquet(f"{scratch}/unresolved"))
+        assert "hashpartitioning" not in plan(fact)
+        assert fact.count() == 19999
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
