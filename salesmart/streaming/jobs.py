@@ -9,6 +9,7 @@ exactly once even if the job is stopped and rerun.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -82,10 +83,14 @@ def new_landing_lines(spark: SparkSession, landing_dir: str, checkpoint: str,
 
 
 def new_table_rows(spark: SparkSession, table_dir: str, checkpoint: str,
-                   output_dir: str) -> DataFrame:
-    """Rows appended to a stored table since the previous run, once each."""
+                   output_dir: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Rows appended to a stored table since the previous run, once each.
+
+    Naming the ``columns`` that are needed keeps the others from being read and written.
+    """
     schema = spark.read.parquet(table_dir).schema
-    return drain(table_stream(spark, table_dir, schema), checkpoint, output_dir)
+    rows = table_stream(spark, table_dir, schema)
+    return drain(rows.select(*[F.col(f"`{c}`") for c in columns or rows.columns]), checkpoint, output_dir)
 
 
 def _per_hour(rows: DataFrame) -> DataFrame:
