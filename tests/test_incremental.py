@@ -124,6 +124,7 @@ def test_orders_are_settled_without_a_shuffle(spark, scratch, monkeypatch):
         warehouse.refresh(spark, landing, wh, null_value=NULL, buckets=1)
     assert settled and not any("Exchange" in plan for plan in settled)
     assert len(files_by_bucket(spark, wh, "orders_current")) > 1  # more lines than one bucket takes
+    assert len(os.listdir(f"{wh}/g0/orders_current")) == 2  # one folder for each refresh
     assert_same_as_batch(spark, wh)
 
 
