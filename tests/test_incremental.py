@@ -303,6 +303,16 @@ def test_new_files_are_read_once(spark, scratch):
     assert padded["order_id"] == " A3 " and padded["fulfilment"] is None
 
 
+def test_new_table_rows_store_the_named_columns_only(spark, scratch):
+    found = []
+    for run in (1, 2):
+        spark.createDataFrame([(run, "long text")], "id int, `ship-city` string").write.mode("append").parquet(f"{scratch}/table")
+        rows = jobs.new_table_rows(spark, f"{scratch}/table", f"{scratch}/checkpoint", f"{scratch}/run{run}", ["id"])
+        found.append([tuple(r) for r in rows.collect()])
+        assert spark.read.parquet(*rows.inputFiles()).columns == ["id"]
+    assert found == [[(1,)], [(2,)]]
+
+
 def test_reports_on_stored_tables_equal_batch_reports(spark, scratch):
     from salesmart.jobs import warehouse_reports
     from salesmart.plans import reports
