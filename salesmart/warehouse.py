@@ -75,6 +75,9 @@ BUCKETS = 16
 ORDER_LINES = 600_000
 # Bytes of stored lines that a task reads; they take some twenty times as much in memory.
 READ_BYTES = 16 << 20
+# Lines of a bronze file at most.  Tasks can't share the lines that a file holds in one
+# group, so that a longer one would be sorted whole by one task.
+FILE_LINES = 400_000
 # Buckets of orders that are settled at the same time.
 SETTLED_AT_ONCE = 32
 GENERATION = "__generation__"
@@ -215,7 +218,7 @@ class _Run:
         lines = bronze(raw, keep_file_name=True)
         if self.on_quality:
             lines = lines.observe("quality", *rule_counts())
-        q = (lines.writeStream.format("parquet")
+        q = (lines.writeStream.format("parquet").option("maxRecordsPerFile", FILE_LINES)
              .option("checkpointLocation", self.checkpoint("bronze_sales"))
              .trigger(availableNow=True).start(f"{self.base}/bronze_sales"))
         q.awaitTermination()
@@ -273,8 +276,7 @@ class _Run:
         files = [r["file"] for r in batch.distinct().collect()]
         if not files:
             return
-        reader = with_settings(self.spark, {"spark.sql.files.maxPartitionBytes": str(READ_BYTES)}).read
-        new_rows = reader.schema(_bronze(self.spark, self.base).schema).parquet(*files)
+        new_rows = self.spark.read.schema(_bronze(self.spark, self.base).schema).parquet(*files)
         # the quality rules look at values as delivered, all else at the filled ones
         flagged = silver(flag_rows(new_rows))
         rows = flagged.drop(*SALES_RULES)
@@ -447,6 +449,7 @@ def _run(spark, landing_dir, warehouse_dir, generation, null_value, files_per_ba
         spark.read.parquet(f"{r.base}/bronze_sales")
     except AnalysisException:
         return
+    r.spark = with_settings(spark, {"spark.sql.files.maxPartitionBytes": str(READ_BYTES)})
     r.upkeep()
     if current_generation(spark, r.root) != generation:
         _publish(spark, r.root, {(generation, GENERATION, 0): (-1, r.base)})

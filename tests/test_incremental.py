@@ -128,6 +128,27 @@ def test_orders_are_settled_without_a_shuffle(spark, scratch, monkeypatch):
     assert_same_as_batch(spark, wh)
 
 
+def test_tasks_of_a_refresh_read_few_lines_each(spark, scratch, monkeypatch):
+    landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
+    limits = set()
+
+    def noted(session, *args, **kwargs):
+        limits.add(session.conf.get("spark.sql.files.maxPartitionBytes"))
+        return read_parts(session, *args, **kwargs)
+    read_parts = warehouse._read_parts
+    monkeypatch.setattr(warehouse, "FILE_LINES", 2)
+    for file_id, rows, stamp in ((1, BATCH_0, T0), (2, BATCH_1, T1)):
+        drop_file(landing, file_id, f"batch_{file_id}.csv", rows, stamp)
+        with monkeypatch.context() as during:
+            during.setattr(warehouse, "_read_parts", noted)
+            during.setattr(warehouse, "table_counts", lambda *_: None)
+            warehouse.refresh(spark, landing, wh, null_value=NULL)
+    assert limits == {str(warehouse.READ_BYTES)}
+    files = warehouse.read_table(spark, wh, "bronze_sales").groupBy("_metadata.file_path").count()
+    assert files.agg(F.max("count")).first()[0] == 2
+    assert_same_as_batch(spark, wh)
+
+
 def test_compressed_files_and_events_that_stay(spark, scratch):
     landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
     events_of = lambda: {path for (_, table, _), (_, path) in warehouse._parts(spark, wh).items() if table == "events_dim_product"}
