@@ -75,6 +75,9 @@ BUCKETS = 16
 ORDER_LINES = 600_000
 # Bytes of stored lines that a task reads; they take some twenty times as much in memory.
 READ_BYTES = 16 << 20
+# Bytes of shuffled rows that Spark puts together for one task.  They are short rows, so a
+# million of them may come to that; it has to hold and sort them in memory.
+SORTED_BYTES = 16 << 20
 # Lines of a bronze file at most.  Tasks can't share the lines that a file holds in one
 # group, so that a longer one would be sorted whole by one task.
 FILE_LINES = 400_000
@@ -449,7 +452,8 @@ def _run(spark, landing_dir, warehouse_dir, generation, null_value, files_per_ba
         spark.read.parquet(f"{r.base}/bronze_sales")
     except AnalysisException:
         return
-    r.spark = with_settings(spark, {"spark.sql.files.maxPartitionBytes": str(READ_BYTES)})
+    r.spark = with_settings(spark, {"spark.sql.files.maxPartitionBytes": str(READ_BYTES),
+                                    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SORTED_BYTES)})
     r.upkeep()
     if current_generation(spark, r.root) != generation:
         _publish(spark, r.root, {(generation, GENERATION, 0): (-1, r.base)})

@@ -21,6 +21,7 @@ from salesmart import warehouse
 from salesmart.plans import analytics, star
 from salesmart.plans.layers import bronze, orders_current, silver
 from salesmart.plans.line_history import LINE_STATUS
+from salesmart.session import with_settings
 from salesmart.streaming import jobs
 from salesmart.streaming.files import landing_stream
 
@@ -149,6 +150,18 @@ def test_tasks_of_a_refresh_read_few_lines_each(spark, scratch, monkeypatch):
     assert_same_as_batch(spark, wh)
 
 
+def test_tasks_of_a_refresh_sort_few_shuffled_rows_each(spark, scratch, monkeypatch):
+    landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
+    monkeypatch.setattr(warehouse, "SORTED_BYTES", 1)
+    # Spark puts all of these few rows together for one task, unless it is told how many a task may get
+    session = with_settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+                                    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    drop_file(landing, 1, "batch_1.csv", BATCH_0, T0)
+    warehouse.refresh(session, landing, wh, null_value=NULL, buckets=1)
+    [files] = files_by_bucket(spark, wh, LINE_STATUS.name).values()
+    assert len(files) > 1  # one for each task that had rows
+
+
 def test_compressed_files_and_events_that_stay(spark, scratch):
     landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
     events_of = lambda: {path for (_, table, _), (_, path) in warehouse._parts(spark, wh).items() if table == "events_dim_product"}
