@@ -78,6 +78,8 @@ READ_BYTES = 16 << 20
 # Bytes of shuffled rows that Spark puts together for one task.  They are short rows, so a
 # million of them may come to that; it has to hold and sort them in memory.
 SORTED_BYTES = 16 << 20
+# Compression of the stored tables, which are mostly text.
+CODEC = "zstd"
 # Lines of a bronze file at most.  Tasks can't share the lines that a file holds in one
 # group, so that a longer one would be sorted whole by one task.
 FILE_LINES = 400_000
@@ -221,7 +223,7 @@ class _Run:
         lines = bronze(raw, keep_file_name=True)
         if self.on_quality:
             lines = lines.observe("quality", *rule_counts())
-        q = (lines.writeStream.format("parquet").option("maxRecordsPerFile", FILE_LINES)
+        q = (lines.writeStream.format("parquet").option("maxRecordsPerFile", FILE_LINES).option("compression", CODEC)
              .option("checkpointLocation", self.checkpoint("bronze_sales"))
              .trigger(availableNow=True).start(f"{self.base}/bronze_sales"))
         q.awaitTermination()
@@ -452,7 +454,8 @@ def _run(spark, landing_dir, warehouse_dir, generation, null_value, files_per_ba
         spark.read.parquet(f"{r.base}/bronze_sales")
     except AnalysisException:
         return
-    r.spark = with_settings(spark, {"spark.sql.files.maxPartitionBytes": str(READ_BYTES),
+    r.spark = with_settings(spark, {"spark.sql.parquet.compression.codec": CODEC,
+                                    "spark.sql.files.maxPartitionBytes": str(READ_BYTES),
                                     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SORTED_BYTES)})
     r.upkeep()
     if current_generation(spark, r.root) != generation:

@@ -162,6 +162,15 @@ def test_tasks_of_a_refresh_sort_few_shuffled_rows_each(spark, scratch, monkeypa
     assert len(files) > 1  # one for each task that had rows
 
 
+def test_stored_tables_are_compressed_alike(spark, scratch):
+    landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
+    drop_file(landing, 1, "batch_1.csv", BATCH_0, T0)
+    warehouse.refresh(spark, landing, wh, null_value=NULL, buckets=1)
+    for table in (*warehouse.TABLES, LINE_STATUS.name):
+        files = warehouse.read_table(spark, wh, table).inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files), table
+
+
 def test_compressed_files_and_events_that_stay(spark, scratch):
     landing, wh = f"{scratch}/landing", f"{scratch}/warehouse"
     events_of = lambda: {path for (_, table, _), (_, path) in warehouse._parts(spark, wh).items() if table == "events_dim_product"}
